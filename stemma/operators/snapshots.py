@@ -69,7 +69,7 @@ def snapshot_paths(members: DataFrame, roots: DataFrame | None = None) -> DataFr
     )
     return (
         files.where(under)
-        .select("archive", rel.alias("path"), "size", "blob_id", "content")
+        .select("archive", rel.alias("path"), "size", "blob_id", "content", "text")
         .where(~F.array_contains(F.split("path", "/"), ".git"))
     )
 
@@ -89,7 +89,7 @@ def ignore_rules(snapshot: DataFrame) -> DataFrame:
         "archive",
         F.col("path").alias("rule_file"),
         _parent_folder("path").alias("rule_dir"),
-        F.split(F.decode("content", "UTF-8"), "\n").alias("__lines"),
+        F.split("text", "\n").alias("__lines"),
     )
     lines = files.select(
         "archive", "rule_file", "rule_dir", F.posexplode("__lines").alias("line_no", "rule")

@@ -334,7 +334,7 @@ def project_root(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def snapshot_paths(spark: SparkSession, source_dir: str) -> DataFrame:
     """Files of each archive's project folder, relative to it."""
-    return _snapshots(spark, source_dir).snapshot.drop("content")
+    return _snapshots(spark, source_dir).snapshot.drop("content", "text")
 
 
 def ignore_filter(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ Archives are read as a table of ``path, modification_time, length, content``
 ``mapInArrow`` pass that yields one status row per archive and one row per
 member. Members are hashed right there (Git blob ids, SHA-1 of
 ``"blob <size>\\0" + bytes``), so later shuffles move ids and sizes, not
-bytes; content is only carried when asked for, and always for ignore files.
+bytes; content is only carried when asked for, and ignore files as text.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ MEMBER_SCHEMA = T.StructType(
         T.StructField("size", T.LongType(), True),
         T.StructField("blob_id", T.StringType(), True),
         T.StructField("content", T.BinaryType(), True),
+        T.StructField("text", T.StringType(), True),
     ]
 )
 
@@ -82,6 +83,7 @@ def _arrow_member_schema():
             ("size", pa.int64()),
             ("blob_id", pa.string()),
             ("content", pa.binary()),
+            ("text", pa.string()),
         ]
     )
 
@@ -126,7 +128,7 @@ def _expander(keep_content: bool):
         for batch in batches:
             cols = {name: [] for name in schema.names}
 
-            def emit(archive, readable, name=None, is_dir=None, size=None, blob=None, data=None):
+            def emit(archive, readable, name=None, is_dir=None, size=None, blob=None, data=None, text=None):
                 cols["archive"].append(archive)
                 cols["readable"].append(readable)
                 cols["entry_path"].append(name)
@@ -134,6 +136,7 @@ def _expander(keep_content: bool):
                 cols["size"].append(size)
                 cols["blob_id"].append(blob)
                 cols["content"].append(data)
+                cols["text"].append(text)
 
             paths = batch.column("path").to_pylist()
             contents = batch.column("content").to_pylist()
@@ -142,7 +145,6 @@ def _expander(keep_content: bool):
                 emit(path, members is not None)
                 for name, is_dir, size, data in members or ():
                     is_ignore = not is_dir and name.rsplit("/", 1)[-1] == IGNORE_FILE
-                    keep = keep_content or is_ignore
                     emit(
                         path,
                         True,
@@ -150,7 +152,8 @@ def _expander(keep_content: bool):
                         is_dir,
                         size,
                         None if is_dir else git_blob_id(data),
-                        data if keep else None,
+                        data if keep_content else None,
+                        data.decode("utf-8", errors="replace") if is_ignore else None,
                     )
             yield pa.RecordBatch.from_pydict(cols, schema=schema)
 
@@ -162,8 +165,8 @@ def expand_archives(files: DataFrame, keep_content: bool = False) -> DataFrame:
 
     Yields one status row per archive (``entry_path`` null, ``readable`` set)
     and, for readable archives, one row per member with ``is_dir``, ``size``,
-    ``blob_id`` (files only) and ``content`` (all members with
-    ``keep_content``, otherwise ignore files only; empty for folders).
+    ``blob_id`` (files only), ``content`` (with ``keep_content``) and
+    ``text``, the decoded text of ignore files (invalid UTF-8 replaced).
     """
     return _catalogued_bytes(files).mapInArrow(_expander(keep_content), MEMBER_SCHEMA)
 

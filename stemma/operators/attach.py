@@ -18,13 +18,20 @@ NESTED_LOOP_PAIRS_MAX = 2_000_000_000
 NO_ARCHIVE = ""
 
 
+def _cut(text, n: int):
+    """Lambda for ``transform``: the substring of ``text`` of length ``n`` at a position."""
+    return lambda i: F.substring(text, i, F.lit(n))
+
+
 def _substring_index(paths: DataFrame, lengths: list[int]) -> DataFrame:
     """``sub, archive``: the smallest path containing each substring of a wanted length."""
     p = F.col("path")
     parts = []
     for n in lengths:
-        starts = F.sequence(F.lit(1), F.greatest(F.length(p) - F.lit(n) + 1, F.lit(0)))
-        parts.append(F.transform(starts, lambda i, n=n: F.substring(p, i, n)))
+        starts = F.when(
+            F.length(p) >= F.lit(n), F.sequence(F.lit(1), F.length(p) - F.lit(n) + 1)
+        ).otherwise(F.array().cast("array<int>"))
+        parts.append(F.transform(starts, _cut(p, n)))
     subs = F.array_distinct(F.flatten(F.array(*parts)))
     return (
         paths.select("path", F.explode(subs).alias("sub"))

@@ -66,13 +66,20 @@ def new_versions(chains: DataFrame) -> DataFrame:
     )
 
 
+def _cut(text, n: int):
+    """Lambda for ``transform``: the substring of ``text`` of length ``n`` at a position."""
+    return lambda i: F.substring(text, i, F.lit(n))
+
+
 def _substrings(text: str, lengths: list[int]):
     """Column of all substrings of ``text`` whose length is in ``lengths``."""
     t = F.col(text)
     parts = []
     for n in lengths:
-        starts = F.sequence(F.lit(1), F.greatest(F.length(t) - F.lit(n) + 1, F.lit(0)))
-        parts.append(F.transform(starts, lambda i, n=n: F.substring(t, i, n)))
+        starts = F.when(
+            F.length(t) >= F.lit(n), F.sequence(F.lit(1), F.length(t) - F.lit(n) + 1)
+        ).otherwise(F.array().cast("array<int>"))
+        parts.append(F.transform(starts, _cut(t, n)))
     return F.array_distinct(F.flatten(F.array(*parts))) if parts else F.array().cast("array<string>")
 
 

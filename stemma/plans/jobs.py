@@ -488,3 +488,84 @@ def registry(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def lineage_edges(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.parent_links(_lineage(spark, source_dir).registry)
+
+
+# CSV exports and staged files ----------------------------------------------
+
+
+def _exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, CSV_EXPORTS)
+
+
+def csv_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every record of every CSV registry export, by header name."""
+    from stemma.sources.csv_text import CSV_SCAN_COLUMNS, csv_scan as scan
+
+    return scan(_exports(spark, source_dir)).select(*CSV_SCAN_COLUMNS)
+
+
+def registry_from_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sorted, filtered registry built from CSV exports."""
+    from stemma.sources.csv_text import csv_scan as scan
+
+    table = scan(_exports(spark, source_dir)).withColumnRenamed("path", "file").withColumnRenamed("record_no", "row_no")
+    built = R.build_registry(table)
+    return built.select(
+        "id", "pos", F.col("file").alias("path"), F.col("row_no").alias("record_no"), "kind", "reference",
+        "based_on", "creation_date", "target", "author", "comments", "study_number",
+    )
+
+
+def csv_sink(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sheet tables written as one CSV file per workbook, read back."""
+    from stemma.sources.csv_files import read_sheet_csv, write_sheet_csv
+
+    out = scratch_folder(spark, "csv_sink")
+    write_sheet_csv(sheets.sheet_table(_sheet_rows(spark, source_dir)), out)
+    return read_sheet_csv(spark, out)
+
+
+def stage_workbooks_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First sheets staged as CSV files (header and data rows, 18 columns), summarised from the files."""
+    from stemma.sources.csv_files import read_staged_workbooks, write_staged_workbooks
+
+    out = scratch_folder(spark, "stage_workbooks_csv")
+    write_staged_workbooks(_sheet_rows(spark, source_dir), out)
+    return read_staged_workbooks(spark, out)
+
+
+# Stored tables ------------------------------------------------------------
+
+
+def parquet_sink(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sorted registry and the relation table stored; the registry read back."""
+    from stemma.plans.prepare import REGISTRY_COLUMNS
+    from stemma.sources.stores import write_registry_and_relation
+
+    plan = _lineage(spark, source_dir)
+    registry_stored, _ = write_registry_and_relation(plan, scratch_folder(spark, "parquet_sink"))
+    return registry_stored.select(*REGISTRY_COLUMNS)
+
+
+def chain_sink(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chains stored grouped by root; all of them read back."""
+    from stemma.sources.stores import write_chains
+
+    return write_chains(_lineage(spark, source_dir).chains, scratch_folder(spark, "chain_sink"))
+
+
+def chain_scan(spark: SparkSession, source_dir: str, text: str = HOT_ROOT) -> DataFrame:
+    """Stored chains whose label contains ``text``."""
+    from stemma.sources.stores import chain_scan as scan
+    from stemma.sources.stores import write_chains
+
+    out = scratch_folder(spark, "chain_scan")
+    write_chains(_lineage(spark, source_dir).chains, out)
+    return scan(spark, out, text)
+
+
+def root_list_sink(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The root list file, read back line by line."""
+    from stemma.sources.stores import write_root_list
+
+    return write_root_list(_lineage(spark, source_dir).roots, scratch_folder(spark, "root_list_sink"))

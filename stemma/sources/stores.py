@@ -142,15 +142,25 @@ class StoredLineage:
     rejects: DataFrame
 
 
-def write_lineage(plan, out: str) -> StoredLineage:
-    """Store the registry (sorted by ``pos``), relation, chains, root list and rejects."""
+def write_registry_and_relation(plan, out: str) -> tuple[DataFrame, DataFrame]:
+    """Store the registry sorted by ``pos`` (all columns) and the relation table."""
     base = out.rstrip("/")
     spark = plan.registry.sparkSession
     registry = plan.registry.drop("source_rank")
     registry = registry.repartitionByRange(default_partitions(spark), "pos").sortWithinPartitions("pos")
+    return (
+        write_table(registry, f"{base}/registry"),
+        write_table(plan.relation, f"{base}/relation"),
+    )
+
+
+def write_lineage(plan, out: str) -> StoredLineage:
+    """Store the registry (sorted by ``pos``), relation, chains, root list and rejects."""
+    base = out.rstrip("/")
+    registry, relation = write_registry_and_relation(plan, base)
     return StoredLineage(
-        registry=write_table(registry, f"{base}/registry"),
-        relation=write_table(plan.relation, f"{base}/relation"),
+        registry=registry,
+        relation=relation,
         chains=write_chains(plan.chains, f"{base}/chains"),
         roots=write_root_list(plan.roots, f"{base}/roots"),
         rejects=write_table(plan.rejects, f"{base}/rejects"),

@@ -569,3 +569,28 @@ def root_list_sink(spark: SparkSession, source_dir: str) -> DataFrame:
     from stemma.sources.stores import write_root_list
 
     return write_root_list(_lineage(spark, source_dir).roots, scratch_folder(spark, "root_list_sink"))
+
+
+# Streams --------------------------------------------------------------------
+
+
+def stream_registry_ingest(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Workbook rows ingested as a stream; the registry kept once all have arrived."""
+    from stemma.sources.tables import table_path
+    from stemma.streaming.ingest import read_ingested_registry, start_registry_ingest, stream_table
+
+    out = scratch_folder(spark, "stream_registry_ingest")
+    rows = stream_table(spark, table_path(source_dir, SHEET_ROWS), files_per_batch)
+    start_registry_ingest(rows, out).awaitTermination()
+    return read_ingested_registry(spark, out)
+
+
+def stream_archive_digests(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Archives expanded as a stream into one content id per file member."""
+    from stemma.sources.tables import table_path
+    from stemma.streaming.ingest import read_archive_digests, start_archive_digests, stream_table
+
+    out = scratch_folder(spark, "stream_archive_digests")
+    files = stream_table(spark, table_path(source_dir, SOURCE_ARCHIVES), files_per_batch)
+    start_archive_digests(files, out).awaitTermination()
+    return read_archive_digests(spark, out)

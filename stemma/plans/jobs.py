@@ -594,3 +594,32 @@ def stream_archive_digests(spark: SparkSession, source_dir: str, files_per_batch
     files = stream_table(spark, table_path(source_dir, SOURCE_ARCHIVES), files_per_batch)
     start_archive_digests(files, out).awaitTermination()
     return read_archive_digests(spark, out)
+
+
+# Published builds -----------------------------------------------------------
+
+
+def middle_workbook(sheet_rows: DataFrame) -> str:
+    """The workbook file in the middle of all file names in sorted order."""
+    from stemma.operators.ranking import global_row_index
+
+    files = global_row_index(sheet_rows.select("file").distinct(), ["file"], "n")
+    total = files.count()
+    return files.where(F.col("n") == total // 2).first()["file"]
+
+
+def refresh_with_new_exports(spark: SparkSession, source_dir: str, cut: str | None = None) -> DataFrame:
+    """Lineage built from an earlier delivery, then refreshed after the later one.
+
+    Workbooks whose file sorts before ``cut`` (by default the middle file
+    name) arrive first and their tables are published; the rest arrive
+    later and the published tables are replaced by the lineage over both.
+    """
+    from stemma.plans.builds import deliver_workbooks, read_published
+
+    rows = _sheet_rows(spark, source_dir)
+    cut = cut if cut is not None else middle_workbook(rows)
+    out = scratch_folder(spark, "refresh_with_new_exports")
+    deliver_workbooks(spark, rows.where(F.col("file") < cut), out, "earlier")
+    deliver_workbooks(spark, rows.where(F.col("file") >= cut), out, "later")
+    return read_published(spark, out, "chains")

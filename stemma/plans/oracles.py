@@ -1,8 +1,185 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return.
 
-Each constant is a query over the input tables registered as views under
-their names (``sheet_rows``, ``csv_exports``, ``source_archives``). The tests
-compare the Spark jobs with them.
+Each statement reads the input tables registered as views under their names
+(``sheet_rows``, ``csv_exports``, ``source_archives``) and is written
+directly from the job's definition (global ranks by a window over the whole
+table, parents by correlated subquery), without the distributed techniques
+the Spark jobs use. The tests run both and compare the results.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from __future__ import annotations
+
+# Header names with a column name of their own; other names are lower-cased
+# with spaces as underscores.
+_HEADER_NAMES = """
+    list_transform(cells[1:18], lambda x: CASE x
+        WHEN 'Software P/N' THEN 'software_pn'
+        WHEN 'Préf' THEN 'prefix'
+        WHEN 'Number' THEN 'number'
+        WHEN 'Based On' THEN 'based_on'
+        WHEN 'Creation Date' THEN 'creation_date'
+        WHEN 'Archive Date' THEN 'archive_date'
+        WHEN 'Study Number' THEN 'study_number'
+        WHEN 'Expedition Date' THEN 'expedition_date'
+        ELSE lower(replace(x, ' ', '_')) END)
+"""
+
+# Registry fields in output order.
+_FIELDS = [
+    "software_pn",
+    "version",
+    "prefix",
+    "number",
+    "target",
+    "based_on",
+    "creation_date",
+    "author",
+    "comments",
+    "archive_date",
+    "study_number",
+    "expedition_date",
+    "status",
+    "platform",
+    "language",
+    "checksum",
+    "supplier_code",
+    "change_request",
+    "validated_by",
+    "remarks",
+]
+_PASS_THROUGH = _FIELDS[4:]
+
+_FIELD_CELLS = ",\n        ".join(
+    f"nullif(d.cells[1:18][list_position(h.names, '{name}')], '') AS {name}" for name in _FIELDS
+)
+
+# First-sheet data rows with named fields (header on row 5, 18 columns).
+SHEET_TABLE_CTE = f"""
+header AS (
+    SELECT file, {_HEADER_NAMES} AS names
+    FROM sheet_rows WHERE sheet_no = 0 AND row_no = 5
+),
+sheet_table AS (
+    SELECT d.file, d.row_no, regexp_extract(d.file, '([^/]+)/[^/]*$', 1) AS kind,
+        {_FIELD_CELLS}
+    FROM sheet_rows d JOIN header h ON d.file = h.file
+    WHERE d.sheet_no = 0 AND d.row_no > 5
+)"""
+
+_PASS = ", ".join(_PASS_THROUGH)
+
+# All kinds in one table with a common reference, then filtered, numbered and sorted.
+REGISTRY_CTE = f"""{SHEET_TABLE_CTE},
+unioned AS (
+    SELECT CAST(CASE kind WHEN 'coded' THEN 0 WHEN 'ct_coded' THEN 1 WHEN 'study' THEN 2 END AS INTEGER)
+            AS source_rank,
+        file, row_no, kind,
+        CASE WHEN kind = 'study'
+                THEN CAST(CAST(prefix AS BIGINT) * 1000000 + CAST(number AS BIGINT) AS VARCHAR)
+            WHEN software_pn IS NULL THEN NULL
+            WHEN version IS NOT NULL THEN software_pn || '-' || version
+            ELSE software_pn END AS reference,
+        {_PASS}
+    FROM sheet_table
+),
+kept AS (
+    SELECT * FROM unioned WHERE regexp_matches(target, 'SD CT')
+),
+numbered AS (
+    SELECT *, row_number() OVER (ORDER BY source_rank, file, row_no) - 1 AS id FROM kept
+),
+registry AS (
+    SELECT *, row_number() OVER (ORDER BY creation_date DESC NULLS LAST, id) - 1 AS pos FROM numbered
+)"""
+
+SHEET_TABLE_SQL = f"""WITH {SHEET_TABLE_CTE}
+SELECT file, row_no, kind, {", ".join(_FIELDS)} FROM sheet_table"""
+
+UNION_REGISTRIES_SQL = f"""WITH {REGISTRY_CTE}
+SELECT source_rank, file, row_no, kind, reference, {_PASS} FROM unioned"""
+
+DROP_KEY_PARTS_SQL = f"""WITH {REGISTRY_CTE}
+SELECT file, row_no, kind, reference, {_PASS} FROM unioned"""
+
+CODED_REFERENCE_SQL = f"""WITH {REGISTRY_CTE}
+SELECT file, row_no, reference FROM unioned WHERE kind IN ('coded', 'ct_coded')"""
+
+STUDY_REFERENCE_SQL = f"""WITH {REGISTRY_CTE}
+SELECT file, row_no, reference FROM unioned WHERE kind = 'study'"""
+
+TARGET_FILTER_SQL = f"""WITH {REGISTRY_CTE}
+SELECT file, row_no, kind, reference, target FROM kept"""
+
+ROW_ID_SQL = f"""WITH {REGISTRY_CTE}
+SELECT file, row_no, id FROM numbered"""
+
+RECENCY_SORT_SQL = f"""WITH {REGISTRY_CTE}
+SELECT id, pos, creation_date FROM registry"""
+
+# Serial day numbers: the whole text a decimal number, else 0.
+_SERIAL = (
+    "COALESCE(CASE WHEN regexp_full_match(creation_date, "
+    "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+    "THEN TRY_CAST(creation_date AS DOUBLE) END, 0.0)"
+)
+
+PARSE_SERIAL_SQL = f"""WITH {REGISTRY_CTE}
+SELECT id, creation_date, {_SERIAL} AS serial FROM numbered"""
+
+RECENCY_SORT_NUMERIC_SQL = f"""WITH {REGISTRY_CTE},
+serials AS (SELECT id, creation_date, {_SERIAL} AS serial FROM numbered)
+SELECT id,
+    row_number() OVER (ORDER BY creation_date IS NULL, serial DESC, id) - 1 AS pos,
+    serial
+FROM serials"""
+
+CHAIN_TIPS_SQL = f"""WITH {REGISTRY_CTE}
+SELECT r.pos, r.id, r.reference FROM registry r
+WHERE r.reference IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM registry o WHERE o.pos < r.pos AND o.based_on = r.reference)"""
+
+PARENT_LINKS_SQL = f"""WITH {REGISTRY_CTE}
+SELECT r.pos,
+    (SELECT min(o.pos) FROM registry o WHERE o.pos <> r.pos AND o.reference = r.based_on) AS parent_pos
+FROM registry r WHERE r.reference IS NOT NULL"""
+
+CHILDREN_BY_PARENT_SQL = f"""WITH {REGISTRY_CTE}
+SELECT based_on, list(reference ORDER BY pos) AS "references" FROM registry GROUP BY based_on"""
+
+DUPLICATE_REFERENCES_SQL = f"""WITH {REGISTRY_CTE}
+SELECT reference, count(*) AS row_count,
+    count(DISTINCT struct_pack(based_on, creation_date, target, author, comments)) AS variants,
+    min(pos) AS parent_pos
+FROM registry WHERE reference IS NOT NULL
+GROUP BY reference HAVING count(*) >= 2"""
+
+LATEST_VERSION_PER_PRODUCT_SQL = f"""WITH {REGISTRY_CTE}
+SELECT r.kind, s.software_pn,
+    arg_min(r.reference, r.pos) AS latest_reference,
+    arg_min(r.creation_date, r.pos) AS latest_date,
+    count(*) AS versions
+FROM registry r JOIN sheet_table s ON r.file = s.file AND r.row_no = s.row_no
+WHERE r.kind IN ('coded', 'ct_coded') AND s.software_pn IS NOT NULL
+GROUP BY r.kind, s.software_pn"""
+
+ARCHIVE_CATALOG_SQL = """SELECT path, length, modification_time FROM source_archives
+WHERE contains(lower(path), '.zip')"""
+
+ORACLE_SQL: dict[str, str] = {
+    "sheet_table": SHEET_TABLE_SQL,
+    "union_registries": UNION_REGISTRIES_SQL,
+    "drop_key_parts": DROP_KEY_PARTS_SQL,
+    "coded_reference": CODED_REFERENCE_SQL,
+    "study_reference": STUDY_REFERENCE_SQL,
+    "target_filter": TARGET_FILTER_SQL,
+    "row_id": ROW_ID_SQL,
+    "recency_sort": RECENCY_SORT_SQL,
+    "parse_serial": PARSE_SERIAL_SQL,
+    "recency_sort_numeric": RECENCY_SORT_NUMERIC_SQL,
+    "chain_tips": CHAIN_TIPS_SQL,
+    "parent_links": PARENT_LINKS_SQL,
+    "children_by_parent": CHILDREN_BY_PARENT_SQL,
+    "duplicate_references": DUPLICATE_REFERENCES_SQL,
+    "latest_version_per_product": LATEST_VERSION_PER_PRODUCT_SQL,
+    "archive_catalog": ARCHIVE_CATALOG_SQL,
+}

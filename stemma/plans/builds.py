@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stemma.plans.prepare import plan_lineage
 from stemma.plans.rebuild import HistoryPlan
-from stemma.sources.stores import read_chains, read_stored, write_history, write_lineage
+from stemma.sources.stores import complete_attempts, read_chains, read_stored, write_history, write_lineage
 
 LINEAGE_TABLES = ("registry", "relation", "chains", "roots", "rejects")
 HISTORY_TABLES = ("commits", "refs", "files", "changes", "corrupt_archives")
@@ -113,24 +113,6 @@ def build_all(
     return build
 
 
-def _complete_attempts(spark: SparkSession, landing: str) -> dict[str, str]:
-    """For every delivery under ``landing``, the folder of its first complete attempt."""
-    hpath, fs = _fs(spark, landing)
-    found: dict[str, str] = {}
-    if not fs.exists(hpath):
-        return found
-    for delivery in fs.listStatus(hpath):
-        if not delivery.isDirectory():
-            continue
-        attempts = sorted(a.getPath().toString() for a in fs.listStatus(delivery.getPath()) if a.isDirectory())
-        for attempt in attempts:
-            marker, _ = _fs(spark, f"{attempt}/_SUCCESS")
-            if fs.exists(marker):
-                found[delivery.getPath().getName()] = attempt
-                break
-    return found
-
-
 def deliver_workbooks(spark: SparkSession, rows: DataFrame, out: str, delivery: str) -> Build:
     """Land delivery ``delivery`` of workbook rows and publish the lineage over all deliveries.
 
@@ -139,7 +121,7 @@ def deliver_workbooks(spark: SparkSession, rows: DataFrame, out: str, delivery:
     attempt that is never read.
     """
     landing = f"{out.rstrip('/')}/landing"
-    if delivery not in _complete_attempts(spark, landing):
+    if delivery not in complete_attempts(spark, landing):
         rows.write.parquet(f"{landing}/{delivery}/{new_run_id()}")
-    landed = spark.read.parquet(*sorted(_complete_attempts(spark, landing).values()))
+    landed = spark.read.parquet(*sorted(complete_attempts(spark, landing).values()))
     return build_all(spark, landed, None, out)

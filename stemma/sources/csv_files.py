@@ -33,7 +33,7 @@ def write_sheet_csv(table: DataFrame, path: str) -> None:
         table.select("file", *columns)
         .repartition("file")
         .sortWithinPartitions("file", "row_no")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("file")
         .options(**CSV_WRITE_OPTIONS)
         .option("header", "true")
@@ -64,7 +64,7 @@ def write_staged_workbooks(sheet_rows: DataFrame, path: str) -> None:
         .repartition("file")
         .sortWithinPartitions("file", "row_no")
         .drop("row_no")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("file")
         .options(**CSV_WRITE_OPTIONS)
         .option("emptyValue", "")

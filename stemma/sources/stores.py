@@ -1,10 +1,11 @@
 """Stored outputs: registry, relation, chains, root list, history tables.
 
-Every table is written with Spark's overwrite mode, which replaces whatever
-an earlier run stored at that location. Spark's committer marks a finished
-write with a ``_SUCCESS`` file, and :func:`read_stored` refuses a table
-without it, so a run stopped half-way never publishes a partial table: the
-rerun overwrites it.
+Every table is written to a new location: writers refuse a path that
+already holds data, so nothing stored earlier is ever deleted or changed.
+Spark's committer marks a finished write with a ``_SUCCESS`` file, and
+:func:`read_stored` refuses a table without it, so a write stopped half-way
+is never read. Replacing a set of tables is done by writing them into a fresh
+run folder and publishing it (see :mod:`stemma.plans.builds`).
 
 Chains are stored partitioned by a hash bucket of the root and sorted by
 ``root, chain_no, step`` inside each bucket, so reading one root lists one
@@ -34,6 +35,31 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def complete_attempts(spark: SparkSession, folder: str) -> dict[str, str]:
+    """For every key folder under ``folder``, the path of its first finished attempt.
+
+    Data that must land exactly once (a delivery, a stream batch) is written
+    to ``<folder>/<key>/<attempt>``; a stopped write leaves an attempt without
+    ``_SUCCESS``, which is never read, and a retry writes a new attempt.
+    Only folder names are listed, on the driver.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found: dict[str, str] = {}
+    if not fs.exists(hpath):
+        return found
+    for key in fs.listStatus(hpath):
+        if not key.isDirectory():
+            continue
+        attempts = sorted(a.getPath().toString() for a in fs.listStatus(key.getPath()) if a.isDirectory())
+        for attempt in attempts:
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{attempt}/_SUCCESS")):
+                found[key.getPath().getName()] = attempt
+                break
+    return found
+
+
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored Parquet table; fail if its write did not finish."""
     if not _fs_exists(spark, f"{path.rstrip('/')}/_SUCCESS"):
@@ -42,8 +68,8 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return it read back."""
-    df.write.mode("overwrite").parquet(path)
+    """Store ``df`` as a new table at ``path`` and return it read back."""
+    df.write.mode("errorifexists").parquet(path)
     return read_stored(df.sparkSession, path)
 
 
@@ -64,7 +90,7 @@ def write_chains(chains: DataFrame, path: str, buckets: int = ROOT_BUCKETS) -> D
         chains.withColumn("root_bucket", root_bucket("root", buckets))
         .repartitionByRange(default_partitions(spark), *order)
         .sortWithinPartitions(*order)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("root_bucket")
         .parquet(path)
     )
@@ -108,7 +134,7 @@ def write_root_list(roots: DataFrame, path: str) -> DataFrame:
         roots.orderBy("first_chain_no")
         .select("root")
         .coalesce(1)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .options(**_CSV_OPTIONS)
         .csv(path)
     )

@@ -5,10 +5,11 @@ new files dropped into the input folder are picked up as they arrive, and
 keep their progress in a checkpoint folder so that a restarted stream
 resumes where it stopped.
 
-* :func:`start_registry_ingest` lands every micro-batch of workbook rows in a
-  table keyed by batch id (rewriting a replayed batch replaces it, so a
-  restart never duplicates rows) and then rebuilds the filtered, sorted
-  registry from everything landed so far. ``id`` and ``pos`` are global
+* :func:`start_registry_ingest` lands every micro-batch of workbook rows
+  once, keyed by batch id (a batch replayed after a restart finds itself
+  already landed, so rows are never repeated), then rebuilds the filtered,
+  sorted registry from everything landed so far and publishes it as a new
+  run. ``id`` and ``pos`` are global
   ranks, so one new row can shift every later position: the registry is
   recomputed as a whole rather than patched. Rows of a workbook may arrive in
   any order; its header row may come after its data rows.
@@ -29,7 +30,8 @@ from stemma.operators.registry import DEFAULT_TARGET_PATTERN, build_registry
 from stemma.plans.prepare import REGISTRY_COLUMNS
 from stemma.sources import archives as Z
 from stemma.sources.sheets import sheet_table
-from stemma.sources.stores import read_stored, write_table
+from stemma.plans.builds import new_run_id, publish, read_published, run_folder
+from stemma.sources.stores import complete_attempts, write_table
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -56,16 +58,20 @@ def stream_table(spark: SparkSession, path: str, files_per_batch: int | None = N
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def _registry_rebuilder(landing: str, registry_path: str, pattern: str):
+def _registry_rebuilder(out: str, pattern: str):
+    landing = f"{out}/landing"
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch holds the same rows as before; overwriting its
-        # folder makes the landing idempotent.
-        batch.write.mode("overwrite").parquet(f"{landing}/batch_id={batch_id}")
         spark = batch.sparkSession
-        landed = spark.read.parquet(landing).drop("batch_id")
+        key = f"{batch_id:012d}"
+        if key not in complete_attempts(spark, landing):
+            batch.write.parquet(f"{landing}/{key}/{new_run_id()}")
+        landed = spark.read.parquet(*sorted(complete_attempts(spark, landing).values()))
         registry = build_registry(sheet_table(landed), pattern).select(*REGISTRY_COLUMNS)
         ordered = registry.repartitionByRange("pos").sortWithinPartitions("pos")
-        write_table(ordered, registry_path)
+        run_id = new_run_id()
+        write_table(ordered, f"{run_folder(out, run_id)}/registry")
+        publish(spark, out, run_id)
 
     return on_batch
 
@@ -78,14 +84,14 @@ def start_registry_ingest(
 ) -> StreamingQuery:
     """Start ingesting the streaming workbook rows ``rows`` into ``out``.
 
-    ``out`` receives ``landing`` (rows by batch), ``registry`` (rebuilt after
-    every batch) and ``_progress`` (the stream checkpoint). With
+    ``out`` receives ``landing`` (rows by batch), the registry (rebuilt and
+    published after every batch) and ``_progress`` (the stream checkpoint). With
     ``available_now`` the query processes what has arrived and stops;
     otherwise it keeps running until stopped.
     """
     base = out.rstrip("/")
     writer = (
-        rows.writeStream.foreachBatch(_registry_rebuilder(f"{base}/landing", f"{base}/registry", pattern))
+        rows.writeStream.foreachBatch(_registry_rebuilder(base, pattern))
         .option("checkpointLocation", f"{base}/_progress/registry")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -94,7 +100,7 @@ def start_registry_ingest(
 
 def read_ingested_registry(spark: SparkSession, out: str) -> DataFrame:
     """The registry an ingest stream keeps at ``out``."""
-    return read_stored(spark, f"{out.rstrip('/')}/registry").select(*REGISTRY_COLUMNS)
+    return read_published(spark, out, "registry").select(*REGISTRY_COLUMNS)
 
 
 ARCHIVE_DIGEST_COLUMNS = ["archive", "entry_path", "size", "blob_id"]

@@ -162,6 +162,75 @@ FROM registry r JOIN sheet_table s ON r.file = s.file AND r.row_no = s.row_no
 WHERE r.kind IN ('coded', 'ct_coded') AND s.software_pn IS NOT NULL
 GROUP BY r.kind, s.software_pn"""
 
+# Parent links, tips, and each tip's walk to its root (a recursive query, one
+# level per step, that remembers the rows seen so a cycle ends the walk).
+LINEAGE_CTE = f"""{REGISTRY_CTE},
+edges AS (
+    SELECT r.pos,
+        (SELECT min(o.pos) FROM registry o WHERE o.pos <> r.pos AND o.reference = r.based_on) AS parent_pos
+    FROM registry r WHERE r.reference IS NOT NULL
+),
+tips AS (
+    SELECT r.pos FROM registry r
+    WHERE r.reference IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM registry o WHERE o.pos < r.pos AND o.based_on = r.reference)
+),
+walk(tip_pos, pos, hop, seen) AS (
+    SELECT pos, pos, CAST(0 AS BIGINT), [pos] FROM tips
+    UNION ALL
+    SELECT w.tip_pos, e.parent_pos, w.hop + 1, list_append(w.seen, e.parent_pos)
+    FROM walk w JOIN edges e ON e.pos = w.pos
+    WHERE e.parent_pos IS NOT NULL AND NOT list_contains(w.seen, e.parent_pos)
+),
+looping AS (
+    SELECT DISTINCT w.tip_pos FROM walk w JOIN edges e ON e.pos = w.pos
+    WHERE e.parent_pos IS NOT NULL AND list_contains(w.seen, e.parent_pos)
+),
+good_walk AS (
+    SELECT tip_pos, pos, hop FROM walk WHERE tip_pos NOT IN (SELECT tip_pos FROM looping)
+),
+per_tip AS (
+    SELECT tip_pos, max(hop) AS top FROM good_walk GROUP BY tip_pos HAVING max(hop) + 1 >= 2
+),
+root_first AS (
+    SELECT w.tip_pos, p.top - w.hop AS step, w.pos, rr.reference AS root
+    FROM good_walk w
+    JOIN per_tip p ON p.tip_pos = w.tip_pos
+    JOIN good_walk wr ON wr.tip_pos = p.tip_pos AND wr.hop = p.top
+    JOIN registry rr ON rr.pos = wr.pos
+),
+numbers AS (
+    SELECT tip_pos, row_number() OVER (ORDER BY tip_pos) AS chain_no FROM per_tip
+),
+chains AS (
+    SELECT n.chain_no, f.step, f.root, coalesce(f.root, '') || '_' || CAST(n.chain_no AS VARCHAR) AS chain_label,
+        r.pos, r.id, r.reference, r.based_on, r.creation_date, r.author, r.comments, r.target
+    FROM root_first f JOIN numbers n ON n.tip_pos = f.tip_pos JOIN registry r ON r.pos = f.pos
+)"""
+
+ANCESTOR_WALK_SQL = f"""WITH RECURSIVE {LINEAGE_CTE}
+SELECT tip_pos, pos, hop FROM good_walk"""
+
+ROOT_FIRST_CHAINS_SQL = f"""WITH RECURSIVE {LINEAGE_CTE}
+SELECT tip_pos, step, pos, root FROM root_first"""
+
+CHAIN_NUMBERS_SQL = f"""WITH RECURSIVE {LINEAGE_CTE}
+SELECT tip_pos, chain_no FROM numbers"""
+
+CHAIN_LABEL_SQL = f"""WITH RECURSIVE {LINEAGE_CTE}
+SELECT DISTINCT chain_no, root, chain_label FROM chains"""
+
+PREPARE_LINEAGE_SQL = f"""WITH RECURSIVE {LINEAGE_CTE}
+SELECT chain_no, step, root, chain_label, pos, id, reference, based_on, creation_date, author, comments, target
+FROM chains"""
+
+DISTINCT_ROOTS_SQL = f"""WITH RECURSIVE {LINEAGE_CTE}
+SELECT root, min(chain_no) AS first_chain_no FROM chains GROUP BY root"""
+
+LINEAGE_DEPTH_HISTOGRAM_SQL = f"""WITH RECURSIVE {LINEAGE_CTE},
+lengths AS (SELECT chain_no, count(*) AS length FROM chains GROUP BY chain_no)
+SELECT length, count(*) AS chains FROM lengths GROUP BY length"""
+
 ARCHIVE_CATALOG_SQL = """SELECT path, length, modification_time FROM source_archives
 WHERE contains(lower(path), '.zip')"""
 
@@ -182,4 +251,11 @@ ORACLE_SQL: dict[str, str] = {
     "duplicate_references": DUPLICATE_REFERENCES_SQL,
     "latest_version_per_product": LATEST_VERSION_PER_PRODUCT_SQL,
     "archive_catalog": ARCHIVE_CATALOG_SQL,
+    "ancestor_walk": ANCESTOR_WALK_SQL,
+    "root_first_chains": ROOT_FIRST_CHAINS_SQL,
+    "chain_numbers": CHAIN_NUMBERS_SQL,
+    "chain_label": CHAIN_LABEL_SQL,
+    "prepare_lineage": PREPARE_LINEAGE_SQL,
+    "distinct_roots": DISTINCT_ROOTS_SQL,
+    "lineage_depth_histogram": LINEAGE_DEPTH_HISTOGRAM_SQL,
 }

@@ -231,6 +231,53 @@ LINEAGE_DEPTH_HISTOGRAM_SQL = f"""WITH RECURSIVE {LINEAGE_CTE},
 lengths AS (SELECT chain_no, count(*) AS length FROM chains GROUP BY chain_no)
 SELECT length, count(*) AS chains FROM lengths GROUP BY length"""
 
+# Versions each family commits (first occurrence of a reference in chain and
+# step order) with their commit metadata defaults.
+COMMITTED_CTE = f"""{LINEAGE_CTE},
+ranked AS (
+    SELECT c.*, row_number() OVER (PARTITION BY root, reference ORDER BY chain_no, step) AS rn FROM chains c
+),
+newv AS (SELECT * FROM ranked WHERE rn = 1),
+first_chain AS (SELECT root, min(chain_no) AS first_no FROM chains GROUP BY root),
+defaults AS (
+    SELECT n.root, n.reference, n.chain_no, n.step, n.pos, n.creation_date,
+        coalesce(n.creation_date, '') AS date_text,
+        coalesce(n.author, 'no_author_found') AS author_name,
+        coalesce(n.comments, CASE WHEN n.chain_no = f.first_no THEN 'no_comment_found'
+            ELSE 'no_comments_found' END) AS comment,
+        n.chain_no = f.first_no AS on_first
+    FROM newv n JOIN first_chain f ON f.root = n.root
+)"""
+
+_EMAIL = (
+    "CASE WHEN on_first THEN lower(replace(author_name, ' ', '')) "
+    "ELSE replace(author_name, ' ', '') END || '@example.com'"
+)
+
+NEW_VERSIONS_SQL = f"""WITH RECURSIVE {COMMITTED_CTE}
+SELECT root, chain_no, step, reference, pos FROM newv"""
+
+COMMIT_DEFAULTS_SQL = f"""WITH RECURSIVE {COMMITTED_CTE}
+SELECT root, reference, chain_no, date_text, author_name, comment FROM defaults"""
+
+COMMIT_MESSAGE_SQL = f"""WITH RECURSIVE {COMMITTED_CTE}
+SELECT root, reference, '[' || reference || '] ' || comment AS message FROM defaults"""
+
+AUTHOR_EMAIL_SQL = f"""WITH RECURSIVE {COMMITTED_CTE}
+SELECT root, reference, {_EMAIL} AS author_email FROM defaults"""
+
+# Commit time: the serial truncated toward zero, minus 25569 days, in seconds;
+# infinite, NaN and out-of-range serials count as 0.
+_COMMIT_TIME = (
+    f"(CAST(trunc(CASE WHEN isfinite({_SERIAL}) AND abs({_SERIAL}) < 106751991141731 "
+    f"THEN {_SERIAL} ELSE 0.0 END) AS BIGINT) - 25569) * 86400"
+)
+
+INITIAL_COMMIT_SQL = f"""WITH RECURSIVE {COMMITTED_CTE}
+SELECT root, CAST(0 AS BIGINT) AS seq, CAST(NULL AS BIGINT) AS parent_seq, 'First init' AS message,
+    author_name, {_EMAIL} AS author_email, {_COMMIT_TIME} AS commit_time
+FROM defaults WHERE on_first AND step = 0"""
+
 ARCHIVE_CATALOG_SQL = """SELECT path, length, modification_time FROM source_archives
 WHERE contains(lower(path), '.zip')"""
 
@@ -258,4 +305,9 @@ ORACLE_SQL: dict[str, str] = {
     "prepare_lineage": PREPARE_LINEAGE_SQL,
     "distinct_roots": DISTINCT_ROOTS_SQL,
     "lineage_depth_histogram": LINEAGE_DEPTH_HISTOGRAM_SQL,
+    "new_versions": NEW_VERSIONS_SQL,
+    "commit_defaults": COMMIT_DEFAULTS_SQL,
+    "commit_message": COMMIT_MESSAGE_SQL,
+    "author_email": AUTHOR_EMAIL_SQL,
+    "initial_commit": INITIAL_COMMIT_SQL,
 }

@@ -11,11 +11,19 @@ from __future__ import annotations
 import hashlib
 import io
 import math
+import os
 import re
 import zipfile
 
+import pyarrow.parquet as pq
+
 HEADER_ROW = 5
 MAX_COLS = 18
+
+
+def read_rows(folder: str, name: str) -> list[dict]:
+    """All rows of input table ``name`` in ``folder``, as dicts."""
+    return pq.read_table(os.path.join(folder, f"{name}.parquet")).to_pylist()
 NAMED = {
     "Software P/N": "software_pn",
     "Préf": "prefix",

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -41,7 +40,3 @@ def sample_dir(data_root) -> str:
 def odd_dir(data_root) -> str:
     """Small tables with nulls, repeated rows and repeated keys."""
     return os.path.join(data_root, "odd")
-
-
-def read_rows(folder: str, name: str) -> list[dict]:
-    return pq.read_table(os.path.join(folder, f"{name}.parquet")).to_pylist()

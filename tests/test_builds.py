@@ -11,7 +11,7 @@ import zipfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from conftest import read_rows
+from brute import read_rows
 
 from stemma.plans import jobs
 from stemma.plans.builds import deliver_workbooks, read_published

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import read_rows
+from brute import read_rows
 
 import brute
 from stemma.operators import history as H

@@ -7,7 +7,7 @@ import io
 import zipfile
 
 import pytest
-from conftest import read_rows
+from brute import read_rows
 
 import brute
 from stemma.plans.prepare import plan_lineage

@@ -266,6 +266,11 @@ SELECT root, reference, '[' || reference || '] ' || comment AS message FROM defa
 AUTHOR_EMAIL_SQL = f"""WITH RECURSIVE {COMMITTED_CTE}
 SELECT root, reference, {_EMAIL} AS author_email FROM defaults"""
 
+COMMIT_DEFAULTS_NORMALIZED_SQL = f"""WITH RECURSIVE {COMMITTED_CTE}
+SELECT root, reference, coalesce(comments, 'no_comment_found') AS comment,
+    lower(replace(author_name, ' ', '')) || '@example.com' AS author_email
+FROM defaults JOIN newv USING (root, reference)"""
+
 # Commit time: the serial truncated toward zero, minus 25569 days, in seconds;
 # infinite, NaN and out-of-range serials count as 0.
 _COMMIT_TIME = (
@@ -310,4 +315,5 @@ ORACLE_SQL: dict[str, str] = {
     "commit_message": COMMIT_MESSAGE_SQL,
     "author_email": AUTHOR_EMAIL_SQL,
     "initial_commit": INITIAL_COMMIT_SQL,
+    "commit_defaults_normalized": COMMIT_DEFAULTS_NORMALIZED_SQL,
 }

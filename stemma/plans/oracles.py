@@ -231,6 +231,23 @@ LINEAGE_DEPTH_HISTOGRAM_SQL = f"""WITH RECURSIVE {LINEAGE_CTE},
 lengths AS (SELECT chain_no, count(*) AS length FROM chains GROUP BY chain_no)
 SELECT length, count(*) AS chains FROM lengths GROUP BY length"""
 
+# Rows with a null reference, and rows whose parent path revisits a row.
+LINEAGE_REJECTS_SQL = f"""WITH RECURSIVE {LINEAGE_CTE},
+all_walk(start, pos, seen) AS (
+    SELECT pos, pos, [pos] FROM edges
+    UNION ALL
+    SELECT a.start, e.parent_pos, list_append(a.seen, e.parent_pos)
+    FROM all_walk a JOIN edges e ON e.pos = a.pos
+    WHERE e.parent_pos IS NOT NULL AND NOT list_contains(a.seen, e.parent_pos)
+),
+cyclic AS (
+    SELECT DISTINCT a.start AS pos FROM all_walk a JOIN edges e ON e.pos = a.pos
+    WHERE e.parent_pos IS NOT NULL AND list_contains(a.seen, e.parent_pos)
+)
+SELECT id, pos, reference, 'null_reference' AS reason FROM registry WHERE reference IS NULL
+UNION ALL
+SELECT r.id, r.pos, r.reference, 'cycle' AS reason FROM registry r JOIN cyclic c ON c.pos = r.pos"""
+
 # Versions each family commits (first occurrence of a reference in chain and
 # step order) with their commit metadata defaults.
 COMMITTED_CTE = f"""{LINEAGE_CTE},
@@ -316,4 +333,5 @@ ORACLE_SQL: dict[str, str] = {
     "author_email": AUTHOR_EMAIL_SQL,
     "initial_commit": INITIAL_COMMIT_SQL,
     "commit_defaults_normalized": COMMIT_DEFAULTS_NORMALIZED_SQL,
+    "lineage_rejects": LINEAGE_REJECTS_SQL,
 }

@@ -1,17 +1,14 @@
 """Shared storage for intermediate results.
 
 Iterative jobs (pointer doubling, global ranking) cut their lineage by writing
-to reliable storage. That storage is the folder the cluster names in
-``spark.checkpoint.dir``; on a local master without that setting a private
-temporary folder is created once per Spark context, so tests and laptops work
-without configuration. On a cluster the setting is required, because a folder
-on one machine's disk is not visible to the executors of another.
+to reliable storage: the folder the cluster names in ``spark.checkpoint.dir``,
+or, where that is not set, a folder below the session's warehouse, which the
+executors share as well.
 """
 
 from __future__ import annotations
 
 import itertools
-import tempfile
 import threading
 import uuid
 
@@ -40,13 +37,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         found = _configured_dir(spark)
         if found:
             return found
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder shared by all "
-                "executors (for example on HDFS or an object store)"
-            )
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stemma-checkpoints-"))
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/_checkpoints")
         return spark.sparkContext.getCheckpointDir()
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stemma.context import materialize
+from stemma.llm import bitmaps
 from stemma.llm.words import WordHasher, Words, mixed
 from stemma.workers import ship_by_value
 
@@ -34,7 +35,6 @@ _WORD_CLASSES = 767
 _CLASSES = 1 + _WORD_CLASSES + _ENDING_CLASSES  # class 0 is the end of a text
 _KNOWN_WORDS = 1 << 19
 _FILTER_BITS = 1 << 26
-_SEGMENT = 1 << 17
 _PROBES = 3
 
 
@@ -129,18 +129,7 @@ def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, levels = batch.column(0).to_numpy(), np.frexp(batch.column(1).to_numpy().astype(float))[1]
         for level in range(1, int(levels.max(initial=0)) + 1):
             bits[_places(pairs[levels >= level], level).ravel().astype(np.int64)] = True
-    if bits.any():
-        parts = np.packbits(bits).reshape(-1, _SEGMENT)
-        columns = [pa.array(range(len(parts)), pa.int32()), pa.array([p.tobytes() for p in parts])]
-        yield pa.record_batch(columns, ["segment", "bits"])
-
-
-def _merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(_SEGMENT, np.uint8)
-    for batch in batches:
-        for part in batch.column("bits"):
-            total |= np.frombuffer(part.as_py(), np.uint8)
-    yield pa.record_batch([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()])], ["segment", "bits"])
+    yield from bitmaps.segments(bits)
 
 
 def _level_value(level):
@@ -155,7 +144,7 @@ def probed_counts(bits: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     level = 1
     while len(left):
         places = _places(pairs[left], level).astype(np.int64)
-        hit = ((bits[places >> 3] >> (7 - (places & 7)).astype(np.uint8)) & 1).all(axis=0)
+        hit = bitmaps.probe(bits, places).all(axis=0)
         left = left[hit]
         levels[left] = level
         level += 1
@@ -193,10 +182,7 @@ def learn(docs: DataFrame, text: str = "text") -> tuple[LanguageModel, DataFrame
         texts.mapInArrow(_pair_counts(spark.sparkContext.broadcast(words)), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")),
         "model-pairs",
     )
-    filled = pairs.coalesce(4).mapInArrow(_fill, "segment int, bits binary")
-    bits = np.zeros(_FILTER_BITS // 8, np.uint8)
-    for row in filled.groupBy("segment").applyInArrow(_merge, "segment int, bits binary").collect():
-        bits[row.segment * _SEGMENT :][:_SEGMENT] = np.frombuffer(row.bits, np.uint8)
+    bits = bitmaps.merged_bitmap(pairs.coalesce(4).mapInArrow(_fill, bitmaps.SCHEMA), _FILTER_BITS)
     level = F.length(F.bin("n"))
     after, followers = np.zeros(_CLASSES), np.ones(_CLASSES)
     rough = F.sum((3 * F.pow(F.lit(2.0), level - 1) - 1) / 2)
@@ -244,8 +230,8 @@ def _scan(shared):
                     mixed(texts.astype(np.uint64)).view(np.int64),
                     texts,
                     np.zeros(words.rows, np.int32),
-                    np.bincount(words.row, logs, words.rows),
-                    np.bincount(words.row, logs * inner, words.rows),
+                    np.bincount(words.row, logs, words.rows).astype(float),  # whole numbers if empty
+                    np.bincount(words.row, logs * inner, words.rows).astype(float),
                     np.bincount(words.row, known, words.rows).astype(np.int32),
                     tokens.astype(np.int32),
                     score,

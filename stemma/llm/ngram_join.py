@@ -9,8 +9,8 @@ when the columns after its last meeting cannot make up the missing overlap.
 What is left is counted exactly on the whole sets.
 
 Groups of copies stay linear: equal sets are one row of the matrix, every row is
-first compared with the one row that it meets most often, and only pairs that
-these links have not connected yet go through the product.
+first compared with a few rows that it meets often, and only pairs that these
+links have not connected yet go through the product.
 """
 
 from __future__ import annotations
@@ -20,10 +20,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stemma.context import default_partitions, materialize
+from stemma.llm.bitmaps import key_bitmap, may_hold
 from stemma.llm.components import components
 from stemma.llm.words import WordHasher, shingle_sets
 from stemma.workers import ship_by_value
@@ -33,6 +34,10 @@ ship_by_value(__name__)
 _COUNTERS = 1 << 21
 _SEGMENT = 1 << 16
 _NO_KEY = -(1 << 63)
+_PEERS = 8
+_LARGE = 64
+_TRIES = 24
+_BYTES = 5
 
 
 class JaccardJoin(NamedTuple):
@@ -104,7 +109,7 @@ def _add_counts(
 
 
 def _frequency_classes(texts: DataFrame, width: int) -> np.ndarray:
-    """Doublings of each column's count over twice the mean: a byte for each counter.
+    """Doublings of each column's count above what chance adds to it: a byte for each counter.
 
     The table has the same size for any corpus. Its values only order the
     columns, so counters that several n-grams share cost time, not links.
@@ -118,8 +123,9 @@ def _frequency_classes(texts: DataFrame, width: int) -> np.ndarray:
     counts = np.zeros(_COUNTERS, np.int64)
     for row in rows:
         counts[row.segment * _SEGMENT :][:_SEGMENT] = np.frombuffer(row.counts, np.int64)
-    floor = 2 * max(counts.mean(), 4.0)
-    return np.ceil(np.log2(np.maximum(counts / floor, 1.0))).astype(np.uint8)
+    mean = counts.mean()
+    chance = 4 * np.sqrt(mean) + 4
+    return np.ceil(np.log2(np.maximum((counts - mean) / chance, 1.0))).astype(np.uint8)
 
 
 def _first_columns(width: int, percent: int, classes):
@@ -156,9 +162,11 @@ def _first_columns(width: int, percent: int, classes):
 
 def _shared_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From entries sorted by column and node, those of columns that several nodes
-    share, each with the column's first node. One entry is kept between batches."""
+    share. Each comes with the column's first node and with a peer, the node that
+    stands a few places before it; the column decides how many. Between batches, the
+    first entry of the column and the last one are kept."""
     names = ["gram", "node", "size", "place"]
-    last = head = None  # the entry before this batch, and the first of its column
+    last = head = None
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -174,32 +182,43 @@ def _shared_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         head, last = [e[heads[-1]] for e in entries], [e[-1] for e in entries]
         rows = np.flatnonzero(new)
         if len(rows):
+            peers = np.maximum(rows - 1 - gram[rows] % _PEERS, heads[rows])
             yield pa.record_batch(
-                [pa.array(e[rows]) for e in entries] + [pa.array(e[heads[rows]]) for e in entries[1:]],
-                [*names, "head", "head_size", "head_place"],
+                [pa.array(e[rows]) for e in entries]
+                + [pa.array(e[heads[rows]]) for e in entries[1:]]
+                + [pa.array(e[peers]) for e in entries[1:3]],
+                [*names, "head", "head_size", "head_place", "peer", "peer_size"],
             )
 
 
-def _set_bytes(width: int):
+def _set_bytes(width: int, marked):
+    """The sets of the marked rows, five bytes for each n-gram."""
+
     def run(batches):
-        for keys, sets in _sets(batches, width):
-            full = [s for s in sets if len(s)]
-            yield pa.record_batch(
-                [pa.array([_node(s) for s in full], pa.int64()), pa.array([s.tobytes() for s in full], pa.binary())],
-                ["node", "grams"],
-            )
+        for batch in batches:
+            wanted = pa.array(may_hold(marked.value, batch.column(0).to_numpy()))
+            for _, sets in _sets([batch.filter(wanted)], width):
+                full = [s for s in sets if len(s)]
+                packed = [s.view(np.uint8).reshape(-1, 8)[:, :_BYTES].tobytes() for s in full]
+                yield pa.record_batch(
+                    [pa.array([_node(s) for s in full], pa.int64()), pa.array(packed, pa.binary())], ["node", "grams"]
+                )
 
     return run
 
 
+def _unpacked(grams: pa.Scalar) -> np.ndarray:
+    short = np.frombuffer(grams.as_buffer(), np.uint8).reshape(-1, _BYTES)
+    return np.pad(short, ((0, 0), (0, 8 - _BYTES))).view(np.uint64).ravel()
+
+
 def _alike(percent: int):
     def run(batches):
         for batch in batches:
             kept = []
             for i, (a, b) in enumerate(zip(batch.column("a"), batch.column("b"))):
-                x = np.frombuffer(a.as_buffer(), np.uint64)
-                y = np.frombuffer(b.as_buffer(), np.uint64)
-                shared = len(np.intersect1d(x, y, assume_unique=True))
+                x, y = _unpacked(a), _unpacked(b)
+                shared = len(np.intersect1d(x, y))
                 if 100 * shared >= percent * (len(x) + len(y) - shared):
                     kept.append(i)
             yield batch.select(["u", "v"]).take(pa.array(kept, pa.int64()))
@@ -210,14 +229,15 @@ def _alike(percent: int):
 def _verified(pairs: DataFrame, texts: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
     """The ``u, v`` pairs of nodes whose whole sets are alike enough."""
     nodes = pairs.select(F.col("u").alias("node")).union(pairs.select("v")).distinct()
-    keys = members.groupBy("node").agg(F.min("key").alias("key")).join(nodes, "node")
-    keys = materialize(keys.select("key").distinct(), "jaccard-keys")
-    found = texts.join(keys, "key", "left_semi").mapInArrow(_set_bytes(width), "node long, grams binary")
-    found = materialize(found.dropDuplicates(["node"]), "jaccard-sets")
+    keys = members.groupBy("node").agg(F.min("key").alias("key")).join(nodes, "node").select("key")
+    marked = pairs.sparkSession.sparkContext.broadcast(key_bitmap(keys))
+    found = texts.mapInArrow(_set_bytes(width, marked), "node long, grams binary")
+    found = materialize(found.join(materialize(nodes, "jaccard-nodes"), "node", "left_semi"), "jaccard-sets")
     both = pairs.join(found.select(F.col("node").alias("u"), F.col("grams").alias("a")), "u").join(
         found.select(F.col("node").alias("v"), F.col("grams").alias("b")), "v"
     )
-    return materialize(both.select("u", "v", "a", "b").mapInArrow(_alike(percent), "u long, v long"), "jaccard-links")
+    links = both.select("u", "v", "a", "b").mapInArrow(_alike(percent), "u long, v long")
+    return materialize(links, "jaccard-links")
 
 
 def jaccard_join(
@@ -239,30 +259,36 @@ def jaccard_join(
     shared = materialize(
         entries.repartition(default_partitions(docs.sparkSession), "gram")
         .sortWithinPartitions("gram", "node")
-        .mapInArrow(_shared_columns, f"{schema}, head long, head_size int, head_place int"),
+        .mapInArrow(_shared_columns, f"{schema}, head long, head_size int, head_place int, peer long, peer_size int"),
         "jaccard-columns",
     )
 
     close = "100 * least(size, other_size) >= {} * greatest(size, other_size)".format(percent)
+    first = shared.select("node", "size", F.col("head").alias("other"), F.col("head_size").alias("other_size"), F.lit(1).alias("weight"))
+    peers = shared.select("node", "size", F.col("peer").alias("other"), F.col("peer_size").alias("other_size"), F.lit(_PEERS).alias("weight"))
     nearest = (
-        shared.withColumn("other_size", F.col("head_size"))
+        first.unionByName(peers.filter("peer <> head"))
         .filter(close)
-        .groupBy(F.col("node").alias("u"), F.col("head").alias("v"))
-        .count()
-        .groupBy("u")
-        .agg(F.max_by("v", F.struct("count", "v")).alias("v"))
+        .groupBy(F.col("node").alias("u"), F.col("other").alias("v"), "size")
+        .agg(F.sum("weight").alias("met"))
+        .filter(f"1000 * met >= 3 * {100 - percent} * size")  # about a third of the first columns
+        .select("u", "v")
     )
     links = _verified(materialize(nearest, "jaccard-nearest"), texts, known, width, percent)
     groups = materialize(components(links), "jaccard-groups")
 
-    rest = _verified(_open_pairs(shared, groups, close, percent), texts, known, width, percent)
+    strays = _near_large_groups(_open_entries(shared, groups), groups, close)
+    if not strays.isEmpty():
+        links = links.unionByName(_verified(strays, texts, known, width, percent))
+        groups = materialize(components(links), "jaccard-groups")
+    rest = _verified(_open_pairs(_open_entries(shared, groups), close, percent), texts, known, width, percent)
     links = links.unionByName(rest)
     members = members.withColumn("key", F.when(F.col("key") != _NO_KEY, F.col("key")))
     return JaccardJoin(members, links, materialize(components(links), "jaccard-groups"))
 
 
-def _open_pairs(shared: DataFrame, groups: DataFrame, close: str, percent: int) -> DataFrame:
-    """Pairs of nodes in different groups whose counted overlap can still suffice."""
+def _open_entries(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """The entries of all columns in which nodes of different groups meet."""
     heads = shared.select("gram", F.col("head").alias("node"), F.col("head_size").alias("size"), F.col("head_place").alias("place"))
     entries = shared.select("gram", "node", "size", "place").unionByName(heads.distinct())
     entries = materialize(
@@ -270,13 +296,36 @@ def _open_pairs(shared: DataFrame, groups: DataFrame, close: str, percent: int)
     )
     mixed = entries.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high"))
     mixed = materialize(mixed.filter("low < high").select("gram"), "jaccard-mixed")
-    entries = materialize(entries.join(mixed, "gram"), "jaccard-entries")
+    return materialize(entries.join(mixed, "gram"), "jaccard-entries")
+
+
+def _near_large_groups(entries: DataFrame, groups: DataFrame, close: str) -> DataFrame:
+    """Pairs of a node outside a large group with some members that it meets.
+
+    Most of these nodes belong to the group, and one link saves comparing them
+    with all of its members; the others go through the product like any node.
+    """
+    large = groups.groupBy("root").count().filter(F.col("count") >= _LARGE).select("root")
+    members = entries.join(large, "root").groupBy("gram", F.col("root").alias("other_root"))
+    draw = F.min(F.struct(F.xxhash64("gram", "node"), F.col("node").alias("v"), F.col("size").alias("other_size")))
+    met = entries.join(members.agg(draw.alias("other")).select("gram", "other_root", "other.*"), "gram")
+    pairs = met.filter("root <> other_root").filter(close).select(F.col("node").alias("u"), "v", "other_root").distinct()
+    order = Window.partitionBy("u", "other_root").orderBy(F.xxhash64("u", "v"))
+    tries = pairs.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= _TRIES)
+    return materialize(tries.select("u", "v"), "jaccard-strays")
+
+
+def _open_pairs(entries: DataFrame, close: str, percent: int) -> DataFrame:
+    """Pairs of nodes in different groups whose counted overlap can still suffice."""
     other = entries.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("node", "size", "place", "root")))
     met = entries.join(other, "gram").filter("node < other_node and root <> other_root").filter(close)
     overlap = (
         met.groupBy("node", "other_node", "size", "other_size")
         .agg(F.count("*").alias("met"), F.max("place").alias("place"), F.max("other_place").alias("other_place"))
-        .withColumn("most", F.expr("met + least(size - place, other_size - other_place) - 1"))
+        .withColumn("after", F.expr("least(size - place, other_size - other_place)"))
+        # of the row whose first columns end earlier, all columns before that end are counted
+        .withColumn("unseen", F.expr(f"cast(ceil({percent} * greatest(size, other_size) / 100) as int)"))
+        .withColumn("most", F.expr("met + least(after, unseen) - 1"))
         .filter(f"{100 + percent} * most >= {percent} * (size + other_size)")
     )
     return materialize(overlap.select(F.col("node").alias("u"), F.col("other_node").alias("v")), "jaccard-pairs")

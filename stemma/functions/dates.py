@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # Whole-text decimal number: optional sign, digits with an optional fraction
 # (or a bare fraction), optional exponent. No spaces or other characters.
-SERIAL_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+SERIAL_NUMBER_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Serial day of 1970-01-01, and seconds per day.
 UNIX_EPOCH_SERIAL = 25569

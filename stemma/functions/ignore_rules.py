@@ -39,6 +39,24 @@ def _strip_trailing_spaces(line: str) -> str:
     return line[:end]
 
 
+# Named character classes, and what the JVM's expressions call them.
+_CLASS_NAMES = {
+    "alnum": "Alnum",
+    "alpha": "Alpha",
+    "blank": "Blank",
+    "cntrl": "Cntrl",
+    "digit": "Digit",
+    "graph": "Graph",
+    "lower": "Lower",
+    "print": "Print",
+    "punct": "Punct",
+    "space": "Space",
+    "upper": "Upper",
+    "xdigit": "XDigit",
+}
+_NAMED_CLASS = re.compile(r"\[:(" + "|".join(_CLASS_NAMES) + r"):\]")
+
+
 def _bracket(pattern: str, i: int) -> tuple[str, int] | None:
     """Translate a ``[...]`` class starting at ``i``; None when it is not closed."""
     j = i + 1
@@ -48,11 +66,18 @@ def _bracket(pattern: str, i: int) -> tuple[str, int] | None:
     if j < len(pattern) and pattern[j] == "]":
         j += 1
     while j < len(pattern) and pattern[j] != "]":
-        j += 1
+        named = _NAMED_CLASS.match(pattern, j)
+        j = named.end() if named else j + 1
     if j >= len(pattern):
         return None
     body = pattern[i + 1 + (1 if negate else 0) : j]
-    escaped = "".join("\\" + c if c in "\\[]&^" else c for c in body)
+    escaped, at = "", 0
+    for named in [*_NAMED_CLASS.finditer(body), None]:
+        plain = body[at : named.start() if named else len(body)]
+        escaped += "".join("\\" + c if c in "\\[]&^" else c for c in plain)
+        if named:
+            escaped += "\\p{" + _CLASS_NAMES[named[1]] + "}"
+            at = named.end()
     return ("[^/" + escaped + "]" if negate else "[" + escaped + "]"), j + 1
 
 

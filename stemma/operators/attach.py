@@ -8,12 +8,6 @@ from pyspark.sql import functions as F
 from stemma.context import materialize
 from stemma.operators.ranking import fill_forward
 
-# The substring match broadcasts the catalogue only up to this many paths,
-# and only while (paths x distinct references) stays below the product bound;
-# beyond either, an equi-join on path substrings is used.
-BROADCAST_CATALOG_MAX = 50_000
-NESTED_LOOP_PAIRS_MAX = 2_000_000_000
-
 # Sentinel standing for "no archive" in join keys (archive paths are never empty).
 NO_ARCHIVE = ""
 
@@ -40,27 +34,17 @@ def _substring_index(paths: DataFrame, lengths: list[int]) -> DataFrame:
     )
 
 
-def match_references_substring(references: DataFrame, paths: DataFrame, strategy: str = "auto") -> DataFrame:
+def match_references_substring(references: DataFrame, paths: DataFrame) -> DataFrame:
     """``reference, archive``: smallest path containing each reference (case-sensitive).
 
-    ``strategy`` is ``broadcast`` (nested-loop join against the broadcast
-    catalogue), ``index`` (equi-join against every path substring whose
-    length some reference has; linear in the catalogue) or ``auto``, which
-    counts both sides and broadcasts only below the size bounds.
+    References are joined to every part of a path that is as long as some
+    reference, so the work grows with the catalogue, not with its product with
+    the references.
     """
     refs = references.select("reference").distinct()
-    if strategy == "auto":
-        n_paths = paths.count()
-        n_refs = refs.count() if n_paths <= BROADCAST_CATALOG_MAX else 0
-        small = n_paths <= BROADCAST_CATALOG_MAX and n_paths * n_refs <= NESTED_LOOP_PAIRS_MAX
-        strategy = "broadcast" if small else "index"
-    if strategy == "broadcast":
-        hits = refs.join(F.broadcast(paths.select("path")), F.col("path").contains(F.col("reference")))
-        found = hits.groupBy("reference").agg(F.min("path").alias("archive"))
-    else:
-        lengths = sorted(r[0] for r in refs.select(F.length("reference")).distinct().collect() if r[0])
-        index = _substring_index(paths, lengths)
-        found = refs.join(index, refs["reference"] == index["sub"]).select("reference", "archive")
+    lengths = sorted(r[0] for r in refs.select(F.length("reference")).distinct().collect() if r[0])
+    index = _substring_index(paths, lengths)
+    found = refs.join(index, refs["reference"] == index["sub"]).select("reference", "archive")
     return refs.join(found, "reference", "left")
 
 
@@ -85,7 +69,7 @@ def match_references_exact(references: DataFrame, paths: DataFrame) -> DataFrame
     return refs.join(keyed, "reference", "left")
 
 
-def archive_match(commits: DataFrame, paths: DataFrame, match: str = "substring", strategy: str = "auto") -> DataFrame:
+def archive_match(commits: DataFrame, paths: DataFrame, match: str = "substring") -> DataFrame:
     """``root, seq, reference, archive``: each version's own archive, or null.
 
     ``paths`` are the catalogued archives that read as ZIP archives. The
@@ -95,7 +79,7 @@ def archive_match(commits: DataFrame, paths: DataFrame, match: str = "substring"
     if match == "exact":
         found = match_references_exact(versions, paths)
     else:
-        found = match_references_substring(versions, paths, strategy)
+        found = match_references_substring(versions, paths)
     return versions.join(found, "reference", "left").select("root", "seq", "reference", "archive")
 
 

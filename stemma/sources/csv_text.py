@@ -23,8 +23,9 @@ from stemma.sources.sheets import FIELD_COLUMNS, column_name_of_header, kind_of
 FIELD_PATTERN = '(?:"[^"]*+(?:""[^"]*+)*+"|[^,"\\r\\n]*+)'
 # One record and its line end (or the end of the text).
 RECORD_PATTERN = "(" + FIELD_PATTERN + "(?:," + FIELD_PATTERN + ")*+)(?:\\r?\\n|\\z)"
-# A field with the comma before it (or the start of the record).
-FIELD_IN_RECORD = "(?:^|,)(" + FIELD_PATTERN + ")"
+# A field with the comma before it; a record gets one in front, so that an empty
+# first field counts.
+FIELD_IN_RECORD = ",(" + FIELD_PATTERN + ")"
 
 # Columns read as integers; every other column stays text exactly as written.
 INTEGER_COLUMNS = ["prefix", "number"]
@@ -67,7 +68,7 @@ def unquote(field: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """Array of a record's field texts (null for empty fields)."""
-    return F.transform(F.regexp_extract_all(record, F.lit(FIELD_IN_RECORD), 1), unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_IN_RECORD), 1), unquote)
 
 
 def csv_records(files: DataFrame) -> DataFrame:

@@ -184,7 +184,7 @@ def workbook_header_check(sheet_rows: DataFrame, count_rows: bool = True) -> Dat
         )
         .withColumn(
             "ok",
-            F.col("kind").isin(*KIND_RANK) & (F.size("missing") == 0),
+            F.coalesce(F.col("kind").isin(*KIND_RANK), F.lit(False)) & (F.size("missing") == 0),
         )
     )
 

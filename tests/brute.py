@@ -151,7 +151,7 @@ def lineage(reg: list[dict]) -> dict:
     return {"parent": parent, "tips": tips, "walks": walks, "chains": chains, "rejects": rejects, "cyclic": cyclic}
 
 
-SERIAL = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+SERIAL = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\Z")
 
 
 def parse_serial(text):

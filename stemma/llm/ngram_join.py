@@ -316,19 +316,21 @@ def _near_large_groups(entries: DataFrame, groups: DataFrame, close: str) -> Dat
 
 
 def _open_pairs(entries: DataFrame, close: str, percent: int) -> DataFrame:
-    """Pairs of nodes in different groups whose counted overlap can still suffice."""
+    """Pairs of nodes in different groups whose overlap can still suffice.
+
+    No column before a pair's first meeting is shared, so the columns from there
+    on must hold the whole overlap. For the smaller row, that leaves only its
+    first ``size - 2t / (1 + t) * size`` columns: where a passage is common to
+    many rows that are not alike, it comes later, and its columns pair nothing.
+    """
+    short = entries.filter(f"{100 + percent} * (size - place) >= {2 * percent} * size")
     other = entries.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("node", "size", "place", "root")))
-    met = entries.join(other, "gram").filter("node < other_node and root <> other_root").filter(close)
-    overlap = (
-        met.groupBy("node", "other_node", "size", "other_size")
-        .agg(F.count("*").alias("met"), F.max("place").alias("place"), F.max("other_place").alias("other_place"))
-        .withColumn("after", F.expr("least(size - place, other_size - other_place)"))
-        # of the row whose first columns end earlier, all columns before that end are counted
-        .withColumn("unseen", F.expr(f"cast(ceil({percent} * greatest(size, other_size) / 100) as int)"))
-        .withColumn("most", F.expr("met + least(after, unseen) - 1"))
-        .filter(f"{100 + percent} * most >= {percent} * (size + other_size)")
+    met = short.join(other, "gram").filter(
+        f"""root <> other_root and {close}
+        and (size < other_size or size = other_size and node < other_node)
+        and {100 + percent} * least(size - place, other_size - other_place) >= {percent} * (size + other_size)"""
     )
-    return materialize(overlap.select(F.col("node").alias("u"), F.col("other_node").alias("v")), "jaccard-pairs")
+    return materialize(met.select(F.col("node").alias("u"), F.col("other_node").alias("v")).distinct(), "jaccard-pairs")
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 75) -> DataFrame:

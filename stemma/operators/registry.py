@@ -72,9 +72,10 @@ def validate_workbooks(sheet_rows: DataFrame) -> None:
             F.lit(") lacks "), F.array_join("missing", ", "),
         ).alias("problem")
     )
-    problems = [r["problem"] for r in bad_books.unionByName(kind_disagreements(sheet_rows)).limit(10).collect()]
-    if problems:
-        raise ValueError("; ".join(problems))
+    found = bad_books.unionByName(kind_disagreements(sheet_rows))
+    shown = [r["problem"] for r in found.limit(10).collect()]
+    if shown:
+        raise ValueError(f"{found.count()} problems, of which {len(shown)} are shown: " + "; ".join(shown))
 
 
 def union_registries(table: DataFrame, keep_key_parts: bool = False) -> DataFrame:
@@ -107,6 +108,11 @@ def target_filter(df: DataFrame, pattern: str = DEFAULT_TARGET_PATTERN) -> DataF
     return df.where(F.col("target").rlike(pattern))
 
 
+def target_rejects(df: DataFrame, pattern: str = DEFAULT_TARGET_PATTERN) -> DataFrame:
+    """The rows that ``target_filter`` drops."""
+    return df.where(~F.coalesce(F.col("target").rlike(pattern), F.lit(False)))
+
+
 def assign_ids(df: DataFrame) -> DataFrame:
     """``id``: dense from 0 in source order (kind rank, file, row number)."""
     return global_row_index(df, ["source_rank", "file", "row_no"], "id")

@@ -17,24 +17,18 @@ def _loose(c):
     return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
 
-def orphan_versions(registry: DataFrame, union: DataFrame) -> DataFrame:
+def orphan_versions(registry: DataFrame, dropped: DataFrame) -> DataFrame:
     """``id, reference, based_on, near_match, filtered_out`` of rows whose parent is missing.
 
     ``near_match``: some registry reference equals ``based_on`` after trimming
     white space and ignoring case. ``filtered_out``: a row with exactly that
-    reference exists but the target filter dropped it.
+    reference exists among the rows that the target filter ``dropped``.
     """
     refs = registry.where(F.col("reference").isNotNull()).select(F.col("reference").alias("__ref")).distinct()
     candidates = registry.where(F.col("based_on").isNotNull()).select("id", "reference", "based_on")
     orphans = candidates.join(refs, candidates["based_on"] == refs["__ref"], "left_anti")
     near = registry.where(F.col("reference").isNotNull()).select(_loose(F.col("reference")).alias("__near")).distinct()
-    kept_ids = registry.select("file", "row_no")
-    dropped = (
-        union.join(kept_ids, ["file", "row_no"], "left_anti")
-        .where(F.col("reference").isNotNull())
-        .select(F.col("reference").alias("__dropped"))
-        .distinct()
-    )
+    dropped = dropped.where(F.col("reference").isNotNull()).select(F.col("reference").alias("__dropped")).distinct()
     return (
         orphans.withColumn("__n", _loose(F.col("based_on")))
         .join(near, F.col("__n") == F.col("__near"), "left")

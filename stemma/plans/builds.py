@@ -30,9 +30,6 @@ from stemma.plans.prepare import plan_lineage
 from stemma.plans.rebuild import HistoryPlan
 from stemma.sources.stores import complete_attempts, read_chains, read_stored, write_history, write_lineage
 
-LINEAGE_TABLES = ("registry", "relation", "chains", "roots", "rejects")
-HISTORY_TABLES = ("commits", "refs", "files", "changes", "corrupt_archives")
-
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm

@@ -3,13 +3,16 @@
 Every function here takes ``(spark, source_dir)``, where ``source_dir`` holds
 ``sheet_rows.parquet`` (decoded registry workbooks), ``csv_exports.parquet``
 (registry exports as CSV text) and ``source_archives.parquet`` (the archive
-folder as a table), and returns a DataFrame. Jobs that store tables write
-them below a fresh folder of the session's shared checkpoint storage and
-return what was stored, read back.
+folder as a table), and returns a DataFrame. Jobs that store tables return
+what was stored, read back. Those with a parameter ``out`` keep their tables
+there: a rerun replaces what readers of ``out`` see. Without it, and in all other
+jobs, the tables go to a fresh folder of the session's shared checkpoint storage.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +24,9 @@ from stemma.operators import history as H
 from stemma.operators import lineage as L
 from stemma.operators import registry as R
 from stemma.operators import reports as P
-from stemma.plans.prepare import LineagePlan, plan_lineage, registry_table
-from stemma.plans.rebuild import HISTORY_COLUMNS, HistoryPlan, select_chains
+from stemma.plans.builds import new_run_id, publish, read_published, run_folder
+from stemma.plans.prepare import LineagePlan, plan_lineage
+from stemma.plans.rebuild import HistoryPlan, select_chains
 from stemma.sources import archives as Z
 from stemma.sources import sheets
 from stemma.sources.tables import CSV_EXPORTS, SHEET_ROWS, SOURCE_ARCHIVES, read_table
@@ -47,6 +51,13 @@ def _history(spark: SparkSession, source_dir: str, **kw) -> HistoryPlan:
     return HistoryPlan(chains=plan.chains, archives=_archives(spark, source_dir), **kw)
 
 
+def _replace(spark: SparkSession, out: str, write: Callable[[str], object]) -> None:
+    """Let ``write`` fill a new folder below ``out``, then make it the one that is read."""
+    run = new_run_id()
+    write(run_folder(out, run))
+    publish(spark, out, run)
+
+
 def _union(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.union_registries(sheets.sheet_table(_sheet_rows(spark, source_dir)))
 
@@ -135,13 +146,14 @@ def serial_to_epoch_job(spark: SparkSession, source_dir: str) -> DataFrame:
 # Lineage ------------------------------------------------------------------
 
 
-def prepare_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
+def prepare_lineage(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
     """Chains of every product; the registry, relation, roots and rejects are stored too."""
     from stemma.sources.stores import write_lineage
 
     plan = _lineage(spark, source_dir)
-    stored = write_lineage(plan, scratch_folder(spark, "prepare_lineage"))
-    return stored.chains
+    out = out or scratch_folder(spark, "prepare_lineage")
+    _replace(spark, out, lambda folder: write_lineage(plan, folder))
+    return read_published(spark, out, "chains")
 
 
 def chain_tips(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -194,7 +206,7 @@ def orphan_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows whose based-on value names no registry row, with hints."""
     rows = _sheet_rows(spark, source_dir)
     plan = plan_lineage(rows)
-    return P.orphan_versions(plan.registry, R.union_registries(sheets.sheet_table(rows)))
+    return P.orphan_versions(plan.registry, R.target_rejects(R.union_registries(sheets.sheet_table(rows))))
 
 
 def duplicate_references(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -429,8 +441,7 @@ def replay_family(spark: SparkSession, source_dir: str, selector: str = HOT_ROOT
     chains = select_chains(plan.chains, selector)
     history = HistoryPlan(chains=chains, archives=archives, seed=seed)
     if seed is None:
-        first = history.readable.where(F.col("path").contains(selector)).agg(F.min("path")).first()[0]
-        history = HistoryPlan(chains=chains, archives=archives, seed=first)
+        history.seed = history.readable.where(F.col("path").contains(selector)).agg(F.min("path")).first()[0]
     return write_history(history, scratch_folder(spark, "replay_family")).commits
 
 
@@ -477,19 +488,6 @@ def history_consistency_check(spark: SparkSession, source_dir: str) -> DataFrame
     return P.history_consistency_check(plan.chains, plan.graph, plan.refs, plan.files, plan.changes)
 
 
-def history_commits(plan: HistoryPlan) -> DataFrame:
-    return plan.commits.select(*HISTORY_COLUMNS)
-
-
-def registry(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The filtered, sorted registry."""
-    return registry_table(_lineage(spark, source_dir))
-
-
-def lineage_edges(spark: SparkSession, source_dir: str) -> DataFrame:
-    return L.parent_links(_lineage(spark, source_dir).registry)
-
-
 # CSV exports and staged files ----------------------------------------------
 
 
@@ -498,10 +496,14 @@ def _exports(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every record of every CSV registry export, by header name."""
-    from stemma.sources.csv_text import CSV_SCAN_COLUMNS, csv_scan as scan
+    """Every record of every CSV registry export, by header name.
 
-    return scan(_exports(spark, source_dir)).select(*CSV_SCAN_COLUMNS)
+    Columns after ``expedition_date`` get the type that all their values have.
+    """
+    from stemma.sources.csv_text import CSV_SCAN_COLUMNS, csv_scan as scan, with_inferred_types
+
+    records = scan(_exports(spark, source_dir))
+    return with_inferred_types(records, [c for c in records.columns if c not in CSV_SCAN_COLUMNS])
 
 
 def registry_from_csv(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -537,21 +539,25 @@ def stage_workbooks_csv(spark: SparkSession, source_dir: str) -> DataFrame:
 # Stored tables ------------------------------------------------------------
 
 
-def parquet_sink(spark: SparkSession, source_dir: str) -> DataFrame:
+def parquet_sink(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
     """The sorted registry and the relation table stored; the registry read back."""
     from stemma.plans.prepare import REGISTRY_COLUMNS
     from stemma.sources.stores import write_registry_and_relation
 
     plan = _lineage(spark, source_dir)
-    registry_stored, _ = write_registry_and_relation(plan, scratch_folder(spark, "parquet_sink"))
-    return registry_stored.select(*REGISTRY_COLUMNS)
+    out = out or scratch_folder(spark, "parquet_sink")
+    _replace(spark, out, lambda folder: write_registry_and_relation(plan, folder))
+    return read_published(spark, out, "registry").select(*REGISTRY_COLUMNS)
 
 
-def chain_sink(spark: SparkSession, source_dir: str) -> DataFrame:
+def chain_sink(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
     """Chains stored grouped by root; all of them read back."""
     from stemma.sources.stores import write_chains
 
-    return write_chains(_lineage(spark, source_dir).chains, scratch_folder(spark, "chain_sink"))
+    chains = _lineage(spark, source_dir).chains
+    out = out or scratch_folder(spark, "chain_sink")
+    _replace(spark, out, lambda folder: write_chains(chains, f"{folder}/chains"))
+    return read_published(spark, out, "chains")
 
 
 def chain_scan(spark: SparkSession, source_dir: str, text: str = HOT_ROOT) -> DataFrame:
@@ -577,11 +583,12 @@ def root_list_sink(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_registry_ingest(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Workbook rows ingested as a stream; the registry kept once all have arrived."""
     from stemma.sources.tables import table_path
-    from stemma.streaming.ingest import read_ingested_registry, start_registry_ingest, stream_table
+    from stemma.streaming.ingest import publish_registry, read_ingested_registry, start_registry_ingest, stream_table
 
     out = scratch_folder(spark, "stream_registry_ingest")
     rows = stream_table(spark, table_path(source_dir, SHEET_ROWS), files_per_batch)
     start_registry_ingest(rows, out).awaitTermination()
+    publish_registry(spark, out)
     return read_ingested_registry(spark, out)
 
 
@@ -615,7 +622,7 @@ def refresh_with_new_exports(spark: SparkSession, source_dir: str, cut: str | No
     name) arrive first and their tables are published; the rest arrive
     later and the published tables are replaced by the lineage over both.
     """
-    from stemma.plans.builds import deliver_workbooks, read_published
+    from stemma.plans.builds import deliver_workbooks
 
     rows = _sheet_rows(spark, source_dir)
     cut = cut if cut is not None else middle_workbook(rows)

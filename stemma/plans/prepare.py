@@ -11,8 +11,8 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from stemma.context import materialize
 from stemma.operators import lineage as L
 from stemma.operators.registry import DEFAULT_TARGET_PATTERN, build_registry, validate_workbooks
 from stemma.sources.sheets import sheet_table
@@ -70,7 +70,7 @@ class LineagePlan:
 
     @cached_property
     def chains(self) -> DataFrame:
-        return L.assemble_chains(self.chain_rows, self.chain_numbers, self.registry)
+        return materialize(L.assemble_chains(self.chain_rows, self.chain_numbers, self.registry), "chains")
 
     @cached_property
     def relation(self) -> DataFrame:
@@ -108,17 +108,3 @@ def plan_lineage(
         validate_workbooks(sheet_rows)
     registry = build_registry(sheet_table(sheet_rows), pattern, keep_key_parts=keep_key_parts)
     return LineagePlan(registry=registry, min_length=min_length)
-
-
-def plan_lineage_from_registry(registry: DataFrame, min_length: int = 2) -> LineagePlan:
-    """Lineage of an already built registry (``id``, ``pos``, ``reference``, ``based_on``, ...)."""
-    return LineagePlan(registry=registry, min_length=min_length)
-
-
-def registry_table(plan: LineagePlan) -> DataFrame:
-    """The registry's public columns."""
-    return plan.registry.select(*REGISTRY_COLUMNS)
-
-
-def sorted_by_pos(df: DataFrame) -> DataFrame:
-    return df.orderBy(F.col("pos"))

@@ -108,3 +108,20 @@ def csv_scan(files: DataFrame, text_columns: list[str] | None = None) -> DataFra
         value = F.when(pos > 0, F.get(F.col("fields"), (pos - 1).cast("int")))
         fields.append((value.cast("bigint") if c in integers else value).alias(c))
     return rows.select("path", "record_no", kind_of("path").alias("kind"), *fields)
+
+
+def with_inferred_types(records: DataFrame, columns: list[str]) -> DataFrame:
+    """Text columns as integers or decimals where every value reads as one.
+
+    A column stays text if one value would print differently, such as ``007``,
+    or if it has no values.
+    """
+    kinds = ["bigint", "double"]
+
+    def same(c: str, kind: str) -> Column:
+        again = F.col(c).try_cast(kind).cast("string")
+        return F.bool_and(F.when(F.col(c).isNotNull(), F.coalesce(again == F.col(c), F.lit(False))))
+
+    fits = records.agg(*(same(c, kind).alias(f"{c} {kind}") for c in columns for kind in kinds)).first()
+    chosen = {c: next((kind for kind in kinds if fits[f"{c} {kind}"]), "string") for c in columns}
+    return records.withColumns({c: F.col(c).cast(kind) for c, kind in chosen.items()})

@@ -7,11 +7,10 @@ resumes where it stopped.
 
 * :func:`start_registry_ingest` lands every micro-batch of workbook rows
   once, keyed by batch id (a batch replayed after a restart finds itself
-  already landed, so rows are never repeated), then rebuilds the filtered,
-  sorted registry from everything landed so far and publishes it as a new
-  run. ``id`` and ``pos`` are global
-  ranks, so one new row can shift every later position: the registry is
-  recomputed as a whole rather than patched. Rows of a workbook may arrive in
+  already landed, so rows are never repeated). :func:`publish_registry` builds
+  the filtered, sorted registry from everything landed so far. ``id`` and ``pos``
+  are global ranks, so one new row can shift every later position: the registry
+  is recomputed as a whole, once for many batches. Rows of a workbook may arrive in
   any order; its header row may come after its data rows.
 * :func:`start_archive_digests` expands each arriving archive into one row
   per file member with its Git blob id, written by the exactly-once file
@@ -58,40 +57,46 @@ def stream_table(spark: SparkSession, path: str, files_per_batch: int | None = N
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def _registry_rebuilder(out: str, pattern: str):
+def _lander(out: str):
     landing = f"{out}/landing"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         key = f"{batch_id:012d}"
-        if key not in complete_attempts(spark, landing):
+        if key not in complete_attempts(batch.sparkSession, landing):
             batch.write.parquet(f"{landing}/{key}/{new_run_id()}")
-        landed = spark.read.parquet(*sorted(complete_attempts(spark, landing).values()))
-        registry = build_registry(sheet_table(landed), pattern).select(*REGISTRY_COLUMNS)
-        ordered = registry.repartitionByRange("pos").sortWithinPartitions("pos")
-        run_id = new_run_id()
-        write_table(ordered, f"{run_folder(out, run_id)}/registry")
-        publish(spark, out, run_id)
 
     return on_batch
 
 
+def publish_registry(spark: SparkSession, out: str, pattern: str = DEFAULT_TARGET_PATTERN) -> None:
+    """Build the filtered, sorted registry from all rows landed at ``out`` and publish it.
+
+    Call it when a stream has stopped, or at intervals while it runs. After a
+    stop before or during this step, calling it again misses nothing.
+    """
+    base = out.rstrip("/")
+    landed = spark.read.parquet(*sorted(complete_attempts(spark, f"{base}/landing").values()))
+    registry = build_registry(sheet_table(landed), pattern).select(*REGISTRY_COLUMNS)
+    run_id = new_run_id()
+    write_table(registry.repartitionByRange("pos").sortWithinPartitions("pos"), f"{run_folder(base, run_id)}/registry")
+    publish(spark, base, run_id)
+
+
 def start_registry_ingest(
     rows: DataFrame,
     out: str,
-    pattern: str = DEFAULT_TARGET_PATTERN,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start ingesting the streaming workbook rows ``rows`` into ``out``.
 
-    ``out`` receives ``landing`` (rows by batch), the registry (rebuilt and
-    published after every batch) and ``_progress`` (the stream checkpoint). With
+    ``out`` receives ``landing`` (rows by batch) and ``_progress`` (the stream
+    checkpoint); ``publish_registry`` makes the registry of them. With
     ``available_now`` the query processes what has arrived and stops;
     otherwise it keeps running until stopped.
     """
     base = out.rstrip("/")
     writer = (
-        rows.writeStream.foreachBatch(_registry_rebuilder(base, pattern))
+        rows.writeStream.foreachBatch(_lander(base))
         .option("checkpointLocation", f"{base}/_progress/registry")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -99,7 +104,7 @@ def start_registry_ingest(
 
 
 def read_ingested_registry(spark: SparkSession, out: str) -> DataFrame:
-    """The registry an ingest stream keeps at ``out``."""
+    """The registry last published at ``out``."""
     return read_published(spark, out, "registry").select(*REGISTRY_COLUMNS)
 
 

@@ -14,10 +14,11 @@ import pytest
 from brute import read_rows
 
 from stemma.plans import jobs
-from stemma.plans.builds import deliver_workbooks, read_published
+from stemma.plans.builds import deliver_workbooks, published_runs, read_published
 from stemma.plans.prepare import REGISTRY_COLUMNS, plan_lineage
-from stemma.sources.tables import read_table
+from stemma.sources.tables import SHEET_ROWS, read_table, table_path
 from stemma.streaming.ingest import (
+    publish_registry,
     read_archive_digests,
     read_ingested_registry,
     start_archive_digests,
@@ -41,6 +42,18 @@ def test_refresh_equals_one_build(spark, sample_dir, sample_plan):
     assert _sorted_rows(got, columns) == _sorted_rows(sample_plan.chains, columns)
 
 
+def test_second_run_replaces_the_first(spark, sample_dir, sample_plan):
+    out, fewer = tempfile.mkdtemp(prefix="chains-"), tempfile.mkdtemp(prefix="fewer-")
+    rows = read_table(spark, sample_dir, SHEET_ROWS).where("file like '%/study/%'")
+    rows.write.parquet(table_path(fewer, SHEET_ROWS))
+    columns = sample_plan.chains.columns
+    first = _sorted_rows(jobs.chain_sink(spark, sample_dir, out), columns)
+    second = _sorted_rows(jobs.chain_sink(spark, fewer, out), columns)
+    assert first == _sorted_rows(sample_plan.chains, columns)
+    assert second == _sorted_rows(plan_lineage(rows).chains, columns)
+    assert 0 < len(second) < len(first)
+
+
 def test_repeated_delivery_lands_once(spark, sample_dir, sample_plan):
     rows = read_table(spark, sample_dir, "sheet_rows")
     out = tempfile.mkdtemp(prefix="deliveries-")
@@ -81,6 +94,8 @@ def test_stream_ingest_resumes_without_loss_or_repeats(spark, sample_dir, sample
         os.link(p, os.path.join(inbox, os.path.basename(p)))
     start_registry_ingest(stream_table(spark, inbox, 1), out).awaitTermination()
 
+    publish_registry(spark, out)
+    assert len(published_runs(spark, out)) == 1  # one build for all batches
     got = read_ingested_registry(spark, out)
     want = sample_plan.registry.select(*REGISTRY_COLUMNS)
     assert _sorted_rows(got, REGISTRY_COLUMNS) == _sorted_rows(want, REGISTRY_COLUMNS)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from stemma.functions.dates import parse_serial
 from stemma.functions.ignore_rules import _bracket
 from stemma.operators.attach import match_references_substring
-from stemma.sources.csv_text import split_fields
+from stemma.sources.csv_text import split_fields, with_inferred_types
 from stemma.sources.sheets import workbook_header_check
 
 
@@ -22,6 +22,13 @@ def test_empty_first_field_keeps_its_place(spark):
     assert got == [[None, "B", "SD CT"], ["a", None, None], ['x,"y"', None, "z"]]
 
 
+def test_types_are_inferred_only_where_the_text_stays_the_same(spark):
+    rows = spark.createDataFrame([("1", "1.5", "007", None), (None, "2.0", "8", None)], "a string, b string, c string, d string")
+    got = with_inferred_types(rows, rows.columns)
+    assert [t for _, t in got.dtypes] == ["bigint", "double", "string", "string"]
+    assert [tuple(r) for r in got.collect()] == [(1, 1.5, "007", None), (None, 2.0, "8", None)]
+
+
 def test_workbook_without_a_kind_folder_is_not_ok(spark):
     rows = spark.createDataFrame([("loose.xls", 0, "S", 5, ["Target"])], "file string, sheet_no int, sheet string, row_no long, cells array<string>")
     assert [r["ok"] for r in workbook_header_check(rows).collect()] == [False]

@@ -11,12 +11,14 @@ from __future__ import annotations
 import itertools
 import threading
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
 _lock = threading.Lock()
 _counter = itertools.count()
 _run_folders: dict[int, str] = {}
+_stored: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def _configured_dir(spark: SparkSession) -> str | None:
@@ -64,7 +66,25 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     path = scratch_folder(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    table = df.sparkSession.read.parquet(path)
+    with _lock:
+        _stored[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete what ``materialize`` wrote for these tables.
+
+    For large tables that only fed others, once those are stored themselves.
+    Tables that ``materialize`` did not return are left alone.
+    """
+    for table in tables:
+        with _lock:
+            path = _stored.pop(table, None)
+        if path:
+            sc = table.sparkSession.sparkContext
+            folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(sc._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stemma.context import default_partitions, materialize
+from stemma.context import default_partitions, materialize, release
 from stemma.llm.bitmaps import key_bitmap, may_hold
 from stemma.llm.components import components
 from stemma.llm.words import WordHasher, shingle_sets
@@ -232,12 +232,15 @@ def _verified(pairs: DataFrame, texts: DataFrame, members: DataFrame, width: int
     keys = members.groupBy("node").agg(F.min("key").alias("key")).join(nodes, "node").select("key")
     marked = pairs.sparkSession.sparkContext.broadcast(key_bitmap(keys))
     found = texts.mapInArrow(_set_bytes(width, marked), "node long, grams binary")
-    found = materialize(found.join(materialize(nodes, "jaccard-nodes"), "node", "left_semi"), "jaccard-sets")
+    nodes = materialize(nodes, "jaccard-nodes")
+    found = materialize(found.join(nodes, "node", "left_semi"), "jaccard-sets")
     both = pairs.join(found.select(F.col("node").alias("u"), F.col("grams").alias("a")), "u").join(
         found.select(F.col("node").alias("v"), F.col("grams").alias("b")), "v"
     )
     links = both.select("u", "v", "a", "b").mapInArrow(_alike(percent), "u long, v long")
-    return materialize(links, "jaccard-links")
+    links = materialize(links, "jaccard-links")
+    release(nodes, found)
+    return links
 
 
 def jaccard_join(
@@ -277,11 +280,17 @@ def jaccard_join(
     links = _verified(materialize(nearest, "jaccard-nearest"), texts, known, width, percent)
     groups = materialize(components(links), "jaccard-groups")
 
-    strays = _near_large_groups(_open_entries(shared, groups), groups, close)
+    entries = _open_entries(shared, groups)
+    strays = _near_large_groups(entries, groups, close)
+    release(entries)
     if not strays.isEmpty():
         links = links.unionByName(_verified(strays, texts, known, width, percent))
         groups = materialize(components(links), "jaccard-groups")
-    rest = _verified(_open_pairs(_open_entries(shared, groups), close, percent), texts, known, width, percent)
+    entries = _open_entries(shared, groups)
+    release(shared)
+    pairs = _open_pairs(entries, close, percent)
+    release(entries)
+    rest = _verified(pairs, texts, known, width, percent)
     links = links.unionByName(rest)
     members = members.withColumn("key", F.when(F.col("key") != _NO_KEY, F.col("key")))
     return JaccardJoin(members, links, materialize(components(links), "jaccard-groups"))
@@ -296,7 +305,9 @@ def _open_entries(shared: DataFrame, groups: DataFrame) -> DataFrame:
     )
     mixed = entries.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high"))
     mixed = materialize(mixed.filter("low < high").select("gram"), "jaccard-mixed")
-    return materialize(entries.join(mixed, "gram"), "jaccard-entries")
+    still_open = materialize(entries.join(mixed, "gram"), "jaccard-open")
+    release(entries, mixed)
+    return still_open
 
 
 def _near_large_groups(entries: DataFrame, groups: DataFrame, close: str) -> DataFrame:

@@ -11,6 +11,8 @@ bytes; content is only carried when asked for, and ignore files as text.
 
 from __future__ import annotations
 
+import io
+import zipfile
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,65 +99,70 @@ def git_blob_id(data: bytes) -> str:
     return h.hexdigest()
 
 
-def read_members(content: bytes) -> list[tuple[str, bool, int, bytes]] | None:
-    """``(name, is_dir, size, bytes)`` of every member, or None if unreadable.
+def open_archive(content: bytes) -> zipfile.ZipFile | None:
+    """The archive, or None if it is unreadable.
 
     An archive is readable when it opens and every member reads back with a
-    matching checksum. Repeated member names keep their first occurrence.
+    matching checksum. Members are checked piece by piece, so that no archive
+    is held uncompressed.
     """
-    import io
-    import zipfile
-
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as z:
-            out, seen = [], set()
-            for info in z.infolist():
-                data = z.read(info)
-                if info.filename in seen:
-                    continue
-                seen.add(info.filename)
-                out.append((info.filename, info.filename.endswith("/"), len(data), data))
-            return out
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        for info in archive.infolist():
+            with archive.open(info) as member:
+                while member.read(1 << 20):
+                    pass
+        return archive
     except Exception:
         return None
 
 
-def _expander(keep_content: bool):
+def read_members(archive: zipfile.ZipFile) -> Iterator[tuple[str, bytes]]:
+    """Name and bytes of one member after another.
+
+    Of members with the same name the last one counts, as it would be the one
+    left after unpacking to disk.
+    """
+    for name, info in {info.filename: info for info in archive.infolist()}.items():
+        yield name, archive.read(info)
+
+
+def _member_rows(path: str, content: bytes, keep_content: bool) -> Iterator[dict]:
+    archive = open_archive(content)
+    yield {"archive": path, "readable": archive is not None}
+    for name, data in read_members(archive) if archive else ():
+        is_dir = name.endswith("/")
+        is_ignore = not is_dir and name.rsplit("/", 1)[-1] == IGNORE_FILE
+        yield {
+            "archive": path,
+            "readable": True,
+            "entry_path": name,
+            "is_dir": is_dir,
+            "size": len(data),
+            "blob_id": None if is_dir else git_blob_id(data),
+            "content": data if keep_content else None,
+            "text": data.decode("utf-8", errors="replace") if is_ignore else None,
+        }
+
+
+def _expander(keep_content: bool, batch_bytes: int = 64 << 20):
+    """Rows leave the task whenever their contents reach ``batch_bytes``."""
+
     def expand(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
         schema = _arrow_member_schema()
+        rows, held = [], 0
         for batch in batches:
-            cols = {name: [] for name in schema.names}
-
-            def emit(archive, readable, name=None, is_dir=None, size=None, blob=None, data=None, text=None):
-                cols["archive"].append(archive)
-                cols["readable"].append(readable)
-                cols["entry_path"].append(name)
-                cols["is_dir"].append(is_dir)
-                cols["size"].append(size)
-                cols["blob_id"].append(blob)
-                cols["content"].append(data)
-                cols["text"].append(text)
-
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content").to_pylist()
-            for path, content in zip(paths, contents):
-                members = read_members(content or b"")
-                emit(path, members is not None)
-                for name, is_dir, size, data in members or ():
-                    is_ignore = not is_dir and name.rsplit("/", 1)[-1] == IGNORE_FILE
-                    emit(
-                        path,
-                        True,
-                        name,
-                        is_dir,
-                        size,
-                        None if is_dir else git_blob_id(data),
-                        data if keep_content else None,
-                        data.decode("utf-8", errors="replace") if is_ignore else None,
-                    )
-            yield pa.RecordBatch.from_pydict(cols, schema=schema)
+            for path, content in zip(batch.column("path"), batch.column("content")):
+                for row in _member_rows(path.as_py(), content.as_py() or b"", keep_content):
+                    rows.append(row)
+                    held += len(row.get("content") or row.get("text") or "")
+                    if held >= batch_bytes or len(rows) >= 10_000:
+                        yield pa.RecordBatch.from_pylist(rows, schema=schema)
+                        rows, held = [], 0
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     return expand
 

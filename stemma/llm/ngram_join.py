@@ -11,6 +11,10 @@ What is left is counted exactly on the whole sets.
 Groups of copies stay linear: equal sets are one row of the matrix, every row is
 first compared with a few rows that it meets often, and only pairs that these
 links have not connected yet go through the product.
+
+These links connect each group but are not all that it has. As every link lies
+within a group, all of them are counted there: a group's rows are cut into blocks,
+and two blocks at a time are multiplied, which adds up the overlap of every pair.
 """
 
 from __future__ import annotations
@@ -38,11 +42,15 @@ _PEERS = 8
 _LARGE = 64
 _TRIES = 24
 _BYTES = 5
+_BLOCK = 256
+_BLOCK_ENTRIES = 1 << 19
+_PRODUCT_COLUMNS = 1 << 14
 
 
 class JaccardJoin(NamedTuple):
     """``members``: key, size, node (equal for equal sets, null for empty ones).
-    ``links``: verified pairs of nodes u, v that connect all that are alike.
+    ``links``: verified pairs of nodes u, v, enough to connect all that are alike;
+    ``link_counts`` has the number of all.
     ``groups``: node, root (the same for all nodes that links connect)."""
 
     members: DataFrame
@@ -344,14 +352,166 @@ def _open_pairs(entries: DataFrame, close: str, percent: int) -> DataFrame:
     return materialize(met.select(F.col("node").alias("u"), F.col("other_node").alias("v")).distinct(), "jaccard-pairs")
 
 
+def _entries_of(sets: list[np.ndarray], columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of each entry that the sets have in ``columns``, by column."""
+    values = np.concatenate(sets)
+    rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    places = np.minimum(np.searchsorted(columns, values), len(columns) - 1)
+    hit = np.flatnonzero(columns[places] == values)
+    hit = hit[np.argsort(places[hit], kind="stable")]
+    return rows[hit], places[hit]
+
+
+def _overlaps(low: list[np.ndarray], high: list[np.ndarray]) -> np.ndarray:
+    """How many n-grams each set of one block shares with each set of another. Within
+    one block, what a set shares with itself is left incomplete."""
+    total = np.zeros((len(low), len(high)), np.int64)
+    if low is high:
+        values, counts = np.unique(np.concatenate(low), return_counts=True)
+        columns = values[counts > 1]
+    else:
+        columns = np.intersect1d(np.concatenate(low), np.concatenate(high))
+    if not len(columns):
+        return total
+    sides = [_entries_of(low, columns)]
+    sides.append(sides[0] if low is high else _entries_of(high, columns))
+    for first in range(0, len(columns), _PRODUCT_COLUMNS):
+        width = min(_PRODUCT_COLUMNS, len(columns) - first)
+        factors = []
+        for sets, (rows, places) in zip((low, high), sides):
+            begin, end = np.searchsorted(places, [first, first + width])
+            factor = np.zeros((len(sets), width), np.float32)
+            factor[rows[begin:end], places[begin:end] - first] = 1
+            factors.append(factor)
+        total += (factors[0] @ factors[1].T).astype(np.int64)
+    return total
+
+
+def _block_links(rows: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of two blocks, or of one, and how many texts of the other block, or
+    of the same one, each is alike with."""
+    nodes, first = np.unique(rows.column("node").to_numpy(), return_index=True)
+    rows = rows.take(pa.array(first))
+    copies, second = rows.column("copies").to_numpy(), rows.column("second").to_numpy()
+    sets = [_unpacked(g) for g in rows.column("grams")]
+    sizes = np.array([len(s) for s in sets])
+    single = rows.column("single")[0].as_py()
+    sides = [np.arange(len(sets))] * 2 if single else [np.flatnonzero(~second), np.flatnonzero(second)]
+    links = np.zeros(len(sets), np.int64)
+    if all(len(s) for s in sides):
+        low = [sets[i] for i in sides[0]]
+        shared = _overlaps(low, low if single else [sets[i] for i in sides[1]])
+        alike = 100 * shared >= percent * (sizes[sides[0]][:, None] + sizes[sides[1]] - shared)
+        if single:
+            np.fill_diagonal(alike, False)
+        else:
+            links[sides[1]] = copies[sides[0]] @ alike
+        links[sides[0]] = alike @ copies[sides[1]]
+    return nodes, links
+
+
+def _count_links(percent: int):
+    """Links of each node, from rows sorted by the pair of blocks they are in."""
+
+    def run(batches):
+        def counted(parts):
+            nodes, links = _block_links(pa.Table.from_batches(parts), percent)
+            return pa.record_batch([pa.array(nodes), pa.array(links)], ["node", "links"])
+
+        held, last = [], None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            pairs = batch.column("pair").to_numpy()
+            cuts = [0, *(np.flatnonzero(pairs[1:] != pairs[:-1]) + 1).tolist(), len(pairs)]
+            for begin, end in zip(cuts, cuts[1:]):
+                if held and pairs[begin] != last:
+                    yield counted(held)
+                    held = []
+                held.append(batch.slice(begin, end - begin))
+                last = pairs[begin]
+        if held:
+            yield counted(held)
+
+    return run
+
+
+def _block_pairs(nodes: DataFrame, percent: int) -> DataFrame:
+    """``node, copies, pair, second, single``: each node with all pairs of blocks that it
+    is compared in.
+
+    A group of few nodes is one block. Larger ones are cut by size into bands, so
+    that alike nodes are in the same band or in neighbouring ones, and bands into
+    blocks.
+    """
+    weight = [F.count("*").alias("rows"), F.sum("size").alias("entries")]
+    large = nodes.groupBy("root").agg(*weight).filter((F.col("rows") > _BLOCK) | (F.col("entries") > _BLOCK_ENTRIES))
+    step = max(float(np.log(100 / percent)), 1e-6) * (1 + 1e-6)  # a little wide, for rounding
+    band = F.when(F.col("large"), F.floor(F.log("size") / step)).otherwise(0)
+    banded = nodes.join(large.select("root", F.lit(True).alias("large")), "root", "left").withColumn("band", band)
+    near = Window.partitionBy("root").orderBy("band")
+    blocks = (
+        banded.filter("large")
+        .groupBy("root", "band")
+        .agg(*weight)
+        .withColumn("parts", F.ceil(F.greatest(F.col("rows") / _BLOCK, F.col("entries") / _BLOCK_ENTRIES)))
+        .withColumn("below", F.sum("parts").over(near.rangeBetween(-1, -1)))
+        .withColumn("above", F.sum("parts").over(near.rangeBetween(1, 1)))
+        .select("root", "band", "parts", "below", "above")
+    )
+    placed = banded.join(blocks, ["root", "band"], "left").fillna({"parts": 1, "below": 0, "above": 0})
+    placed = placed.withColumn("part", F.expr("pmod(xxhash64(node), parts)"))
+    visit = "transform(filter(sequence(0L, {0}), q -> q < {0}), q -> struct(xxhash64(root, {1}) as pair, {2} as second, {3} as single))"
+    visits = F.concat(
+        F.expr(visit.format("parts", "band, least(part, q), band, greatest(part, q)", "part > q", "part = q")),
+        F.expr(visit.format("above", "band, part, band + 1, q", "false", "false")),
+        F.expr(visit.format("below", "band - 1, q, band, part", "true", "false")),
+    )
+    return placed.select("node", "copies", F.explode(visits).alias("visit")).select("node", "copies", "visit.*")
+
+
+def link_counts(
+    docs: DataFrame, found: JaccardJoin, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 75
+) -> DataFrame:
+    """``node, links`` for every node: how many other texts each of its texts is alike
+    with, copies included. Takes what ``jaccard_join`` found with the same arguments."""
+    texts = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(_NO_KEY)).alias("key"), F.col(text).alias("text"))
+    copies = found.members.filter("node is not null").groupBy("node").agg(
+        F.count("*").alias("copies"), F.max("size").alias("size"), F.coalesce(F.min("key"), F.lit(_NO_KEY)).alias("key")
+    )
+    copies = materialize(copies, "jaccard-copies")
+    nodes = materialize(copies.join(found.groups, "node"), "jaccard-grouped")
+    marked = docs.sparkSession.sparkContext.broadcast(key_bitmap(nodes.select("key")))
+    sets = texts.mapInArrow(_set_bytes(width, marked), "node long, grams binary")
+    compared = (
+        sets.join(_block_pairs(nodes, percent), "node")
+        .repartition(default_partitions(docs.sparkSession), "pair")
+        .sortWithinPartitions("pair")
+        .mapInArrow(_count_links(percent), "node long, links long")
+    )
+    others = materialize(compared.groupBy("node").agg(F.sum("links").alias("others")), "jaccard-counts")
+    return copies.join(others, "node", "left").select("node", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("links"))
+
+
+def near_duplicate_links(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 75) -> DataFrame:
+    """``key, size, group, links`` for every row: as ``near_duplicate_groups``, with the
+    exact number of other rows that it is alike with."""
+    found = jaccard_join(docs, key, text, width, percent)
+    links = link_counts(docs, found, key, text, width, percent)
+    return _grouped(found).join(links, "node", "left").select("key", "size", "group", F.coalesce("links", F.lit(0)).alias("links"))
+
+
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 75) -> DataFrame:
     """``key, size, group`` for every row: its number of distinct n-grams, and the
     smallest key among the rows that links connect with it (its own if none)."""
-    found = jaccard_join(docs, key, text, width, percent)
+    return _grouped(jaccard_join(docs, key, text, width, percent)).drop("node")
+
+
+def _grouped(found: JaccardJoin) -> DataFrame:
     placed = materialize(
         found.members.join(found.groups, "node", "left").withColumn("root", F.coalesce("root", "node")), "jaccard-placed"
     )
     least = materialize(placed.filter("root is not null").groupBy("root").agg(F.min("key").alias("group")), "jaccard-least")
     return placed.join(least, "root", "left").select(
-        "key", "size", F.when(F.col("root").isNull(), F.col("key")).otherwise(F.col("group")).alias("group")
+        "node", "key", "size", F.when(F.col("root").isNull(), F.col("key")).otherwise(F.col("group")).alias("group")
     )

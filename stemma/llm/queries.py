@@ -16,7 +16,7 @@ from stemma.llm.fingerprints import as_text, edited_fingerprints, likeness
 from stemma.llm.language_model import score_texts
 from stemma.llm.main_text import main_texts
 from stemma.llm.mixing import mix_sources
-from stemma.llm.ngram_join import near_duplicate_groups
+from stemma.llm.ngram_join import near_duplicate_links
 from stemma.llm.quality import fit_quality_model
 from stemma.llm.secret_scan import find_secrets
 from stemma.llm.sentencepiece_codec import encode_texts
@@ -113,10 +113,14 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def document_components(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each document's group of near duplicates, named by its smallest member."""
-    found = near_duplicate_groups(read_table(spark, source_dir, "documents"))
+    """Each document's group of near duplicates, named by its smallest member, and how
+    many other documents it is itself a near duplicate of."""
+    found = near_duplicate_links(read_table(spark, source_dir, "documents"))
     return found.select(
-        F.col("key").alias("doc_id"), F.col("size").alias("n_shingles"), F.col("group").alias("component_id")
+        F.col("key").alias("doc_id"),
+        F.col("size").alias("n_shingles"),
+        F.col("group").alias("component_id"),
+        F.col("links").alias("n_links"),
     )
 
 

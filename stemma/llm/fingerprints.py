@@ -1,13 +1,11 @@
 """Fingerprints whose likeness estimates the generalised Jaccard similarity of texts.
 
-A text is a set of words weighted by their number. Consistent weighted sampling
-draws, for each word, two gamma-distributed values and a uniform shift from the
-word's hash; they turn the weight into a level and a race time. Words are dealt
-to bins by hash, and each bin keeps the word and level that come first. Two
-texts agree in a bin that either fills with a probability equal to the
-similarity of the weighted words there. A very common word weighs in its own bin
-only, so for ordinary prose the mean over the bins is some 0.02 below the
-similarity of the whole.
+A text is a set of words weighted by their number. As weights are whole numbers,
+their generalised Jaccard similarity is the plain one of sets that hold the first,
+second, third and further occurrence of each word as elements of their own. Every
+element is dealt to a bin by hash, and each bin keeps the element that comes first
+in a random order. Two texts agree in a bin that either fills with a probability
+equal to their similarity, and a word counts in as many bins as its weight reaches.
 """
 
 from __future__ import annotations
@@ -23,10 +21,6 @@ WORD_BREAK = r"[\x20\x09-\x0D]+"
 _NO_KEY = -(1 << 63)
 
 
-def _uniform(seed: int) -> str:
-    return f"((shiftrightunsigned(xxhash64(term, {seed}), 11) + 0.5D) / 9007199254740992D)"
-
-
 def sampled_words(words: DataFrame, by: list[str], bins: int = 128) -> DataFrame:
     """The winner of every bin, for each group ``by`` of the column ``term``.
 
@@ -34,21 +28,12 @@ def sampled_words(words: DataFrame, by: list[str], bins: int = 128) -> DataFrame
     winner. A group whose terms are all empty has one row with a null sample.
     """
     counted = words.groupBy(*by, "term").agg(F.count("*").alias("weight"))
-    raced = (
-        counted.withColumn("spread", F.expr(f"-ln({_uniform(1)} * {_uniform(2)})"))
-        .withColumn("shift", F.expr(_uniform(3)))
-        .withColumn("level", F.expr("floor(ln(weight) / spread + shift)"))
-        .withColumn("time", F.expr(f"ln(-ln({_uniform(4)} * {_uniform(5)})) - spread * (level - shift + 1)"))
-        .withColumn("bin", F.expr(f"if(term = '', null, pmod(xxhash64(term, 0), {bins}))"))
-        .withColumn(
-            "entry",
-            F.expr(
-                "shiftleft(cast(floor((least(greatest(time, -63D), 63D) + 64) * 16777216) as bigint), 32)"
-                " + pmod(xxhash64(term, level), 65536)"
-            ),
-        )
+    dealt = (
+        counted.select(*by, "term", F.explode(F.sequence(F.lit(1).cast("long"), "weight")).alias("occurrence"))
+        .withColumn("element", F.xxhash64("term", "occurrence"))
+        .withColumn("bin", F.expr(f"if(term = '', null, pmod(element, {bins}))"))
     )
-    first = raced.groupBy(*by, "bin").agg(F.min("entry").alias("entry"))
+    first = dealt.groupBy(*by, "bin").agg(F.min(F.xxhash64("element")).alias("entry"))
     return first.select(*by, F.expr("cast(bin * 65536 + pmod(entry, 65536) as int)").alias("sample"))
 
 

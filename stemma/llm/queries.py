@@ -12,8 +12,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stemma.llm.chat_format import ChatTemplate, format_chats, loss_texts
+from stemma.llm.fill_in_middle import fill_in_middle, restored
 from stemma.llm.fingerprints import as_text, edited_fingerprints, likeness
 from stemma.llm.language_model import score_texts
+from stemma.llm.lexical_search import rank_documents
 from stemma.llm.main_text import main_texts
 from stemma.llm.mixing import mix_sources
 from stemma.llm.ngram_join import near_duplicate_links
@@ -131,3 +134,45 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     model = fit_quality_model(docs, labels)
     scored = docs.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def formatted_chats(turns: DataFrame) -> DataFrame:
+    """Digests of what each formatted conversation says, read back from its training text."""
+    template = ChatTemplate()
+    written = format_chats(turns, template)
+    read = written.select(
+        "key",
+        template.parse(F.col("output")).alias("turns"),
+        F.array_join(loss_texts(F.col("output"), F.col("loss"), template), "").alias("learnt"),
+        F.length("output").cast("long").alias("formatted_chars"),
+    )
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "key",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(said, 256).alias("turns_sha256"),
+        F.length("learnt").cast("long").alias("loss_chars"),
+        F.sha2("learnt", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def filled_in_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each document is rearranged for filling in its middle, with digests of the
+    result and of the text rebuilt from it."""
+    moved = fill_in_middle(read_table(spark, source_dir, "documents"))
+    return moved.select(
+        F.col("key").alias("doc_id"),
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def ranked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item's terms best."""
+    found = rank_documents(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("key").alias("doc_id"), "score")

@@ -411,6 +411,16 @@ def commit_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return _history(spark, source_dir).changes
 
 
+def line_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines each commit adds to and removes from every file it changes."""
+    return _history(spark, source_dir).lines.changed()
+
+
+def line_blame(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The version that introduced each line of every branch's latest files."""
+    return _history(spark, source_dir).blame
+
+
 def unmatched_archives(spark: SparkSession, source_dir: str) -> DataFrame:
     """Readable archives no committed version uses as its own."""
     plan = _history(spark, source_dir)

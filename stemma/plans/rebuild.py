@@ -18,6 +18,7 @@ from stemma.functions.commits import DEFAULT_EMAIL_DOMAIN
 from stemma.operators import attach as A
 from stemma.operators import history as H
 from stemma.operators import snapshots as S
+from stemma.operators.lines import FileLines
 from stemma.sources import archives as Z
 
 HISTORY_COLUMNS = H.COMMIT_COLUMNS + ["archive", "archive_inherited"]
@@ -110,6 +111,15 @@ class HistoryPlan:
     def changes(self) -> DataFrame:
         return A.commit_changes(self.graph, self.filled, self.kept)
 
+    @cached_property
+    def lines(self) -> FileLines:
+        return FileLines(materialize(self.changes, "changes"), self.archives, self.expanded)
+
+    @cached_property
+    def blame(self) -> DataFrame:
+        heads = self.refs.where(F.col("ref_type") == "head").select("root", F.col("name").alias("branch"), "seq")
+        return self.lines.blame(self.graph, self.filled, self.kept, heads)
+
 
 def select_chains(chains: DataFrame, selector: str) -> DataFrame:
     """Chains whose label contains ``selector`` (case-sensitive); each root stays its own family."""

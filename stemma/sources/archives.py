@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -178,6 +178,59 @@ def expand_archives(files: DataFrame, keep_content: bool = False) -> DataFrame:
     return _catalogued_bytes(files).mapInArrow(_expander(keep_content), MEMBER_SCHEMA)
 
 
+def _blob_reader(shape: Callable[[bytes], tuple], columns: list[str], kinds: list, batch_bytes: int = 32 << 20):
+    """Reads chosen members and sends on what ``shape`` makes of their bytes."""
+
+    def sent(rows: list[tuple]):
+        import pyarrow as pa
+
+        return pa.record_batch([pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)], columns)
+
+    def read(batches: Iterator) -> Iterator:
+        rows, held = [], 0
+        for batch in batches:
+            for content, chosen in zip(batch.column("content"), batch.column("chosen")):
+                archive = zipfile.ZipFile(io.BytesIO(content.as_py()))
+                for member in chosen.as_py():
+                    data = archive.read(member["entry_path"])
+                    rows.append((member["blob_id"], *shape(data)))
+                    held += len(data)
+                    if held >= batch_bytes or len(rows) >= 1000:
+                        yield sent(rows)
+                        rows, held = [], 0
+        if rows:
+            yield sent(rows)
+
+    return read
+
+
+def read_blobs(
+    files: DataFrame, expanded: DataFrame, wanted: DataFrame, shape: Callable[[bytes], tuple] = lambda data: (data,), fields: str = "content binary"
+) -> DataFrame:
+    """``blob_id`` and ``fields`` for every content that ``wanted`` (``blob_id``) asks for.
+
+    One member is chosen for each content, so every content is read once however
+    many archives hold it. ``shape`` turns its bytes into the values of ``fields``
+    in the reading task, so that only these leave it.
+    """
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    schema = T.StructType.fromDDL(f"blob_id string, {fields}")
+    arrow = to_arrow_schema(schema)
+    place = F.min(F.struct("archive", "entry_path")).alias("__at")
+    chosen = (
+        members(expanded)
+        .where(~F.col("is_dir"))
+        .join(wanted.where(F.col("blob_id").isNotNull()).select("blob_id").distinct(), "blob_id", "left_semi")
+        .groupBy("blob_id")
+        .agg(place)
+        .groupBy(F.col("__at.archive").alias("path"))
+        .agg(F.collect_list(F.struct(F.col("__at.entry_path").alias("entry_path"), "blob_id")).alias("chosen"))
+    )
+    found = files.select("path", "content").join(chosen, "path").select("content", "chosen")
+    return found.mapInArrow(_blob_reader(shape, arrow.names, arrow.types), schema)
+
+
 def archive_status(expanded: DataFrame) -> DataFrame:
     """``archive, readable``: one row per catalogued archive."""
     return expanded.where(F.col("entry_path").isNull()).select("archive", "readable")

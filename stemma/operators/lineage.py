@@ -23,6 +23,7 @@ integers travel through the rounds; payload columns are joined at the end.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -133,6 +134,51 @@ def expand_ancestors(starts: DataFrame, jumps: JumpTables, start_col: str) -> Da
     return walk
 
 
+def lineage_ends(edges: DataFrame, added: str | None = None) -> DataFrame:
+    """``pos, root_pos, depth`` and, with ``added``, the sum of that column of ``edges`` on the way.
+
+    ``edges`` has ``pos, parent_pos`` for every row; a row without a parent is its own
+    root. Each round looks as far ahead as all rounds before it, sums included, so no
+    walk is written out. Rows on or leading into a cycle never end: they are left when
+    a round ends no further row, and are not returned.
+    """
+    extra = F.col(added).cast("bigint") if added else F.lit(0).cast("bigint")
+    is_root = F.col("parent_pos").isNull()
+    first = materialize(
+        edges.select(
+            "pos",
+            F.coalesce("parent_pos", "pos").alias("at"),
+            F.when(is_root, 0).otherwise(1).cast("bigint").alias("steps"),
+            F.when(is_root, 0).otherwise(extra).alias("total"),
+            is_root.alias("ended"),
+        ),
+        "ends",
+    )
+    ended, going = [first.where("ended")], first.where("not ended")
+    left = going.count()
+    while left:
+        ahead = reduce(DataFrame.unionByName, ended, going).toDF("at", "__at", "__steps", "__total", "__ended")
+        moved = going.drop("ended").join(ahead, "at")
+        moved = materialize(
+            moved.select(
+                "pos",
+                F.col("__at").alias("at"),
+                (F.col("steps") + F.col("__steps")).alias("steps"),
+                (F.col("total") + F.col("__total")).alias("total"),
+                F.col("__ended").alias("ended"),
+            ),
+            "ends",
+        )
+        ended.append(moved.where("ended"))
+        going = moved.where("not ended")
+        still = going.count()
+        if still == left:
+            break
+        left = still
+    columns = ["pos", F.col("at").alias("root_pos"), F.col("steps").alias("depth")]
+    return reduce(DataFrame.unionByName, ended).select(*columns, *([F.col("total").alias(added)] if added else []))
+
+
 def ancestor_walk(tips: DataFrame, jumps: JumpTables) -> DataFrame:
     """``tip_pos, pos, hop``: each tip (hop 0) and every row up to its root.
 

@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stemma.context import scratch_folder
+from stemma.context import materialize, scratch_folder
 from stemma.functions.commits import DEFAULT_EMAIL_DOMAIN, chain_label
 from stemma.functions.dates import parse_serial, serial_to_epoch
 from stemma.functions.references import coded_reference, study_reference
@@ -29,7 +29,7 @@ from stemma.plans.prepare import LineagePlan, plan_lineage
 from stemma.plans.rebuild import HistoryPlan, select_chains
 from stemma.sources import archives as Z
 from stemma.sources import sheets
-from stemma.sources.tables import CSV_EXPORTS, SHEET_ROWS, SOURCE_ARCHIVES, read_table
+from stemma.sources.tables import CSV_EXPORTS, SHEET_ROWS, SOURCE_ARCHIVES, WORKBOOKS, read_table
 
 HOT_ROOT = "Z9990000-A"
 
@@ -69,6 +69,11 @@ def _filtered_with_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 # Sheets and registry ------------------------------------------------------
 
 
+def workbook_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cell texts of every row on the first sheet of each workbook file."""
+    return sheets.decode_workbooks(read_table(spark, source_dir, WORKBOOKS), first_sheet_only=True)
+
+
 def sheet_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Named registry fields of every first-sheet data row."""
     return sheets.sheet_table(_sheet_rows(spark, source_dir))
@@ -202,6 +207,18 @@ def lineage_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     return _lineage(spark, source_dir).rejects
 
 
+def link_registry_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Root, depth and source changes of every version of decoded sheets, CSV exports and workbook files."""
+    from stemma.plans.combined import link_sources
+    from stemma.sources.csv_text import csv_scan as scan
+
+    exports = scan(_exports(spark, source_dir)).withColumnsRenamed({"path": "file", "record_no": "row_no"})
+    # decoded once, since headers and rows are read apart
+    decoded = materialize(workbook_scan(spark, source_dir), "workbook-rows")
+    sources = {"sheet": sheet_table(spark, source_dir), "csv": exports, "workbook": sheets.sheet_table(decoded)}
+    return link_sources(sources, scratch_folder(spark, "link_registry_sources"))
+
+
 def orphan_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows whose based-on value names no registry row, with hints."""
     rows = _sheet_rows(spark, source_dir)

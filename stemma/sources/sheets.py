@@ -12,11 +12,13 @@ cell at the position of its header name in that file.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stemma.sources.xlsx import read_workbook
 from stemma.workers import ship_by_value
 
 HEADER_ROW = 5
@@ -209,41 +211,50 @@ WORKBOOK_ROW_SCHEMA = T.StructType(
     ]
 )
 
-Decoder = Callable[[bytes], Iterable[tuple[str, list[list[str]]]]]
+Decoder = Callable[[bytes], Iterable[tuple[str, Iterable[list[str]]]]]
 
 
-def workbook_scan(spark: SparkSession, path: str, decoder: Decoder, glob: str = "*.xls*") -> DataFrame:
-    """Decode binary workbooks into rows of cell texts, in parallel.
-
-    ``decoder`` turns one workbook's bytes into ``(sheet_name, rows)`` pairs in
-    sheet order, each row a list of cell texts. No spreadsheet codec is
-    bundled; pass one (for example built on a spreadsheet reading library).
-    Each file is decoded by one task, and only its rows leave the task.
-    """
+def workbook_scan(spark: SparkSession, path: str, decoder: Decoder = read_workbook, glob: str = "*.xls*") -> DataFrame:
+    """Rows of cell texts of every workbook file below a folder (see :func:`decode_workbooks`)."""
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
         .load(path)
-        .select(F.col("path").alias("file"), "content")
     )
+    return decode_workbooks(files, decoder)
+
+
+def decode_workbooks(files: DataFrame, decoder: Decoder = read_workbook, first_sheet_only: bool = False, batch_cells: int = 1 << 18) -> DataFrame:
+    """Decode workbook files (``path, content``) into rows of cell texts, in parallel.
+
+    ``decoder`` turns one workbook's bytes into ``(sheet_name, rows)`` pairs in
+    sheet order, each row a list of cell texts; by default it reads ``.xlsx``
+    files. Each file is decoded by one task, and rows leave it as they are read.
+    """
 
     def decode(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
+        def sent(rows: list[tuple]) -> pa.RecordBatch:
+            schema = _arrow_row_schema()
+            return pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+
+        out, held = [], 0
         for batch in batches:
-            out = {"file": [], "sheet_no": [], "sheet": [], "row_no": [], "cells": []}
-            for file, content in zip(batch.column("file").to_pylist(), batch.column("content").to_pylist()):
-                for sheet_no, (sheet, rows) in enumerate(decoder(content)):
+            for file, content in zip(batch.column("file"), batch.column("content")):
+                sheets = decoder(content.as_py())
+                for sheet_no, (sheet, rows) in enumerate(islice(sheets, 1) if first_sheet_only else sheets):
                     for row_no, cells in enumerate(rows):
-                        out["file"].append(file)
-                        out["sheet_no"].append(sheet_no)
-                        out["sheet"].append(sheet)
-                        out["row_no"].append(row_no)
-                        out["cells"].append(["" if c is None else str(c) for c in cells])
-            yield pa.RecordBatch.from_pydict(out, schema=_arrow_row_schema())
-
-    return files.mapInArrow(decode, WORKBOOK_ROW_SCHEMA)
+                        out.append((file.as_py(), sheet_no, sheet, row_no, ["" if c is None else str(c) for c in cells]))
+                        held += len(cells)
+                        if held >= batch_cells:
+                            yield sent(out)
+                            out, held = [], 0
+        if out:
+            yield sent(out)
+
+    return files.select(F.col("path").alias("file"), "content").mapInArrow(decode, WORKBOOK_ROW_SCHEMA)
 
 
 def _arrow_row_schema():

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 SHEET_ROWS = "sheet_rows"
 CSV_EXPORTS = "csv_exports"
 SOURCE_ARCHIVES = "source_archives"
+WORKBOOKS = "workbooks"
 
 
 def table_path(folder: str, name: str) -> str:

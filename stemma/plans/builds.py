@@ -6,7 +6,9 @@ marker ``<out>/published/<run id>``. Readers take the newest published run.
 So a build stopped at any point publishes nothing: its run folder is never
 read, and a rerun writes a complete new one. Nothing stored by an earlier
 run is modified, so readers of the previous build are never disturbed
-mid-read; old run folders can be removed by whoever operates the storage.
+mid-read. :func:`remove_superseded` deletes older runs, but only those that this
+very process wrote; folders of earlier processes are left to whoever operates
+the storage, and no reader here looks at them.
 
 Run ids start with the UTC time in microseconds, so they sort in the order
 builds started.
@@ -37,8 +39,13 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+_own_runs: set[str] = set()
+
+
 def new_run_id() -> str:
-    return f"{int(time.time() * 1_000_000):017d}-{uuid.uuid4().hex[:8]}"
+    run_id = f"{int(time.time() * 1_000_000):017d}-{uuid.uuid4().hex[:8]}"
+    _own_runs.add(run_id)
+    return run_id
 
 
 def run_folder(out: str, run_id: str) -> str:
@@ -59,6 +66,16 @@ def published_runs(spark: SparkSession, out: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
 
 
+def remove_superseded(spark: SparkSession, out: str) -> None:
+    """Delete all but the newest published run of ``out``, as far as this process wrote them."""
+    for run_id in published_runs(spark, out)[:-1]:
+        if run_id in _own_runs:
+            # the marker first: a run without its tables must not look published
+            for path in (f"{out.rstrip('/')}/published/{run_id}", run_folder(out, run_id)):
+                hpath, fs = _fs(spark, path)
+                fs.delete(hpath, True)
+
+
 def current_run(spark: SparkSession, out: str) -> str:
     """The folder of the newest published run of ``out``."""
     runs = published_runs(spark, out)

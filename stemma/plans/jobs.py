@@ -24,7 +24,7 @@ from stemma.operators import history as H
 from stemma.operators import lineage as L
 from stemma.operators import registry as R
 from stemma.operators import reports as P
-from stemma.plans.builds import new_run_id, publish, read_published, run_folder
+from stemma.plans.builds import new_run_id, publish, read_published, remove_superseded, run_folder
 from stemma.plans.prepare import LineagePlan, plan_lineage
 from stemma.plans.rebuild import HistoryPlan, select_chains
 from stemma.sources import archives as Z
@@ -52,10 +52,11 @@ def _history(spark: SparkSession, source_dir: str, **kw) -> HistoryPlan:
 
 
 def _replace(spark: SparkSession, out: str, write: Callable[[str], object]) -> None:
-    """Let ``write`` fill a new folder below ``out``, then make it the one that is read."""
+    """Let ``write`` fill a new folder below ``out``, then put it in the place of what is there."""
     run = new_run_id()
     write(run_folder(out, run))
     publish(spark, out, run)
+    remove_superseded(spark, out)
 
 
 def _union(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -151,16 +152,27 @@ def serial_to_epoch_job(spark: SparkSession, source_dir: str) -> DataFrame:
 # Lineage ------------------------------------------------------------------
 
 
-def prepare_lineage(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
+def prepare_lineage(
+    spark: SparkSession, source_dir: str, out: str | None = None, pattern: str = R.DEFAULT_TARGET_PATTERN
+) -> DataFrame:
     """Chains of every product; the registry, relation, roots and rejects are stored too."""
     from stemma.sources.stores import write_lineage
 
-    plan = _lineage(spark, source_dir)
+    plan = _lineage(spark, source_dir, pattern=pattern)
     out = out or scratch_folder(spark, "prepare_lineage")
     _replace(spark, out, lambda folder: write_lineage(plan, folder))
     return read_published(spark, out, "chains")
 
 
+def republish_for_target(
+    spark: SparkSession, source_dir: str, place: str | None = None, first: str = "SD CT", second: str = "OTHER"
+) -> DataFrame:
+    """Lineage tables for one target platform, put in the place of those for another."""
+    place = place or scratch_folder(spark, "republish_for_target")
+    prepare_lineage(spark, source_dir, place, first)
+    return prepare_lineage(spark, source_dir, place, second)
+
+
 def chain_tips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Registry rows where a chain starts."""
     return _lineage(spark, source_dir).tips

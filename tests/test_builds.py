@@ -54,6 +54,29 @@ def test_second_run_replaces_the_first(spark, sample_dir, sample_plan):
     assert 0 < len(second) < len(first)
 
 
+def test_another_target_takes_the_place_of_the_first(spark, sample_dir):
+    out = tempfile.mkdtemp(prefix="targets-")
+    for _ in range(2):  # publishing the same again changes nothing
+        got = jobs.republish_for_target(spark, sample_dir, out)
+        want = plan_lineage(read_table(spark, sample_dir, SHEET_ROWS), pattern="OTHER")
+        assert _sorted_rows(got, got.columns) == _sorted_rows(want.chains, got.columns) != []
+        for table in ("registry", "relation", "roots", "rejects"):
+            assert read_published(spark, out, table).count() == getattr(want, table).count()
+        assert len(os.listdir(os.path.join(out, "runs"))) == 1
+        stored = spark.read.option("recursiveFileLookup", "true").parquet(os.path.join(out, "runs", "*", "registry"))
+        assert {r["target"] for r in stored.select("target").distinct().collect()} == {"OTHER"}
+
+
+def test_runs_of_other_processes_stay(spark, sample_dir):
+    out = tempfile.mkdtemp(prefix="others-")
+    older = os.path.join(out, "runs", "0-older")
+    os.makedirs(older)
+    os.makedirs(os.path.join(out, "published"))
+    open(os.path.join(out, "published", "0-older"), "w").close()
+    jobs.chain_sink(spark, sample_dir, out)
+    assert os.path.isdir(older) and len(published_runs(spark, out)) == 2
+
+
 def test_repeated_delivery_lands_once(spark, sample_dir, sample_plan):
     rows = read_table(spark, sample_dir, "sheet_rows")
     out = tempfile.mkdtemp(prefix="deliveries-")

@@ -30,3 +30,8 @@ def study_reference(prefix: str | Column = "prefix", number: str | Column = "num
     p = F.col(prefix) if isinstance(prefix, str) else prefix
     n = F.col(number) if isinstance(number, str) else number
     return (p.cast("bigint") * F.lit(STUDY_MULTIPLIER) + n.cast("bigint")).cast("string")
+
+
+def loose_reference(reference: str | Column) -> Column:
+    """A reference without outer white space and letter case."""
+    return F.lower(F.regexp_replace(reference, r"(?U)^\s+|\s+$", ""))

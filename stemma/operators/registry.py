@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stemma.functions.dates import parse_serial
-from stemma.functions.references import coded_reference, study_reference
+from stemma.functions.references import coded_reference, loose_reference, study_reference
 from stemma.operators.ranking import global_row_index
 from stemma.sources.sheets import (
     FIELD_COLUMNS,
@@ -143,3 +143,31 @@ def build_registry(
     """Filtered registry with ``id`` and ``pos`` from a sheet table (or CSV scan)."""
     kept = target_filter(union_registries(table, keep_key_parts), pattern)
     return recency_sort(assign_ids(kept), numeric_dates)
+
+
+def repair_orphans(registry: DataFrame) -> DataFrame:
+    """The registry with ``delivered_based_on``, set where ``based_on`` was repaired.
+
+    A ``based_on`` that names no row becomes the one reference that equals it but for
+    letter case and outer white space. Where several references do, it stays. Repaired
+    values name a row, so a second run finds nothing to repair.
+    """
+    known = registry.where(F.col("reference").isNotNull()).select("reference").distinct()
+    index = (
+        known.groupBy(loose_reference("reference").alias("__loose"))
+        .agg(F.count("*").alias("__n"), F.min("reference").alias("__repaired"))
+        .where("__n = 1")
+        .drop("__n")
+    )
+    wanted = registry.where(F.col("based_on").isNotNull()).select("based_on").distinct()
+    repairs = (
+        wanted.join(known, wanted["based_on"] == known["reference"], "left_anti")
+        .join(index, loose_reference("based_on") == F.col("__loose"))
+        .select("based_on", "__repaired")
+    )
+    return (
+        registry.join(repairs, "based_on", "left")
+        .withColumn("delivered_based_on", F.when(F.col("__repaired").isNotNull(), F.col("based_on")))
+        .withColumn("based_on", F.coalesce("__repaired", "based_on"))
+        .select(*registry.columns, "delivered_based_on")
+    )

@@ -6,17 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stemma.functions.dates import is_serial_number, parse_serial
+from stemma.functions.references import loose_reference
 
 # Serial days below this land one day before the spreadsheet's own date
 # (the spreadsheet counts a 29 February 1900 that never existed).
 FIRST_EXACT_SERIAL = 60
 
 
-def _loose(c):
-    """Text with white space trimmed at both ends, lower-cased."""
-    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
-
-
 def orphan_versions(registry: DataFrame, dropped: DataFrame) -> DataFrame:
     """``id, reference, based_on, near_match, filtered_out`` of rows whose parent is missing.
 
@@ -27,10 +23,10 @@ def orphan_versions(registry: DataFrame, dropped: DataFrame) -> DataFrame:
     refs = registry.where(F.col("reference").isNotNull()).select(F.col("reference").alias("__ref")).distinct()
     candidates = registry.where(F.col("based_on").isNotNull()).select("id", "reference", "based_on")
     orphans = candidates.join(refs, candidates["based_on"] == refs["__ref"], "left_anti")
-    near = registry.where(F.col("reference").isNotNull()).select(_loose(F.col("reference")).alias("__near")).distinct()
+    near = registry.where(F.col("reference").isNotNull()).select(loose_reference("reference").alias("__near")).distinct()
     dropped = dropped.where(F.col("reference").isNotNull()).select(F.col("reference").alias("__dropped")).distinct()
     return (
-        orphans.withColumn("__n", _loose(F.col("based_on")))
+        orphans.withColumn("__n", loose_reference("based_on"))
         .join(near, F.col("__n") == F.col("__near"), "left")
         .join(dropped, F.col("based_on") == F.col("__dropped"), "left")
         .select(

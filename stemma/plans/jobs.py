@@ -238,6 +238,31 @@ def orphan_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.orphan_versions(plan.registry, R.target_rejects(R.union_registries(sheets.sheet_table(rows))))
 
 
+def repair_orphan_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parents found again for versions that misspelt them; the repaired registry, its chains
+    and its rejects are stored."""
+    from stemma.sources.stores import write_chains, write_table
+
+    out = scratch_folder(spark, "repair_orphan_links")
+    registry = write_table(R.repair_orphans(_lineage(spark, source_dir).registry), f"{out}/registry")
+    plan = LineagePlan(registry=registry.drop("delivered_based_on"))
+    write_chains(plan.chains, f"{out}/chains")
+    write_table(plan.rejects, f"{out}/rejects")
+    roots = registry.select(F.col("pos").alias("root_pos"), F.col("reference").alias("root"))
+    ends = L.lineage_ends(plan.edges).join(roots, "root_pos").select("pos", "root")
+    return (
+        registry.where("delivered_based_on is not null")
+        .join(ends, "pos", "left")
+        .select(
+            "id",
+            "reference",
+            F.col("delivered_based_on").alias("based_on"),
+            F.col("based_on").alias("repaired_based_on"),
+            "root",
+        )
+    )
+
+
 def duplicate_references(spark: SparkSession, source_dir: str) -> DataFrame:
     """References held by two or more registry rows."""
     return P.duplicate_references(_lineage(spark, source_dir).registry)
@@ -537,14 +562,23 @@ def _exports(spark: SparkSession, source_dir: str) -> DataFrame:
 def csv_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every record of every CSV registry export, by header name.
 
-    Columns after ``expedition_date`` get the type that all their values have.
+    Columns after ``expedition_date``, whatever their names, get the type that all
+    their values have.
     """
-    from stemma.sources.csv_text import CSV_SCAN_COLUMNS, csv_scan as scan, with_inferred_types
+    from stemma.sources.csv_text import CSV_SCAN_COLUMNS, csv_scan as scan, further_columns, with_inferred_types
 
-    records = scan(_exports(spark, source_dir))
+    exports = _exports(spark, source_dir)
+    records = scan(exports, further=further_columns(exports))
     return with_inferred_types(records, [c for c in records.columns if c not in CSV_SCAN_COLUMNS])
 
 
+def csv_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inferred type and fill of every column of the CSV registry exports."""
+    from stemma.sources.csv_text import column_profile
+
+    return column_profile(_exports(spark, source_dir))
+
+
 def registry_from_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sorted, filtered registry built from CSV exports."""
     from stemma.sources.csv_text import csv_scan as scan

@@ -13,9 +13,12 @@ file. Header and records live in the same row, so no join is needed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stemma.functions.dates import SERIAL_NUMBER_PATTERN
 from stemma.sources.sheets import FIELD_COLUMNS, column_name_of_header, kind_of
 
 # One field: quoted (doubled quotes inside) or unquoted. Possessive
@@ -90,23 +93,35 @@ def csv_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def csv_scan(files: DataFrame, text_columns: list[str] | None = None) -> DataFrame:
-    """Registry fields of every record of every export file.
+def further_columns(files: DataFrame) -> list[str]:
+    """Columns for header names of the files that are no registry fields, in sorted order.
+
+    Names are collected, not records: one for each different header.
+    """
+    taken = {*FIELD_COLUMNS, ""}
+    names = csv_headers(files).select(F.explode(F.transform("header", column_name_of_header)).alias("name")).distinct()
+    return sorted(r["name"] for r in names.collect() if r["name"] not in taken)
+
+
+def csv_scan(files: DataFrame, text_columns: list[str] | None = None, further: Sequence[str] = ()) -> DataFrame:
+    """Registry fields of every record of every export file, and ``further`` columns.
 
     ``kind`` is the file's parent folder. ``prefix`` and ``number`` are read
     as 64-bit integers (text that is not an integer fails the job); all other
     columns are kept as the exact text written, so ``007`` and ``' 44000 '``
     stay. A column missing from a file's header is null there; a header-only
-    file gives no rows.
+    file gives no rows. A further column named like one of the first three gets
+    an underscore at its end.
     """
     integers = [c for c in INTEGER_COLUMNS if not text_columns or c not in text_columns]
     rows = csv_records(files)
     names = F.transform("header", lambda h: column_name_of_header(F.coalesce(h, F.lit(""))))
     fields = []
-    for c in FIELD_COLUMNS:
+    for c in [*FIELD_COLUMNS, *further]:
         pos = F.array_position(names, F.lit(c))
         value = F.when(pos > 0, F.get(F.col("fields"), (pos - 1).cast("int")))
-        fields.append((value.cast("bigint") if c in integers else value).alias(c))
+        name = f"{c}_" if c in ("path", "record_no", "kind") else c
+        fields.append((value.cast("bigint") if c in integers else value).alias(name))
     return rows.select("path", "record_no", kind_of("path").alias("kind"), *fields)
 
 
@@ -125,3 +140,65 @@ def with_inferred_types(records: DataFrame, columns: list[str]) -> DataFrame:
     fits = records.agg(*(same(c, kind).alias(f"{c} {kind}") for c in columns for kind in kinds)).first()
     chosen = {c: next((kind for kind in kinds if fits[f"{c} {kind}"]), "string") for c in columns}
     return records.withColumns({c: F.col(c).cast(kind) for c, kind in chosen.items()})
+
+
+# Columns that stay text whatever their values look like.
+TEXT_HEADERS = ["Creation Date", "Archive Date", "Study Number", "Expedition Date"]
+
+
+def column_profile(files: DataFrame) -> DataFrame:
+    """``kind, column_name, inferred_type, records, filled, distinct_values`` of all exports.
+
+    One row for each registry kind and header name, names taken exactly; of names that
+    a header repeats, the first column counts. The type is the first of ``bigint``,
+    ``double`` and ``boolean`` that fits every value, else ``string``. Values are counted
+    once each before a column's facts are added up, so no column has to fit one task,
+    and facts of parts combine in any order.
+    """
+    kinds = files.select(kind_of("path").alias("kind"), "path")
+    named = csv_headers(files).join(kinds, "path").select("kind", F.explode(F.array_distinct("header")).alias("column_name"))
+    records = csv_records(files).select(
+        kind_of("path").alias("kind"), F.transform("header", lambda h: F.coalesce(h, F.lit(""))).alias("header"), "fields"
+    )
+    cells = F.transform(
+        F.array_distinct("header"),
+        lambda name: F.struct(
+            name.alias("column_name"), F.get("fields", (F.array_position("header", name) - 1).cast("int")).alias("value")
+        ),
+    )
+    value = F.col("value")
+    number = value.rlike(SERIAL_NUMBER_PATTERN)
+    whole = value.rlike(r"\A-?[0-9]+\z") & value.try_cast("bigint").isNotNull()
+    values = (
+        records.select("kind", F.inline(cells))
+        .where("value is not null")
+        .groupBy("kind", "column_name", "value")
+        .agg(F.count("*").alias("n"))
+        .groupBy("kind", "column_name")
+        .agg(
+            F.sum("n").alias("filled"),
+            F.count("*").alias("distinct_values"),
+            F.bool_and(whole).alias("whole"),
+            F.bool_and(number).alias("number"),
+            F.bool_and(F.lower(value).isin("true", "false")).alias("boolean"),
+        )
+    )
+    inferred = (
+        F.when(F.col("column_name").isin(TEXT_HEADERS), "string")
+        .when(F.col("whole"), "bigint")
+        .when(F.col("number"), "double")
+        .when(F.col("boolean"), "boolean")
+        .otherwise("string")
+    )
+    totals = records.groupBy("kind").agg(F.count("*").alias("records"))
+    return (
+        named.distinct()
+        .join(values, ["kind", "column_name"], "left")
+        .join(totals, "kind", "left")
+        .select(
+            "kind",
+            "column_name",
+            inferred.alias("inferred_type"),
+            *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("records", "filled", "distinct_values")),
+        )
+    )

@@ -6,8 +6,9 @@ import pytest
 from brute import read_rows
 
 import brute
+from stemma.operators.registry import repair_orphans
 from stemma.plans import jobs
-from stemma.plans.prepare import plan_lineage
+from stemma.plans.prepare import LineagePlan, plan_lineage
 from stemma.sources.tables import read_table
 
 
@@ -109,3 +110,49 @@ def test_prepare_lineage_stores_and_returns_chains(spark, case):
     folder, _, expected, _ = case
     got = jobs.prepare_lineage(spark, folder)
     assert got.count() == len(expected["chains"])
+
+
+def repaired(reg):
+    """The registry with orphans' parents found again, and what was delivered."""
+    known = {r["reference"] for r in reg} - {None}
+    loose = {}
+    for reference in known:
+        loose.setdefault(reference.strip().lower(), set()).add(reference)
+    delivered = {}
+    for row in reg:
+        found = loose.get((row["based_on"] or "").strip().lower(), set())
+        if row["based_on"] is not None and row["based_on"] not in known and len(found) == 1:
+            delivered[row["pos"]] = row["based_on"]
+    return [r | {"based_on": min(loose[r["based_on"].strip().lower()])} if r["pos"] in delivered else r for r in reg], delivered
+
+
+def test_repaired_links_equal_a_search_for_each_orphan(spark, case):
+    folder, reg, _, _ = case
+    fixed, delivered = repaired(reg)
+    lineage = brute.lineage(fixed)
+    by_pos = {r["pos"]: r for r in fixed}
+    want = set()
+    for pos, text in delivered.items():
+        at = None if pos in lineage["cyclic"] or by_pos[pos]["reference"] is None else pos
+        while at is not None and lineage["parent"][at] is not None:
+            at = lineage["parent"][at]
+        row = by_pos[pos]
+        want.add((row["id"], row["reference"], text, row["based_on"], None if at is None else by_pos[at]["reference"]))
+    got = jobs.repair_orphan_links(spark, folder).collect()
+    assert set(map(tuple, got)) == want and len(got) == len(want)
+
+
+def test_repair_takes_only_unique_matches_and_settles(spark):
+    rows = [
+        (0, "A-1", None), (1, "a-2", "a-1 "), (2, "B", "A-2"), (3, "b ", None), (4, "C", " b"), (5, "D", "b\u00a0"), (6, "E", "none"),
+        (7, "X", "y "), (8, "Y", "x"), (9, None, "X\t"), (10, "Z", "z"), (11, "A-1", "A-1"),
+    ]
+    registry = spark.createDataFrame(rows, "pos long, reference string, based_on string")
+    once = repair_orphans(registry)
+    got = {r["pos"]: r["based_on"] for r in once.collect() if r["delivered_based_on"] is not None}
+    assert got == {1: "A-1", 2: "a-2", 7: "Y", 8: "X", 9: "X", 10: "Z"}
+    assert once.count() == len(rows)
+    again = repair_orphans(once.drop("delivered_based_on"))
+    assert again.where("delivered_based_on is not null").count() == 0
+    plan = LineagePlan(registry=once.drop("delivered_based_on").selectExpr("*", "pos as id"))
+    assert {(r["pos"], r["reason"]) for r in plan.rejects.collect()} == {(7, "cycle"), (8, "cycle"), (9, "null_reference")}

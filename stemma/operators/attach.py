@@ -148,6 +148,17 @@ def commit_files(filled: DataFrame, kept: DataFrame) -> DataFrame:
     )
 
 
+def changed_paths(pairs: DataFrame, kept: DataFrame) -> DataFrame:
+    """``__old, __new, path, old_blob_id, new_blob_id`` where the files of two archives differ."""
+    pairs = pairs.distinct()
+    files = kept.select("archive", "path", "blob_id")
+    old_side = pairs.join(files.toDF("__old", "path", "old_blob_id"), "__old")
+    new_side = pairs.join(files.toDF("__new", "path", "new_blob_id"), "__new")
+    return old_side.join(new_side, ["__old", "__new", "path"], "full").where(
+        ~F.col("old_blob_id").eqNullSafe(F.col("new_blob_id"))
+    )
+
+
 def commit_changes(commits: DataFrame, filled: DataFrame, kept: DataFrame) -> DataFrame:
     """``root, seq, path, change, old_blob_id, new_blob_id`` against the parent commit.
 
@@ -166,13 +177,7 @@ def commit_changes(commits: DataFrame, filled: DataFrame, kept: DataFrame) -> Da
         )
         .where(F.col("__old") != F.col("__new"))
     )
-    distinct_pairs = pairs.select("__old", "__new").distinct()
-    files = kept.select(F.col("archive"), "path", "blob_id")
-    old_side = distinct_pairs.join(files.withColumnRenamed("archive", "__old").withColumnRenamed("blob_id", "old_blob_id"), "__old")
-    new_side = distinct_pairs.join(files.withColumnRenamed("archive", "__new").withColumnRenamed("blob_id", "new_blob_id"), "__new")
-    diff = old_side.join(new_side, ["__old", "__new", "path"], "full").where(
-        ~F.col("old_blob_id").eqNullSafe(F.col("new_blob_id"))
-    )
+    diff = changed_paths(pairs.select("__old", "__new"), kept)
     change = (
         F.when(F.col("old_blob_id").isNull(), F.lit("A"))
         .when(F.col("new_blob_id").isNull(), F.lit("D"))

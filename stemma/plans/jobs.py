@@ -492,6 +492,20 @@ def rebuild_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_history(plan, scratch_folder(spark, "rebuild_history")).commits
 
 
+def refresh_history_with_new_archives(spark: SparkSession, source_dir: str, cut: str = "2015-01-01 00:00:00") -> DataFrame:
+    """Commits whose archive changes when archive files changed at ``cut`` (UTC) or later are
+    delivered after the others; the stored history follows."""
+    from stemma.plans.refresh import deliver_archives, store_history
+
+    plan = _history(spark, source_dir)
+    files = plan.archives
+    early = F.coalesce(F.unix_timestamp("modification_time") < F.unix_timestamp(F.to_timestamp(F.lit(f"{cut}+00:00"))), F.lit(False))
+    plan.archives = files.where(early)
+    out = scratch_folder(spark, "refresh_history_with_new_archives")
+    store_history(plan, out)
+    return deliver_archives(spark, files.where(~early), out)
+
+
 def replay_family(spark: SparkSession, source_dir: str, selector: str = HOT_ROOT, seed: str | None = None) -> DataFrame:
     """History of the families whose chain labels contain ``selector``, from a seed archive.
 

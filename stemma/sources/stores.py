@@ -60,6 +60,11 @@ def complete_attempts(spark: SparkSession, folder: str) -> dict[str, str]:
     return found
 
 
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether a table's write has finished there."""
+    return _fs_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored Parquet table; fail if its write did not finish."""
     if not _fs_exists(spark, f"{path.rstrip('/')}/_SUCCESS"):

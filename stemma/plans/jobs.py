@@ -20,6 +20,7 @@ from stemma.context import materialize, scratch_folder
 from stemma.functions.commits import DEFAULT_EMAIL_DOMAIN, chain_label
 from stemma.functions.dates import parse_serial, serial_to_epoch
 from stemma.functions.references import coded_reference, study_reference
+from stemma.operators import comparisons as C
 from stemma.operators import history as H
 from stemma.operators import lineage as L
 from stemma.operators import registry as R
@@ -465,6 +466,27 @@ def commit_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return _history(spark, source_dir).changes
 
 
+def renamed_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Files that a commit moved or renamed without changing them."""
+    return C.renamed_files(materialize(_history(spark, source_dir).changes, "changes"))
+
+
+def family_tree_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Git's tree id of every commit's files."""
+    return _history(spark, source_dir).trees
+
+
+def shared_family_contents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of families that hold identical files, and how much of each other they hold."""
+    plan = _history(spark, source_dir)
+    return C.shared_contents(plan.filled, plan.kept)
+
+
+def branch_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each branch parts from its family's first branch, and the versions each has alone."""
+    return C.branch_divergence(materialize(H.commit_graph(_lineage(spark, source_dir).chains), "commits"))
+
+
 def line_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines each commit adds to and removes from every file it changes."""
     return _history(spark, source_dir).lines.changed()

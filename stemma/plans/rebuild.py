@@ -18,6 +18,7 @@ from stemma.functions.commits import DEFAULT_EMAIL_DOMAIN
 from stemma.operators import attach as A
 from stemma.operators import history as H
 from stemma.operators import snapshots as S
+from stemma.operators.git_trees import commit_trees, tree_ids
 from stemma.operators.lines import FileLines
 from stemma.sources import archives as Z
 
@@ -111,6 +112,13 @@ class HistoryPlan:
     def changes(self) -> DataFrame:
         return A.commit_changes(self.graph, self.filled, self.kept)
 
+    @cached_property
+    def trees(self) -> DataFrame:
+        """Git's tree id of every commit."""
+        runnable = S.snapshot_paths(self.members.where("executable"), self.project_roots)
+        files = self.kept.join(runnable.select("archive", "path", F.lit(True).alias("executable")), ["archive", "path"], "left")
+        return commit_trees(self.filled, tree_ids(files))
+
     @cached_property
     def lines(self) -> FileLines:
         return FileLines(materialize(self.changes, "changes"), self.archives, self.expanded)

@@ -33,6 +33,7 @@ MEMBER_SCHEMA = T.StructType(
         T.StructField("blob_id", T.StringType(), True),
         T.StructField("content", T.BinaryType(), True),
         T.StructField("text", T.StringType(), True),
+        T.StructField("executable", T.BooleanType(), True),
     ]
 )
 
@@ -86,6 +87,7 @@ def _arrow_member_schema():
             ("blob_id", pa.string()),
             ("content", pa.binary()),
             ("text", pa.string()),
+            ("executable", pa.bool_()),
         ]
     )
 
@@ -117,20 +119,21 @@ def open_archive(content: bytes) -> zipfile.ZipFile | None:
         return None
 
 
-def read_members(archive: zipfile.ZipFile) -> Iterator[tuple[str, bytes]]:
-    """Name and bytes of one member after another.
+def read_members(archive: zipfile.ZipFile) -> Iterator[tuple[zipfile.ZipInfo, bytes]]:
+    """Description and bytes of one member after another.
 
     Of members with the same name the last one counts, as it would be the one
     left after unpacking to disk.
     """
-    for name, info in {info.filename: info for info in archive.infolist()}.items():
-        yield name, archive.read(info)
+    for info in {info.filename: info for info in archive.infolist()}.values():
+        yield info, archive.read(info)
 
 
 def _member_rows(path: str, content: bytes, keep_content: bool) -> Iterator[dict]:
     archive = open_archive(content)
     yield {"archive": path, "readable": archive is not None}
-    for name, data in read_members(archive) if archive else ():
+    for info, data in read_members(archive) if archive else ():
+        name = info.filename
         is_dir = name.endswith("/")
         is_ignore = not is_dir and name.rsplit("/", 1)[-1] == IGNORE_FILE
         yield {
@@ -141,7 +144,9 @@ def _member_rows(path: str, content: bytes, keep_content: bool) -> Iterator[dict
             "size": len(data),
             "blob_id": None if is_dir else git_blob_id(data),
             "content": data if keep_content else None,
-            "text": data.decode("utf-8", errors="replace") if is_ignore else None,
+            "text": data.decode("utf-8-sig", errors="replace") if is_ignore else None,
+            # the upper half holds Unix permissions, where the archive was made with any
+            "executable": not is_dir and bool(info.external_attr >> 16 & 0o100),
         }
 
 
@@ -172,8 +177,9 @@ def expand_archives(files: DataFrame, keep_content: bool = False) -> DataFrame:
 
     Yields one status row per archive (``entry_path`` null, ``readable`` set)
     and, for readable archives, one row per member with ``is_dir``, ``size``,
-    ``blob_id`` (files only), ``content`` (with ``keep_content``) and
-    ``text``, the decoded text of ignore files (invalid UTF-8 replaced).
+    ``blob_id`` (files only), ``content`` (with ``keep_content``),
+    ``text``, the decoded text of ignore files (invalid UTF-8 replaced), and
+    ``executable``, whether the owner may execute the file.
     """
     return _catalogued_bytes(files).mapInArrow(_expander(keep_content), MEMBER_SCHEMA)
 

@@ -5,8 +5,9 @@ transpose. Two sets of sizes a and b reach the wanted similarity only if they
 share ``t / (1 + t) * (a + b)`` n-grams, so with all columns in one order, from
 rare to frequent, a pair that qualifies meets in the first ``a - ceil(t * a) + 1``
 columns of its rows. Only those entries are multiplied, and a pair is dropped
-when the columns after its last meeting cannot make up the missing overlap.
-What is left is counted exactly on the whole sets.
+when the columns after its last meeting cannot make up the missing overlap, or when
+the parities of the two rows differ in more places than the n-grams that a qualifying
+pair may have apart. What is left is counted exactly on the whole sets.
 
 Groups of copies stay linear: equal sets are one row of the matrix, every row is
 first compared with a few rows that it meets often, and only pairs that these
@@ -73,6 +74,38 @@ def _node(shingles: np.ndarray) -> int:
     return int(np.uint64(total & ((1 << 64) - 1)).astype(np.int64))
 
 
+def _parity(shingles: np.ndarray) -> bytes:
+    """How often each place is hit by a set's n-grams, odd or even.
+
+    Every n-gram that only one of two sets has changes one place, so parities never
+    differ in more places than the sets differ in n-grams. There are about as many
+    places as n-grams; a longer parity folds to a shorter one.
+    """
+    places = max(256, 1 << (len(shingles) - 1).bit_length())
+    hits = np.bincount((shingles & np.uint64(places - 1)).astype(np.int64), minlength=places)
+    return np.packbits((hits & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def _may_be_alike(percent: int):
+    """Pairs whose parities leave room for the wanted similarity."""
+
+    def run(batches):
+        for batch in batches:
+            kept = []
+            for i, (a, b, size) in enumerate(zip(batch.column("a"), batch.column("b"), batch.column("sizes"))):
+                long, short = sorted((a.as_py(), b.as_py()), key=len, reverse=True)
+                x, bits = int.from_bytes(long, "little"), 8 * len(long)
+                while bits > 8 * len(short):
+                    bits //= 2
+                    x = x >> bits ^ x & (1 << bits) - 1
+                apart = (x ^ int.from_bytes(short, "little")).bit_count()
+                if (100 + percent) * apart <= (100 - percent) * size.as_py():
+                    kept.append(i)
+            yield batch.select(["u", "v"]).take(pa.array(kept, pa.int64()))
+
+    return run
+
+
 def _members(width: int):
     def run(batches):
         for keys, sets in _sets(batches, width):
@@ -81,8 +114,9 @@ def _members(width: int):
                     pa.array(keys, pa.int64()),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([_node(s) if len(s) else None for s in sets], pa.int64()),
+                    pa.array([_parity(s) if len(s) else None for s in sets], pa.binary()),
                 ],
-                ["key", "size", "node"],
+                ["key", "size", "node", "parity"],
             )
 
     return run
@@ -136,12 +170,13 @@ def _frequency_classes(texts: DataFrame, width: int) -> np.ndarray:
     return np.ceil(np.log2(np.maximum((counts - mean) / chance, 1.0))).astype(np.uint8)
 
 
-def _first_columns(width: int, percent: int, classes):
-    """The entries of each row that a qualifying partner must share one of."""
+def _first_columns(width: int, percent: int, classes, marked):
+    """The entries of each marked row that a qualifying partner must share one of."""
 
     def run(batches):
         frequency = classes.value
-        for _, sets in _sets(batches, width):
+        chosen = (b.filter(pa.array(may_hold(marked.value, b.column(0).to_numpy()))) for b in batches)
+        for _, sets in _sets(chosen, width):
             columns, nodes, sizes, places = [], [], [], []
             for shingles in sets:
                 size = len(shingles)
@@ -234,20 +269,22 @@ def _alike(percent: int):
     return run
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, distinct: DataFrame, width: int, percent: int) -> DataFrame:
     """The ``u, v`` pairs of nodes whose whole sets are alike enough."""
-    nodes = pairs.select(F.col("u").alias("node")).union(pairs.select("v")).distinct()
-    keys = members.groupBy("node").agg(F.min("key").alias("key")).join(nodes, "node").select("key")
-    marked = pairs.sparkSession.sparkContext.broadcast(key_bitmap(keys))
+    side = distinct.select("node", "size", "parity")
+    likely = pairs.join(side.toDF("u", "u_size", "a"), "u").join(side.toDF("v", "v_size", "b"), "v")
+    likely = likely.select("u", "v", "a", "b", (F.col("u_size") + F.col("v_size")).alias("sizes"))
+    pairs = materialize(likely.mapInArrow(_may_be_alike(percent), "u long, v long"), "jaccard-likely")
+    nodes = materialize(pairs.select(F.col("u").alias("node")).union(pairs.select("v")).distinct(), "jaccard-nodes")
+    marked = pairs.sparkSession.sparkContext.broadcast(key_bitmap(distinct.join(nodes, "node").select("key")))
     found = texts.mapInArrow(_set_bytes(width, marked), "node long, grams binary")
-    nodes = materialize(nodes, "jaccard-nodes")
     found = materialize(found.join(nodes, "node", "left_semi"), "jaccard-sets")
     both = pairs.join(found.select(F.col("node").alias("u"), F.col("grams").alias("a")), "u").join(
         found.select(F.col("node").alias("v"), F.col("grams").alias("b")), "v"
     )
     links = both.select("u", "v", "a", "b").mapInArrow(_alike(percent), "u long, v long")
     links = materialize(links, "jaccard-links")
-    release(nodes, found)
+    release(pairs, nodes, found)
     return links
 
 
@@ -261,12 +298,17 @@ def jaccard_join(
     or a key that repeats, take part like any other; other columns are ignored.
     """
     texts = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(_NO_KEY)).alias("key"), F.col(text).alias("text"))
-    members = materialize(texts.mapInArrow(_members(width), "key long, size long, node long"), "jaccard-members")
-    known = members.filter("node is not null")
+    schema = "key long, size long, node long, parity binary"
+    members = materialize(texts.mapInArrow(_members(width), schema), "jaccard-members")
+    # equal sets are one row of the matrix, whichever of their texts it is read from
+    known = members.filter("node is not null").groupBy("node")
+    known = materialize(known.agg(F.min("key").alias("key"), F.first("size").alias("size"), F.first("parity").alias("parity")), "jaccard-distinct")
+    members = members.drop("parity")
+    marked = docs.sparkSession.sparkContext.broadcast(key_bitmap(known.select("key")))
 
     classes = docs.sparkSession.sparkContext.broadcast(_frequency_classes(texts, width))
     schema = "gram long, node long, size int, place int"
-    entries = texts.mapInArrow(_first_columns(width, percent, classes), schema)
+    entries = texts.mapInArrow(_first_columns(width, percent, classes, marked), schema)
     shared = materialize(
         entries.repartition(default_partitions(docs.sparkSession), "gram")
         .sortWithinPartitions("gram", "node")

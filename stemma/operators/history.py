@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stemma.context import materialize
 from stemma.functions.commits import (
     DEFAULT_BRANCH,
     DEFAULT_EMAIL_DOMAIN,
@@ -45,8 +46,9 @@ COMMIT_COLUMNS = [
 
 
 def first_chain_of_root(chains: DataFrame) -> DataFrame:
-    """``root, first_chain_no``."""
-    return chains.groupBy("root").agg(F.min("chain_no").alias("first_chain_no"))
+    """``root, first_chain_no``, stored: Spark can split a hot root's rows where they are
+    joined to a table, but not where they are joined to an aggregate."""
+    return materialize(chains.groupBy("root").agg(F.min("chain_no").alias("first_chain_no")), "first-chains")
 
 
 def new_versions(chains: DataFrame) -> DataFrame:
@@ -137,7 +139,7 @@ def new_versions_substring(chains: DataFrame) -> DataFrame:
     )
 
 
-def branch_points(chains: DataFrame, versions: DataFrame) -> DataFrame:
+def branch_points(chains: DataFrame, versions: DataFrame, first_chain: DataFrame | None = None) -> DataFrame:
     """``root, chain_no, branch, fork_reference`` for each chain with a new version.
 
     The first chain's branch is named after the root and grows from the
@@ -145,7 +147,7 @@ def branch_points(chains: DataFrame, versions: DataFrame) -> DataFrame:
     version and forks at the version just before it.
     """
     first_new = versions.groupBy("root", "chain_no").agg(F.min("step").alias("__first"))
-    first_chain = first_chain_of_root(chains)
+    first_chain = first_chain or first_chain_of_root(chains)
     opener = chains.select(
         "chain_no", F.col("step").alias("__first"), F.col("reference").alias("__opener")
     )
@@ -166,12 +168,12 @@ def branch_points(chains: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
-def version_fields(chains: DataFrame, versions: DataFrame) -> DataFrame:
+def version_fields(chains: DataFrame, versions: DataFrame, first_chain: DataFrame | None = None) -> DataFrame:
     """New versions with the registry fields of their chain row and a first-chain flag."""
     fields = chains.select("chain_no", "step", "creation_date", "author", "comments")
     return (
         versions.join(fields, ["chain_no", "step"])
-        .join(first_chain_of_root(chains), "root")
+        .join(first_chain or first_chain_of_root(chains), "root")
         .withColumn("on_first_chain", F.col("chain_no") == F.col("first_chain_no"))
         .drop("first_chain_no")
     )
@@ -200,9 +202,9 @@ def commit_time_of(creation_date: str = "creation_date"):
     return serial_to_epoch(parse_serial(creation_date))
 
 
-def initial_commits(chains: DataFrame, domain: str = DEFAULT_EMAIL_DOMAIN) -> DataFrame:
+def initial_commits(chains: DataFrame, domain: str = DEFAULT_EMAIL_DOMAIN, first_chain: DataFrame | None = None) -> DataFrame:
     """One parentless ``First init`` commit per root, with the root version's author and time."""
-    first_chain = first_chain_of_root(chains)
+    first_chain = first_chain or first_chain_of_root(chains)
     root_rows = chains.where(F.col("step") == 0).join(
         first_chain.withColumnRenamed("first_chain_no", "chain_no"), ["root", "chain_no"]
     )
@@ -239,9 +241,10 @@ def commit_graph(
     versions = new_versions(chains)
     numbered = group_row_index(versions, ["root"], ["chain_no", "step"], "seq", start=1)
     opens = numbered.groupBy("root", "chain_no").agg(F.min("seq").alias("__open"))
-    branches = branch_points(chains, versions)
+    first_chain = first_chain_of_root(chains)
+    branches = branch_points(chains, versions, first_chain)
     commit_of = numbered.select("root", F.col("reference").alias("fork_reference"), F.col("seq").alias("__fork_seq"))
-    fields = commit_defaults(version_fields(chains, numbered), normalize)
+    fields = commit_defaults(version_fields(chains, numbered, first_chain), normalize)
     fields = with_author_email(fields, domain, normalize)
     parent = (
         F.when(F.col("seq") > F.col("__open"), F.col("seq") - 1)
@@ -265,7 +268,7 @@ def commit_graph(
             commit_time_of().alias("commit_time"),
         )
     )
-    return initial_commits(chains, domain).unionByName(versions_out)
+    return initial_commits(chains, domain, first_chain).unionByName(versions_out)
 
 
 def history_refs(commits: DataFrame) -> DataFrame:

@@ -125,13 +125,13 @@ def expand_ancestors(starts: DataFrame, jumps: JumpTables, start_col: str) -> Da
     ``starts`` has ``start_col`` and ``pos`` (hop 0). Starting rows on or
     leading into a cycle must be removed by the caller.
     """
-    walk = starts.select(start_col, "pos", F.lit(0).cast("bigint").alias("hop"))
+    walk = [materialize(starts.select(start_col, "pos", F.lit(0).cast("bigint").alias("hop")), "walk")]
     for k, table in enumerate(jumps.tables):
-        step = walk.join(table, "pos").select(
+        step = reduce(DataFrame.unionByName, walk).join(table, "pos").select(
             start_col, F.col("anc").alias("pos"), (F.col("hop") + F.lit(1 << k)).alias("hop")
         )
-        walk = materialize(walk.unionByName(step), "walk")
-    return walk
+        walk.append(materialize(step, "walk"))  # what earlier rounds wrote stays where it is
+    return reduce(DataFrame.unionByName, walk)
 
 
 def lineage_ends(edges: DataFrame, added: str | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stemma.context import checkpoint, default_partitions
+from stemma.context import checkpoint, default_partitions, materialize
 
 _LOCAL_BITS = 33
 
@@ -77,7 +77,8 @@ def group_row_index(
     minus one plus ``start``, but a hot group is numbered by many tasks.
     """
     indexed = global_row_index(df, [*group, *order], "__g")
-    firsts = indexed.groupBy(*group).agg(F.min("__g").alias("__g0"))
+    # stored, as Spark splits a hot group only where no aggregate stands on the join's other side
+    firsts = materialize(indexed.groupBy(*group).agg(F.min("__g").alias("__g0")), "group-starts")
     return (
         indexed.join(firsts, list(group))
         .withColumn(name, F.col("__g") - F.col("__g0") + F.lit(start))

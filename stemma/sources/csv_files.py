@@ -7,12 +7,12 @@ file), with RFC 4180 quoting and no trimming of white space.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stemma.sources.csv_text import csv_headers, csv_records
-from stemma.sources.sheets import FIELD_COLUMNS, MAX_COLS, kind_of, staged_sheet
+from stemma.sources.sheets import FIELD_COLUMNS, kind_of, staged_sheet
 
 CSV_WRITE_OPTIONS = {
     "quote": '"',
@@ -52,23 +52,29 @@ def read_sheet_csv(spark: SparkSession, path: str) -> DataFrame:
     return stored.select("file", "row_no", kind_of("file").alias("kind"), *FIELD_COLUMNS)
 
 
+def _csv_line(cells: str) -> Column:
+    """A CSV record of cell texts, quoted where they need it."""
+
+    def field(text: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike('[",\\r\\n]'), quoted).otherwise(text)
+
+    return F.array_join(F.transform(cells, field), ",")
+
+
 def write_staged_workbooks(sheet_rows: DataFrame, path: str) -> None:
     """Header and data rows of each first sheet, first 18 cells, as one CSV per workbook.
 
-    Cells are written unchanged; blank cells become empty fields.
+    Cells are written unchanged, as many as a row has; blank cells become empty fields.
     """
-    staged = staged_sheet(sheet_rows)
-    cells = [F.get(F.col("cells"), i).alias(f"c{i:02d}") for i in range(MAX_COLS)]
     (
-        staged.select("file", "row_no", *cells)
+        staged_sheet(sheet_rows)
         .repartition("file")
         .sortWithinPartitions("file", "row_no")
-        .drop("row_no")
+        .select("file", _csv_line("cells").alias("value"))
         .write.mode("errorifexists")
         .partitionBy("file")
-        .options(**CSV_WRITE_OPTIONS)
-        .option("emptyValue", "")
-        .csv(path)
+        .text(path)
     )
 
 

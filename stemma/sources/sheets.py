@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stemma.context import materialize
 from stemma.sources.xlsx import read_workbook
 from stemma.workers import ship_by_value
 
@@ -141,7 +142,8 @@ def sheet_table(sheet_rows: DataFrame) -> DataFrame:
     A column whose name is absent from a file's header is null for that file.
     """
     data = first_sheet(sheet_rows).where(F.col("row_no") > HEADER_ROW).select("file", "row_no", "cells")
-    positions = header_positions(header_rows(sheet_rows))
+    # stored, so that Spark can split the rows of a hot workbook when it joins them
+    positions = materialize(header_positions(header_rows(sheet_rows)), "headers")
     joined = data.join(positions, "file", "left")
     fields = []
     for c in FIELD_COLUMNS:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stemma.context import default_partitions
+from stemma.context import default_partitions, materialize
 from stemma.operators.lineage import CHAIN_COLUMNS
 from stemma.operators.ranking import global_row_index
 
@@ -131,14 +131,14 @@ _CSV_OPTIONS = {
 def write_root_list(roots: DataFrame, path: str) -> DataFrame:
     """One-column CSV of roots without header, in first-seen order; returns it read back.
 
-    A list in one order is one file, written by one task after a distributed
-    sort; the read-back numbers lines by their position in that file.
+    Sorting and writing are spread over tasks: each part file holds a range of the
+    order, and the part files in the order of their names are the list.
     """
     spark = roots.sparkSession
     (
-        roots.orderBy("first_chain_no")
+        roots.repartitionByRange(default_partitions(spark), "first_chain_no")
+        .sortWithinPartitions("first_chain_no")
         .select("root")
-        .coalesce(1)
         .write.mode("errorifexists")
         .options(**_CSV_OPTIONS)
         .csv(path)
@@ -151,12 +151,12 @@ def read_root_list(spark: SparkSession, path: str) -> DataFrame:
     read_stored_marker(spark, path)
     lines = (
         spark.read.options(**_CSV_OPTIONS)
-        .option("multiLine", "true")
+        .option("multiLine", "true")  # also keeps each file in one task, in its order
         .schema(T.StructType([T.StructField("root", T.StringType())]))
         .csv(path)
-        .withColumn("__order", F.monotonically_increasing_id())
+        .select("root", F.col("_metadata.file_name").alias("__file"), F.monotonically_increasing_id().alias("__order"))
     )
-    return global_row_index(lines, ["__order"], "line_no").select("line_no", "root")
+    return global_row_index(lines, ["__file", "__order"], "line_no").select("line_no", "root")
 
 
 def read_stored_marker(spark: SparkSession, path: str) -> None:
@@ -222,14 +222,10 @@ def write_history(plan, out: str) -> StoredHistory:
 def write_blob_store(archives: DataFrame, path: str) -> DataFrame:
     """Store each distinct kept file content once: ``blob_id, size, content``."""
     from stemma.operators.snapshots import ignore_filter, project_root, snapshot_paths
-    from stemma.sources.archives import expand_archives, members
-
-    expanded = members(expand_archives(archives, keep_content=True))
-    kept_ids = ignore_filter(snapshot_paths(expanded, project_root(expanded))).select("blob_id").distinct()
-    blobs = (
-        expanded.where(~F.col("is_dir"))
-        .join(kept_ids, "blob_id", "left_semi")
-        .groupBy("blob_id")
-        .agg(F.max("size").alias("size"), F.any_value("content").alias("content"))
-    )
+    from stemma.sources.archives import expand_archives, members, read_blobs
+
+    expanded = materialize(expand_archives(archives), "members")
+    files = members(expanded)
+    kept = ignore_filter(snapshot_paths(files, project_root(files)))
+    blobs = read_blobs(archives, expanded, kept, lambda data: (len(data), data), "size long, content binary")
     return write_table(blobs, path)

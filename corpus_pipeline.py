@@ -21,7 +21,10 @@ from stemma.sources.tables import read_table
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Leave out documents that the quality classifier, taught by the labels, rejects."""
+    """Leave out documents that the quality classifier, taught by the labels, rejects.
+
+    Null texts are judged like empty ones; each repeated row is judged alike.
+    """
     model = fit_quality_model(docs, read_table(spark, source_dir, "labels"))
     return docs.filter(model.score(F.col("text")) >= 0.5)
 
@@ -41,22 +44,33 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
     return kept.join(again, kept["doc_id"] == again["key"], "left_anti").unionByName(twice)
 
 
+def _set_aside(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with any column that is called ``name`` named otherwise, so that an operator can add its own."""
+    return docs.withColumnsRenamed({c: f"{c}, set aside" for c in docs.columns if c.lower() == name})
+
+
 def redact_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Replace secrets in the texts by a mark."""
-    text = redacted(F.col("text"), F.col("spans"))
-    found = find_secrets(docs).withColumn("text", text)
-    return found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Replace secrets in the texts by a mark. Null texts stay; ``n_chars``, if there, follows the text."""
+    kept = _set_aside(docs, "spans")
+    found = find_secrets(kept).withColumn("text", redacted(F.col("text"), F.col("spans")))
+    if "n_chars" in docs.columns:
+        size = F.coalesce(F.length("text"), F.lit(0))
+        found = found.withColumn("n_chars", size.cast(docs.schema["n_chars"].dataType))
+    return found.select(kept.columns).toDF(*docs.columns)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Take each document as often as the mixture of the sources asks for."""
-    mixed = mix_sources(docs, F.array("source"), F.regexp_count("text", F.lit(WORD)))
+    """Take each document as often as the mixture of the sources asks for. Empty texts, null ones
+    among them, weigh nothing and stay once; documents without a source are a source of their own."""
+    kept = _set_aside(docs, "_mix")
+    mixed = mix_sources(kept, F.array("source"), F.regexp_count("text", F.lit(WORD)))
     times = F.when(F.col("_mix.size") == 0, 1).otherwise(F.col("_mix.times"))
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), times))).select(docs.columns)
+    copies = F.explode(F.array_repeat(F.lit(1), times)).alias("one of its copies")
+    return mixed.select(*kept.columns, copies).select(kept.columns).toDF(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The SentencePiece ids of each text, ready for training."""
+    """The SentencePiece ids of each text, ready for training; a null text has an end id only."""
     coded = encode_texts(docs, piece_model())
     return coded.select(F.col("key").alias("doc_id"), "ids", F.size("ids").alias("n_tokens"))
 

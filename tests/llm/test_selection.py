@@ -72,3 +72,28 @@ def test_pipeline_keeps_clean_texts(spark, data_root):
     single = corpus_pipeline.drop_near_duplicates(spark, docs.union(docs.limit(3)), source)
     assert single.columns == docs.columns and single.count() == single.select("doc_id").distinct().count()
     assert corpus_pipeline.run(spark, source).count() > 0
+
+
+def test_stages_take_odd_rows_and_clashing_names(spark, data_root):
+    """Nulls, repeated rows, an empty table, and further columns named like those that operators add."""
+    import corpus_pipeline
+
+    source = os.path.join(data_root, "sf0.01")
+    names = ["spans", "_mix", "_copy", "key", "size", "group", "node", "rules", "label", "features"]
+    plain = "some words that nobody else has written in this very order here"
+    rows = [(1, plain, "a"), (2, f"{plain} token: hunter22secret", "a"), (3, None, None), (4, "", "b"), (None, "no id", "b"), (3, None, None)]
+    schema = "doc_id long, text string, source string, " + ", ".join(f"{n} string" for n in names)
+    docs = spark.createDataFrame([(*r, *(f"{n} of {r[0]}" for n in names)) for r in rows], schema)
+    for name, stage in corpus_pipeline.STAGES:
+        found = stage(spark, docs, source)
+        kept = found.collect()
+        assert stage(spark, docs.limit(0), source).count() == 0
+        if name != "encoding":
+            assert found.columns == docs.columns
+            assert all(r[n] == f"{n} of {r['doc_id']}" for r in kept for n in names)
+        if name in ("secrets", "encoding"):
+            assert len(kept) == len(rows)
+        if name == "secrets":
+            assert {r["text"] for r in kept if r["doc_id"] == 2} == {f"{plain} [secret]"}
+    with_size = docs.withColumn("n_chars", F.length("text"))
+    assert {r["n_chars"] for r in corpus_pipeline.redact_secrets(spark, with_size, source).collect() if r["doc_id"] == 3} == {0}

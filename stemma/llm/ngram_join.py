@@ -43,6 +43,7 @@ _PEERS = 8
 _LARGE = 64
 _TRIES = 24
 _BYTES = 5
+_COPIED_ROWS = 512
 _BLOCK = 256
 _BLOCK_ENTRIES = 1 << 19
 _PRODUCT_COLUMNS = 1 << 14
@@ -67,6 +68,14 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple]:
             yield keys, list(shingle_sets(words, width))
 
 
+def _marked_rows(batches: Iterator[pa.RecordBatch], marked: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Rows whose key is marked. Few are copied at a time, as workers keep the memory of large copies."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, _COPIED_ROWS):
+            part = batch.slice(first, _COPIED_ROWS)
+            yield part.filter(pa.array(may_hold(marked, part.column(0).to_numpy())))
+
+
 def _node(shingles: np.ndarray) -> int:
     """A row's identity: a hash of its whole set."""
     factors = np.arange(1, len(shingles) + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -175,8 +184,7 @@ def _first_columns(width: int, percent: int, classes, marked):
 
     def run(batches):
         frequency = classes.value
-        chosen = (b.filter(pa.array(may_hold(marked.value, b.column(0).to_numpy()))) for b in batches)
-        for _, sets in _sets(chosen, width):
+        for _, sets in _sets(_marked_rows(batches, marked.value), width):
             columns, nodes, sizes, places = [], [], [], []
             for shingles in sets:
                 size = len(shingles)
@@ -238,14 +246,10 @@ def _set_bytes(width: int, marked):
     """The sets of the marked rows, five bytes for each n-gram."""
 
     def run(batches):
-        for batch in batches:
-            wanted = pa.array(may_hold(marked.value, batch.column(0).to_numpy()))
-            for _, sets in _sets([batch.filter(wanted)], width):
-                full = [s for s in sets if len(s)]
-                packed = [s.view(np.uint8).reshape(-1, 8)[:, :_BYTES].tobytes() for s in full]
-                yield pa.record_batch(
-                    [pa.array([_node(s) for s in full], pa.int64()), pa.array(packed, pa.binary())], ["node", "grams"]
-                )
+        for _, sets in _sets(_marked_rows(batches, marked.value), width):
+            full = [s for s in sets if len(s)]
+            packed = [s.view(np.uint8).reshape(-1, 8)[:, :_BYTES].tobytes() for s in full]
+            yield pa.record_batch([pa.array([_node(s) for s in full], pa.int64()), pa.array(packed, pa.binary())], ["node", "grams"])
 
     return run
 

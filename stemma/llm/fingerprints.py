@@ -1,11 +1,11 @@
 """Fingerprints whose likeness estimates the generalised Jaccard similarity of texts.
 
-A text is a set of words weighted by their number. As weights are whole numbers,
-their generalised Jaccard similarity is the plain one of sets that hold the first,
-second, third and further occurrence of each word as elements of their own. Every
-element is dealt to a bin by hash, and each bin keeps the element that comes first
-in a random order. Two texts agree in a bin that either fills with a probability
-equal to their similarity, and a word counts in as many bins as its weight reaches.
+A text is a set of words weighted by their number. Consistent weighted sampling draws
+one word, with a level up to its weight, for each place of a fingerprint: every word
+gets gamma-distributed values that depend on the word and the place alone, and the
+least of the values that follow from them and the weight wins. Two texts draw the
+same sample with a probability equal to their similarity: the sum of the smaller
+weights over the sum of the larger ones.
 """
 
 from __future__ import annotations
@@ -19,36 +19,52 @@ from stemma.context import default_partitions
 
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 _NO_KEY = -(1 << 63)
+_NAME = (1 << 24) - 1
+_TURN = 8  # places drawn at once: more would not be compiled as one method
 
 
-def sampled_words(words: DataFrame, by: list[str], bins: int = 128) -> DataFrame:
-    """The winner of every bin, for each group ``by`` of the column ``term``.
+def _uniform(bits: Column, low: int, width: int) -> Column:
+    """A value between 0 and 1, both excluded, from ``width`` bits of a hash."""
+    return (F.shiftrightunsigned(bits, low).bitwiseAND((1 << width) - 1) + F.lit(0.5)) * F.lit(2.0**-width)
 
-    Returns ``by`` and ``sample``, a bin number times 65,536 plus 16 bits of the
-    winner. A group whose terms are all empty has one row with a null sample.
+
+def _drawn(place: int) -> Column:
+    """What the row's word bids for a place of its turn: a long that orders the words by
+    their sampled value and ends in 24 bits that name the word and its level."""
+    one, two = F.xxhash64("word", "turn", F.lit(2 * place)), F.xxhash64("word", "turn", F.lit(2 * place + 1))
+    step = -F.ln(_uniform(one, 0, 21) * _uniform(one, 21, 21))  # gamma distributed, as is the next
+    value = -F.ln(_uniform(two, 0, 32) * _uniform(two, 32, 32))
+    shift = _uniform(one, 42, 22)
+    level = F.floor(F.col("log_weight") / step + shift)
+    log_value = F.ln(value) - step * (level - shift + 1)
+    name = F.xxhash64("word", level).bitwiseAND(_NAME)
+    return F.shiftleft(F.floor(log_value * F.lit(2.0**30)), 24).bitwiseOR(name)
+
+
+def sampled_words(words: DataFrame, by: list[str], places: int = 64) -> DataFrame:
+    """``by`` and ``sample``: the fingerprint of each group's words in the column ``term``.
+
+    It has a whole number for each of ``places``, a multiple of 8, and none if all terms are empty. Words are
+    counted before they are drawn, so that a repeated word costs no more than another.
     """
     counted = words.groupBy(*by, "term").agg(F.count("*").alias("weight"))
-    dealt = (
-        counted.select(*by, "term", F.explode(F.sequence(F.lit(1).cast("long"), "weight")).alias("occurrence"))
-        .withColumn("element", F.xxhash64("term", "occurrence"))
-        .withColumn("bin", F.expr(f"if(term = '', null, pmod(element, {bins}))"))
-    )
-    first = dealt.groupBy(*by, "bin").agg(F.min(F.xxhash64("element")).alias("entry"))
-    return first.select(*by, F.expr("cast(bin * 65536 + pmod(entry, 65536) as int)").alias("sample"))
+    turns = F.explode(F.sequence(F.lit(0), F.lit(places // _TURN - 1))).alias("turn")
+    word = F.expr("if(term = '', null, xxhash64(term))").alias("word")
+    bids = [F.min(F.when(F.col("word").isNotNull(), _drawn(place))).alias(f"place {place}") for place in range(_TURN)]
+    least = counted.select(*by, word, F.ln("weight").alias("log_weight"), turns).groupBy(*by, "turn").agg(*bids)
+    names = F.array(*(F.col(f"place {place}").bitwiseAND(_NAME).cast("int") for place in range(_TURN)))
+    drawn = F.sort_array(F.collect_list(F.struct("turn", F.array_compact(names).alias("names"))))
+    return least.groupBy(*by).agg(F.flatten(F.transform(drawn, lambda d: d["names"])).alias("sample"))
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """Share of the bins that either fingerprint fills in which both agree; two empty
-    texts are alike."""
-    either = F.array_union(
-        F.transform(one, lambda v: F.shiftright(v, 16)), F.transform(other, lambda v: F.shiftright(v, 16))
-    )
-    agree = F.size(F.array_intersect(one, other))
-    return F.when(F.size(either) == 0, 1.0).otherwise(agree / F.size(either))
+    """Share of the places in which two fingerprints agree; two empty texts are alike."""
+    agree = F.size(F.filter(F.zip_with(one, other, lambda a, b: a == b), lambda same: same))
+    return F.when(F.greatest(F.size(one), F.size(other)) == 0, 1.0).otherwise(agree / F.greatest(F.size(one), F.size(other)))
 
 
 def as_text(fingerprint: Column) -> Column:
-    """Six hexadecimal digits for each filled bin."""
+    """Six hexadecimal digits for each place."""
     return F.array_join(F.transform(fingerprint, lambda v: F.lpad(F.hex(v), 6, "0")), "")
 
 
@@ -108,14 +124,15 @@ def with_next_text(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     )
 
 
-def edited_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text", bins: int = 128) -> DataFrame:
+def edited_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text", places: int = 64) -> DataFrame:
     """Fingerprints of every text, of its edited form and of the text after it.
 
     The edited form has the last half of the text (rounded down) replaced by as
     much of the start of the next text. Returns ``key, edited_text_hash, n_chars,
     fingerprint, edited_fingerprint, next_fingerprint``; fingerprints are arrays
     for ``likeness`` and ``as_text``. A null text counts as empty and has an
-    empty fingerprint; rows that repeat are kept.
+    empty fingerprint; texts of any length are read whole, rows that repeat are
+    kept, and an empty table gives an empty one.
     """
     half = F.expr("cast(length(text) div 2 as int)")
     rows = with_next_text(docs, key, text).withColumn(
@@ -129,9 +146,9 @@ def edited_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text"
         "part", "place", F.col("form.side").alias("side"), F.explode(F.split("form.body", WORD_BREAK)).alias("term")
     )
     prints = (
-        sampled_words(words, ["part", "place", "side"], bins)
+        sampled_words(words, ["part", "place", "side"], places)
         .groupBy("part", "place")
-        .agg(*(F.sort_array(F.collect_list(F.when(F.col("side") == s, F.col("sample")))).alias(n) for s, n in enumerate(["fingerprint", "edited_fingerprint"])))
+        .agg(*(F.max(F.when(F.col("side") == s, F.col("sample"))).alias(n) for s, n in enumerate(["fingerprint", "edited_fingerprint"])))
         .withColumn("next_fingerprint", F.lead("fingerprint").over(Window.partitionBy("part").orderBy("place")))
     )
     facts = rows.filter("guest = 0").select(

@@ -188,29 +188,32 @@ def ancestor_walk(tips: DataFrame, jumps: JumpTables) -> DataFrame:
     return expand_ancestors(starts, jumps, "tip_pos")
 
 
-def root_first_chains(walk: DataFrame, registry: DataFrame, min_length: int = 2) -> DataFrame:
-    """``tip_pos, step, pos, root``: walks reversed so the root has step 0.
-
-    Walks with fewer than ``min_length`` rows are dropped. The walk length and
-    root are aggregated per tip (map-side), then joined back, so one very long
-    walk does not have to sit in one window partition.
-    """
+def chain_ends(walk: DataFrame, registry: DataFrame, min_length: int = 2) -> DataFrame:
+    """``tip_pos, top, root``: the root of each walk of ``min_length`` rows or more, and its hop."""
     per_tip = (
         walk.groupBy("tip_pos")
         .agg(F.max("hop").alias("__top"), F.max_by("pos", "hop").alias("__root_pos"))
         .where(F.col("__top") + 1 >= min_length)
     )
     roots = registry.select(F.col("pos").alias("__root_pos"), F.col("reference").alias("root"))
-    per_tip = per_tip.join(roots, "__root_pos").select("tip_pos", "__top", "root")
-    return walk.join(per_tip, "tip_pos").select(
-        "tip_pos", (F.col("__top") - F.col("hop")).alias("step"), "pos", "root"
+    return per_tip.join(roots, "__root_pos").select("tip_pos", F.col("__top").alias("top"), "root")
+
+
+def root_first_chains(walk: DataFrame, ends: DataFrame) -> DataFrame:
+    """``tip_pos, step, pos, root``: walks reversed so the root has step 0.
+
+    Walks that are not among the :func:`chain_ends` are dropped. Those were aggregated
+    per tip (map-side) and are joined back, so one very long walk does not have to sit
+    in one window partition.
+    """
+    return walk.join(ends, "tip_pos").select(
+        "tip_pos", (F.col("top") - F.col("hop")).alias("step"), "pos", "root"
     )
 
 
-def chain_numbers(chain_rows: DataFrame) -> DataFrame:
+def chain_numbers(ends: DataFrame) -> DataFrame:
     """``tip_pos, chain_no``: chains numbered from 1 in tip order, across all roots."""
-    tips = chain_rows.select("tip_pos").distinct()
-    return global_row_index(tips, ["tip_pos"], "__n").select(
+    return global_row_index(ends.select("tip_pos"), ["tip_pos"], "__n").select(
         "tip_pos", (F.col("__n") + 1).alias("chain_no")
     )
 

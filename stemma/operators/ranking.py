@@ -5,9 +5,9 @@ partitioned by a hot key puts that key's rows in one task. The helpers here
 number rows and carry values forward with work spread over many tasks:
 
 - :func:`global_row_index` sorts by range (so a hot key is split between
-  partitions), checkpoints the sorted data so the sampled range bounds cannot
-  change between passes, counts each partition and adds the partition's offset
-  to each row's position inside it. The driver only sees one count per
+  partitions), stores the sorted data with each row's place so the sampled range
+  bounds cannot change between passes, counts each partition and adds the
+  partition's offset to each row's position inside it. The driver only sees one count per
   partition.
 - :func:`group_row_index` numbers rows within groups from a global index,
   without a per-group window.
@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stemma.context import checkpoint, default_partitions, materialize
+from stemma.context import default_partitions, materialize
 
 _LOCAL_BITS = 33
 
@@ -41,13 +41,14 @@ def global_row_index(
     """Add ``name``: the 0-based position of each row in the total ``order``.
 
     ``order`` must be a total order (end it with a unique column); rows that
-    tie get distinct, arbitrary positions.
+    tie get distinct, arbitrary positions. The result is a stored table, so
+    later steps read only the columns they use.
     """
     spark = df.sparkSession
     n = num_partitions or default_partitions(spark)
     cols = [_as_column(c) for c in order]
-    ranged = checkpoint(df.repartitionByRange(n, *cols).sortWithinPartitions(*cols))
-    tagged = ranged.withColumn("__mid", F.monotonically_increasing_id())
+    ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    tagged = materialize(ranged.withColumn("__mid", F.monotonically_increasing_id()), "ranked")
     part = F.shiftright(F.col("__mid"), _LOCAL_BITS)
     counts = dict(
         (r[0], r[1])
@@ -58,7 +59,7 @@ def global_row_index(
         offsets.append(total)
         total += counts.get(p, 0)
     if not offsets:
-        return ranged.withColumn(name, F.lit(None).cast("bigint"))
+        return tagged.withColumn(name, F.lit(None).cast("bigint")).drop("__mid")
     local = F.col("__mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), (part + 1).cast("int"))
     return tagged.withColumn(name, offset + local).drop("__mid")

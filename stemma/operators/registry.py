@@ -39,12 +39,11 @@ def reference_of(kind: str | Column = "kind") -> Column:
     return F.when(k.isin("coded", "ct_coded"), coded_reference()).when(k == "study", study_reference())
 
 
-def kind_disagreements(sheet_rows: DataFrame) -> DataFrame:
+def kind_disagreements(headers: DataFrame) -> DataFrame:
     """``problem``: one row per non-key column name that some registry kind lacks."""
     names = F.transform("header", column_name_of_header)
     per_kind = (
-        header_rows(sheet_rows)
-        .select(kind_of("file").alias("kind"), F.explode(names).alias("name"))
+        headers.select(kind_of("file").alias("kind"), F.explode(names).alias("name"))
         .where(F.col("kind").isin(*KIND_RANK))
     )
     key_part = F.lit(False)
@@ -60,19 +59,20 @@ def kind_disagreements(sheet_rows: DataFrame) -> DataFrame:
     )
 
 
-def validate_workbooks(sheet_rows: DataFrame) -> None:
+def validate_workbooks(sheet_rows: DataFrame, headers: DataFrame | None = None) -> None:
     """Fail before ingest on a workbook that is not ok or on kinds that disagree.
 
     A workbook is not ok when its kind folder is unknown or its header lacks
     a required name. Both checks read headers only and run as one job.
     """
-    bad_books = workbook_header_check(sheet_rows, count_rows=False).where(~F.col("ok")).select(
+    headers = header_rows(sheet_rows) if headers is None else headers
+    bad_books = workbook_header_check(sheet_rows, count_rows=False, headers=headers).where(~F.col("ok")).select(
         F.concat(
             F.lit("workbook "), F.col("file"), F.lit(" (kind "), F.coalesce("kind", F.lit("?")),
             F.lit(") lacks "), F.array_join("missing", ", "),
         ).alias("problem")
     )
-    found = bad_books.unionByName(kind_disagreements(sheet_rows))
+    found = bad_books.unionByName(kind_disagreements(headers))
     shown = [r["problem"] for r in found.limit(10).collect()]
     if shown:
         raise ValueError(f"{found.count()} problems, of which {len(shown)} are shown: " + "; ".join(shown))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from stemma.context import materialize
 from stemma.operators import lineage as L
 from stemma.operators.registry import DEFAULT_TARGET_PATTERN, build_registry, validate_workbooks
-from stemma.sources.sheets import sheet_table
+from stemma.sources.sheets import header_rows, sheet_table
 
 REGISTRY_COLUMNS = [
     "id",
@@ -60,13 +60,17 @@ class LineagePlan:
     def walk(self) -> DataFrame:
         return L.ancestor_walk(self.tips, self.jumps)
 
+    @cached_property
+    def chain_ends(self) -> DataFrame:
+        return materialize(L.chain_ends(self.walk, self.registry, self.min_length), "chain-ends")
+
     @cached_property
     def chain_rows(self) -> DataFrame:
-        return L.root_first_chains(self.walk, self.registry, self.min_length)
+        return L.root_first_chains(self.walk, self.chain_ends)
 
     @cached_property
     def chain_numbers(self) -> DataFrame:
-        return L.chain_numbers(self.chain_rows)
+        return L.chain_numbers(self.chain_ends)
 
     @cached_property
     def chains(self) -> DataFrame:
@@ -104,7 +108,8 @@ def plan_lineage(
     unknown or whose header lacks a required name, and when the kinds
     disagree on their non-key column names.
     """
+    headers = materialize(header_rows(sheet_rows), "header-rows")
     if validate:
-        validate_workbooks(sheet_rows)
-    registry = build_registry(sheet_table(sheet_rows), pattern, keep_key_parts=keep_key_parts)
+        validate_workbooks(sheet_rows, headers)
+    registry = build_registry(sheet_table(sheet_rows, headers), pattern, keep_key_parts=keep_key_parts)
     return LineagePlan(registry=registry, min_length=min_length)

@@ -134,32 +134,37 @@ def header_positions(headers: DataFrame) -> DataFrame:
     )
 
 
-def sheet_table(sheet_rows: DataFrame) -> DataFrame:
+def sheet_table(sheet_rows: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Named registry fields of every first-sheet data row.
 
     One row per data row (``row_no`` above the header row); ``kind`` is the
     file's parent folder. A blank cell is null; other text is kept exactly.
     A column whose name is absent from a file's header is null for that file.
+    ``headers`` are the :func:`header_rows`, if the caller has stored them.
     """
-    data = first_sheet(sheet_rows).where(F.col("row_no") > HEADER_ROW).select("file", "row_no", "cells")
+    data = (
+        first_sheet(sheet_rows)
+        .where(F.col("row_no") > HEADER_ROW)
+        .select("file", "row_no", "cells")
+        # repeats are rare, so rows are dealt out before they are compared, and while they are one column
+        .repartition("file", "row_no")
+        .dropDuplicates(["file", "row_no"])
+    )
     # stored, so that Spark can split the rows of a hot workbook when it joins them
-    positions = materialize(header_positions(header_rows(sheet_rows)), "headers")
+    positions = materialize(header_positions(header_rows(sheet_rows) if headers is None else headers), "headers")
     joined = data.join(positions, "file", "left")
     fields = []
     for c in FIELD_COLUMNS:
         pos = F.col(f"__p_{c}")
         cell = F.when(pos > 0, F.get(F.col("cells"), pos - 1))
         fields.append(F.nullif(cell, F.lit("")).alias(c))
-    return (
-        joined.select("file", "row_no", kind_of("file").alias("kind"), *fields)
-        .dropDuplicates(["file", "row_no"])
-    )
+    return joined.select("file", "row_no", kind_of("file").alias("kind"), *fields)
 
 
-def workbook_header_check(sheet_rows: DataFrame, count_rows: bool = True) -> DataFrame:
+def workbook_header_check(sheet_rows: DataFrame, count_rows: bool = True, headers: DataFrame | None = None) -> DataFrame:
     """One row per workbook: its kind, the required header names it lacks, its data rows, ok."""
     files = sheet_rows.select("file").distinct().withColumn("kind", kind_of("file"))
-    headers = header_rows(sheet_rows)
+    headers = header_rows(sheet_rows) if headers is None else headers
     if count_rows:
         data_rows = (
             first_sheet(sheet_rows)

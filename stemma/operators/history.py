@@ -45,6 +45,10 @@ COMMIT_COLUMNS = [
 ]
 
 
+# A chain's steps fit these bits, and the numbers of all chains the others.
+_STEP_BITS = 31
+
+
 def first_chain_of_root(chains: DataFrame) -> DataFrame:
     """``root, first_chain_no``, stored: Spark can split a hot root's rows where they are
     joined to a table, but not where they are joined to an aggregate."""
@@ -56,15 +60,17 @@ def new_versions(chains: DataFrame) -> DataFrame:
 
     Rows are ordered by ``(chain_no, step)`` within a root, so the first chain
     is kept whole and a later chain keeps only versions after it leaves the
-    earlier ones.
+    earlier ones. Both numbers are compared as one, which Spark aggregates
+    without sorting the rows.
     """
-    first = F.min(F.struct("chain_no", "step", "pos")).alias("__first")
-    return chains.groupBy("root", "reference").agg(first).select(
+    place = F.shiftleft(F.col("chain_no").cast("bigint"), _STEP_BITS) + F.col("step")
+    found = chains.groupBy("root", "reference").agg(F.min(place).alias("__at"), F.min_by("pos", place).alias("pos"))
+    return found.select(
         "root",
-        F.col("__first.chain_no").alias("chain_no"),
-        F.col("__first.step").alias("step"),
+        F.shiftright("__at", _STEP_BITS).alias("chain_no"),
+        F.col("__at").bitwiseAND(F.lit((1 << _STEP_BITS) - 1)).alias("step"),
         "reference",
-        F.col("__first.pos").alias("pos"),
+        "pos",
     )
 
 
@@ -242,7 +248,7 @@ def commit_graph(
     numbered = group_row_index(versions, ["root"], ["chain_no", "step"], "seq", start=1)
     opens = numbered.groupBy("root", "chain_no").agg(F.min("seq").alias("__open"))
     first_chain = first_chain_of_root(chains)
-    branches = branch_points(chains, versions, first_chain)
+    branches = branch_points(chains, numbered, first_chain)
     commit_of = numbered.select("root", F.col("reference").alias("fork_reference"), F.col("seq").alias("__fork_seq"))
     fields = commit_defaults(version_fields(chains, numbered, first_chain), normalize)
     fields = with_author_email(fields, domain, normalize)

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,10 +129,26 @@ def read_members(archive: zipfile.ZipFile) -> Iterator[tuple[zipfile.ZipInfo, by
         yield info, archive.read(info)
 
 
-def _member_rows(path: str, content: bytes, keep_content: bool) -> Iterator[dict]:
+def checked_members(content: bytes, held_bytes: int = 16 << 20) -> Iterable[tuple[zipfile.ZipInfo, bytes]] | None:
+    """What :func:`read_members` gives, or None for an unreadable archive.
+
+    Members that take up to ``held_bytes`` together are unpacked once, for the check
+    and for the caller. A larger archive is checked first and then read again.
+    """
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        if sum(info.file_size for info in archive.infolist()) <= held_bytes:
+            return {info.filename: (info, archive.read(info)) for info in archive.infolist()}.values()
+    except Exception:
+        return None
     archive = open_archive(content)
-    yield {"archive": path, "readable": archive is not None}
-    for info, data in read_members(archive) if archive else ():
+    return read_members(archive) if archive else None
+
+
+def _member_rows(path: str, content: bytes, keep_content: bool) -> Iterator[dict]:
+    found = checked_members(content)
+    yield {"archive": path, "readable": found is not None}
+    for info, data in found or ():
         name = info.filename
         is_dir = name.endswith("/")
         is_ignore = not is_dir and name.rsplit("/", 1)[-1] == IGNORE_FILE

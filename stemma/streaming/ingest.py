@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stemma.context import default_partitions
 from stemma.operators.registry import DEFAULT_TARGET_PATTERN, build_registry
 from stemma.plans.prepare import REGISTRY_COLUMNS
 from stemma.sources import archives as Z
@@ -112,8 +113,13 @@ ARCHIVE_DIGEST_COLUMNS = ["archive", "entry_path", "size", "blob_id"]
 
 
 def archive_digest_rows(archive_files: DataFrame) -> DataFrame:
-    """``archive, entry_path, size, blob_id`` of every file member of every readable archive."""
-    expanded = Z.expand_archives(archive_files)
+    """``archive, entry_path, size, blob_id`` of every file member of every readable archive.
+
+    Archives are dealt out first: those of one batch may lie in a single file, which
+    one task would expand alone.
+    """
+    n = default_partitions(archive_files.sparkSession)
+    expanded = Z.expand_archives(archive_files.repartition(n, "path"))
     return (
         Z.members(expanded)
         .where(~F.col("is_dir"))

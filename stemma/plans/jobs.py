@@ -431,9 +431,9 @@ def blob_store(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each distinct file content once (contents stored once too)."""
     from stemma.sources.stores import write_blob_store
 
-    files = _archives(spark, source_dir)
-    write_blob_store(files, scratch_folder(spark, "blob_store"))
-    return P.blob_store(_snapshots(spark, source_dir).kept)
+    plan = _snapshots(spark, source_dir)
+    write_blob_store(plan.archives, scratch_folder(spark, "blob_store"), plan.expanded, plan.kept)
+    return P.blob_store(plan.kept)
 
 
 def archive_match(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -219,13 +219,18 @@ def write_history(plan, out: str) -> StoredHistory:
     )
 
 
-def write_blob_store(archives: DataFrame, path: str) -> DataFrame:
-    """Store each distinct kept file content once: ``blob_id, size, content``."""
+def write_blob_store(archives: DataFrame, path: str, expanded: DataFrame | None = None, kept: DataFrame | None = None) -> DataFrame:
+    """Store each distinct kept file content once: ``blob_id, size, content``.
+
+    ``expanded`` and ``kept`` are the archives' members and kept files, if the caller has stored them.
+    """
     from stemma.operators.snapshots import ignore_filter, project_root, snapshot_paths
     from stemma.sources.archives import expand_archives, members, read_blobs
 
-    expanded = materialize(expand_archives(archives), "members")
-    files = members(expanded)
-    kept = ignore_filter(snapshot_paths(files, project_root(files)))
+    if expanded is None:
+        expanded = materialize(expand_archives(archives), "members")
+    if kept is None:
+        files = members(expanded)
+        kept = ignore_filter(snapshot_paths(files, project_root(files)))
     blobs = read_blobs(archives, expanded, kept, lambda data: (len(data), data), "size long, content binary")
     return write_table(blobs, path)

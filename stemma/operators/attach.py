@@ -11,22 +11,37 @@ from stemma.operators.ranking import fill_forward
 # Sentinel standing for "no archive" in join keys (archive paths are never empty).
 NO_ARCHIVE = ""
 
+# References are told from other parts of a path by their first characters, unless these vary too much.
+_BEGINNING = 2
+_MOST_BEGINNINGS = 2000
+
 
 def _cut(text, n: int):
     """Lambda for ``transform``: the substring of ``text`` of length ``n`` at a position."""
     return lambda i: F.substring(text, i, F.lit(n))
 
 
-def _substring_index(paths: DataFrame, lengths: list[int]) -> DataFrame:
-    """``sub, archive``: the smallest path containing each substring of a wanted length."""
+def _begins_with(text, beginnings: list[str], n: int):
+    """Lambda for ``filter``: whether one of ``beginnings``, all ``n`` long, stands at a position."""
+    return lambda i: F.substring(text, i, F.lit(n)).isin(beginnings)
+
+
+def _substring_index(paths: DataFrame, beginnings: dict[int, list[str]]) -> DataFrame:
+    """``sub, archive``: the smallest path containing each substring that may be a reference.
+
+    ``beginnings`` has the first characters of the references of each length. Most places
+    in a path begin none, so their substrings are never made.
+    """
     p = F.col("path")
     parts = []
-    for n in lengths:
+    for n, known in beginnings.items():
         starts = F.when(
             F.length(p) >= F.lit(n), F.sequence(F.lit(1), F.length(p) - F.lit(n) + 1)
         ).otherwise(F.array().cast("array<int>"))
+        if len(known) <= _MOST_BEGINNINGS:
+            starts = F.filter(starts, _begins_with(p, known, min(n, _BEGINNING)))
         parts.append(F.transform(starts, _cut(p, n)))
-    subs = F.array_distinct(F.flatten(F.array(*parts)))
+    subs = F.array_distinct(F.flatten(F.array(*parts))) if parts else F.array().cast("array<string>")
     return (
         paths.select("path", F.explode(subs).alias("sub"))
         .groupBy("sub")
@@ -42,8 +57,10 @@ def match_references_substring(references: DataFrame, paths: DataFrame) -> DataF
     the references.
     """
     refs = references.select("reference").distinct()
-    lengths = sorted(r[0] for r in refs.select(F.length("reference")).distinct().collect() if r[0])
-    index = _substring_index(paths, lengths)
+    begun = refs.select(F.length("reference").alias("n"), F.substring("reference", 1, _BEGINNING).alias("begin"))
+    # no more beginnings reach the driver than are used
+    few = begun.where("n > 0").groupBy("n").agg(F.slice(F.array_sort(F.collect_set("begin")), 1, _MOST_BEGINNINGS + 1))
+    index = _substring_index(paths, dict(sorted(few.collect())))
     found = refs.join(index, refs["reference"] == index["sub"]).select("reference", "archive")
     return refs.join(found, "reference", "left")
 

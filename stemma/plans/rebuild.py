@@ -69,7 +69,7 @@ class HistoryPlan:
 
     @cached_property
     def project_roots(self) -> DataFrame:
-        return S.project_root(self.members)
+        return materialize(S.project_root(self.members), "project-roots")
 
     @cached_property
     def snapshot(self) -> DataFrame:
@@ -77,7 +77,7 @@ class HistoryPlan:
 
     @cached_property
     def rules(self) -> DataFrame:
-        return S.ignore_rules(self.snapshot)
+        return materialize(S.ignore_rules(self.snapshot), "ignore-rules")
 
     @cached_property
     def kept(self) -> DataFrame:
@@ -89,7 +89,7 @@ class HistoryPlan:
 
     @cached_property
     def own_archive(self) -> DataFrame:
-        return A.archive_match(self.graph, self.readable.select("path"), self.match)
+        return materialize(A.archive_match(self.graph, self.readable.select("path"), self.match), "own-archives")
 
     @cached_property
     def filled(self) -> DataFrame:

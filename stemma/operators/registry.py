@@ -113,9 +113,12 @@ def target_rejects(df: DataFrame, pattern: str = DEFAULT_TARGET_PATTERN) -> Data
     return df.where(~F.coalesce(F.col("target").rlike(pattern), F.lit(False)))
 
 
-def assign_ids(df: DataFrame) -> DataFrame:
-    """``id``: dense from 0 in source order (kind rank, file, row number)."""
-    return global_row_index(df, ["source_rank", "file", "row_no"], "id")
+def assign_ids(df: DataFrame, distinct: bool = False) -> DataFrame:
+    """``id``: dense from 0 in source order (kind rank, file, row number).
+
+    With ``distinct``, a row that was delivered twice is kept once.
+    """
+    return global_row_index(df, ["source_rank", "file", "row_no"], "id", distinct=distinct)
 
 
 def recency_order(numeric: bool = False) -> list[Column]:
@@ -139,10 +142,14 @@ def build_registry(
     pattern: str = DEFAULT_TARGET_PATTERN,
     keep_key_parts: bool = False,
     numeric_dates: bool = False,
+    distinct: bool = False,
 ) -> DataFrame:
-    """Filtered registry with ``id`` and ``pos`` from a sheet table (or CSV scan)."""
+    """Filtered registry with ``id`` and ``pos`` from a sheet table (or CSV scan).
+
+    ``distinct`` keeps a row that was delivered twice once.
+    """
     kept = target_filter(union_registries(table, keep_key_parts), pattern)
-    return recency_sort(assign_ids(kept), numeric_dates)
+    return recency_sort(assign_ids(kept, distinct), numeric_dates)
 
 
 def repair_orphans(registry: DataFrame) -> DataFrame:

@@ -111,5 +111,10 @@ def plan_lineage(
     headers = materialize(header_rows(sheet_rows), "header-rows")
     if validate:
         validate_workbooks(sheet_rows, headers)
-    registry = build_registry(sheet_table(sheet_rows, headers), pattern, keep_key_parts=keep_key_parts)
+    registry = build_registry(
+        sheet_table(sheet_rows, headers, distinct=False),
+        pattern,
+        keep_key_parts=keep_key_parts,
+        distinct=True,
+    )
     return LineagePlan(registry=registry, min_length=min_length)

@@ -134,22 +134,19 @@ def header_positions(headers: DataFrame) -> DataFrame:
     )
 
 
-def sheet_table(sheet_rows: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+def sheet_table(sheet_rows: DataFrame, headers: DataFrame | None = None, distinct: bool = True) -> DataFrame:
     """Named registry fields of every first-sheet data row.
 
     One row per data row (``row_no`` above the header row); ``kind`` is the
     file's parent folder. A blank cell is null; other text is kept exactly.
     A column whose name is absent from a file's header is null for that file.
-    ``headers`` are the :func:`header_rows`, if the caller has stored them.
+    ``headers`` are the :func:`header_rows`, if the caller has stored them. Without
+    ``distinct``, rows that were delivered twice are left to the caller.
     """
-    data = (
-        first_sheet(sheet_rows)
-        .where(F.col("row_no") > HEADER_ROW)
-        .select("file", "row_no", "cells")
+    data = first_sheet(sheet_rows).where(F.col("row_no") > HEADER_ROW).select("file", "row_no", "cells")
+    if distinct:
         # repeats are rare, so rows are dealt out before they are compared, and while they are one column
-        .repartition("file", "row_no")
-        .dropDuplicates(["file", "row_no"])
-    )
+        data = data.repartition("file", "row_no").dropDuplicates(["file", "row_no"])
     # stored, so that Spark can split the rows of a hot workbook when it joins them
     positions = materialize(header_positions(header_rows(sheet_rows) if headers is None else headers), "headers")
     joined = data.join(positions, "file", "left")

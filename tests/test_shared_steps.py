@@ -79,3 +79,9 @@ def test_first_versions_of_long_chains_in_late_numbers(spark):
     kept = new_versions(chains)
     assert "SortAggregate" not in kept._jdf.queryExecution().toString()
     assert {tuple(r[c] for c in chains.columns) for r in kept.collect()} == {rows[0], rows[1], rows[3]}
+
+
+def test_repeated_rows_are_dropped_while_they_are_ranked(spark):
+    rows = spark.range(100).select((F.col("id") % 40).alias("k"), F.lit("text").alias("wide"))
+    ranked = global_row_index(rows, ["k"], "n", distinct=True)
+    assert sorted((r["k"], r["n"]) for r in ranked.collect()) == [(k, k) for k in range(40)]

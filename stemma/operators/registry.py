@@ -31,6 +31,8 @@ DEFAULT_TARGET_PATTERN = "SD CT"
 ALL_KEY_PARTS = ["software_pn", "version", "prefix", "number"]
 # Registry fields that remain once the key parts are replaced by the reference.
 COMMON_FIELDS = [c for c in FIELD_COLUMNS if c not in ALL_KEY_PARTS]
+# Registry fields that chains and commits are made from.
+CHAIN_FIELDS = ["reference", "based_on", "creation_date", "target", "author", "comments"]
 
 
 def reference_of(kind: str | Column = "kind") -> Column:
@@ -143,13 +145,18 @@ def build_registry(
     keep_key_parts: bool = False,
     numeric_dates: bool = False,
     distinct: bool = False,
+    chain_fields_only: bool = False,
 ) -> DataFrame:
     """Filtered registry with ``id`` and ``pos`` from a sheet table (or CSV scan).
 
-    ``distinct`` keeps a row that was delivered twice once.
+    ``distinct`` keeps a row that was delivered twice once. With ``chain_fields_only``,
+    the other fields are not carried through the two sorts.
     """
     kept = target_filter(union_registries(table, keep_key_parts), pattern)
-    return recency_sort(assign_ids(kept, distinct), numeric_dates)
+    if not chain_fields_only:
+        return recency_sort(assign_ids(kept, distinct), numeric_dates)
+    numbered = assign_ids(kept.select("source_rank", "file", "row_no", *CHAIN_FIELDS), distinct)
+    return recency_sort(numbered.select("id", *CHAIN_FIELDS), numeric_dates)
 
 
 def repair_orphans(registry: DataFrame) -> DataFrame:

@@ -47,9 +47,12 @@ def _lineage(spark: SparkSession, source_dir: str, **kw) -> LineagePlan:
     return plan_lineage(_sheet_rows(spark, source_dir), **kw)
 
 
+def _chains(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _lineage(spark, source_dir, chain_fields_only=True).chains
+
+
 def _history(spark: SparkSession, source_dir: str, **kw) -> HistoryPlan:
-    plan = _lineage(spark, source_dir)
-    return HistoryPlan(chains=plan.chains, archives=_archives(spark, source_dir), **kw)
+    return HistoryPlan(chains=_chains(spark, source_dir), archives=_archives(spark, source_dir), **kw)
 
 
 def _replace(spark: SparkSession, out: str, write: Callable[[str], object]) -> None:
@@ -201,7 +204,7 @@ def chain_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def chain_label_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Label of every chain."""
-    chains = _lineage(spark, source_dir).chains
+    chains = _chains(spark, source_dir)
     return chains.where(F.col("step") == 0).select("chain_no", "root", chain_label("root", "chain_no").alias("chain_label"))
 
 
@@ -295,7 +298,7 @@ def descendants_of_reference(spark: SparkSession, source_dir: str, reference: st
 
 def lineage_depth_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number of chains of each length."""
-    return P.lineage_depth_histogram(_lineage(spark, source_dir).chains)
+    return P.lineage_depth_histogram(_chains(spark, source_dir))
 
 
 def latest_version_per_product(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -308,16 +311,16 @@ def latest_version_per_product(spark: SparkSession, source_dir: str) -> DataFram
 
 def new_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Versions each family commits."""
-    return H.new_versions(_lineage(spark, source_dir).chains)
+    return H.new_versions(_chains(spark, source_dir))
 
 
 def new_versions_substring(spark: SparkSession, source_dir: str) -> DataFrame:
     """Versions committed under the containment visited test."""
-    return H.new_versions_substring(_lineage(spark, source_dir).chains)
+    return H.new_versions_substring(_chains(spark, source_dir))
 
 
 def _fields(spark: SparkSession, source_dir: str, normalize: bool = False) -> DataFrame:
-    chains = _lineage(spark, source_dir).chains
+    chains = _chains(spark, source_dir)
     return H.commit_defaults(H.version_fields(chains, H.new_versions(chains)), normalize)
 
 
@@ -346,25 +349,25 @@ def author_email_job(spark: SparkSession, source_dir: str, domain: str = DEFAULT
 
 def branch_points(spark: SparkSession, source_dir: str) -> DataFrame:
     """Branch name and fork version of every chain with a new version."""
-    chains = _lineage(spark, source_dir).chains
+    chains = _chains(spark, source_dir)
     return H.branch_points(chains, H.new_versions(chains))
 
 
 def initial_commit(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 'First init' commit of every family."""
-    return H.initial_commits(_lineage(spark, source_dir).chains).select(
+    return H.initial_commits(_chains(spark, source_dir)).select(
         "root", "seq", "parent_seq", "message", "author_name", "author_email", "commit_time"
     )
 
 
 def commit_graph(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every family's commits."""
-    return H.commit_graph(_lineage(spark, source_dir).chains)
+    return H.commit_graph(_chains(spark, source_dir))
 
 
 def history_refs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tags, heads and default branch of every family."""
-    return H.history_refs(H.commit_graph(_lineage(spark, source_dir).chains))
+    return H.history_refs(H.commit_graph(_chains(spark, source_dir)))
 
 
 # Archives -----------------------------------------------------------------
@@ -484,7 +487,7 @@ def shared_family_contents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def branch_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each branch parts from its family's first branch, and the versions each has alone."""
-    return C.branch_divergence(materialize(H.commit_graph(_lineage(spark, source_dir).chains), "commits"))
+    return C.branch_divergence(materialize(H.commit_graph(_chains(spark, source_dir)), "commits"))
 
 
 def line_changes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -536,9 +539,8 @@ def replay_family(spark: SparkSession, source_dir: str, selector: str = HOT_ROOT
     """
     from stemma.sources.stores import write_history
 
-    plan = _lineage(spark, source_dir)
     archives = _archives(spark, source_dir)
-    chains = select_chains(plan.chains, selector)
+    chains = select_chains(_chains(spark, source_dir), selector)
     history = HistoryPlan(chains=chains, archives=archives, seed=seed)
     if seed is None:
         history.seed = history.readable.where(F.col("path").contains(selector)).agg(F.min("path")).first()[0]
@@ -574,12 +576,12 @@ def largest_blobs_top_k(spark: SparkSession, source_dir: str, k: int = 10) -> Da
 
 def author_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Commits, families and time span of every author email."""
-    return P.author_activity(H.commit_graph(_lineage(spark, source_dir).chains))
+    return P.author_activity(H.commit_graph(_chains(spark, source_dir)))
 
 
 def commit_time_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Commits dated before their parent commit."""
-    return P.commit_time_anomalies(H.commit_graph(_lineage(spark, source_dir).chains))
+    return P.commit_time_anomalies(H.commit_graph(_chains(spark, source_dir)))
 
 
 def history_consistency_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -663,7 +665,7 @@ def chain_sink(spark: SparkSession, source_dir: str, out: str | None = None) ->
     """Chains stored grouped by root; all of them read back."""
     from stemma.sources.stores import write_chains
 
-    chains = _lineage(spark, source_dir).chains
+    chains = _chains(spark, source_dir)
     out = out or scratch_folder(spark, "chain_sink")
     _replace(spark, out, lambda folder: write_chains(chains, f"{folder}/chains"))
     return read_published(spark, out, "chains")
@@ -675,7 +677,7 @@ def chain_scan(spark: SparkSession, source_dir: str, text: str = HOT_ROOT) -> Da
     from stemma.sources.stores import write_chains
 
     out = scratch_folder(spark, "chain_scan")
-    write_chains(_lineage(spark, source_dir).chains, out)
+    write_chains(_chains(spark, source_dir), out)
     return scan(spark, out, text)
 
 

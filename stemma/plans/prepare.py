@@ -101,12 +101,14 @@ def plan_lineage(
     min_length: int = 2,
     keep_key_parts: bool = False,
     validate: bool = True,
+    chain_fields_only: bool = False,
 ) -> LineagePlan:
     """Registry and lineage of decoded workbook rows.
 
     With ``validate`` the job first fails on workbooks whose kind folder is
     unknown or whose header lacks a required name, and when the kinds
-    disagree on their non-key column names.
+    disagree on their non-key column names. ``chain_fields_only`` is for callers that
+    read the chains and not the registry's other fields.
     """
     headers = materialize(header_rows(sheet_rows), "header-rows")
     if validate:
@@ -116,5 +118,6 @@ def plan_lineage(
         pattern,
         keep_key_parts=keep_key_parts,
         distinct=True,
+        chain_fields_only=chain_fields_only,
     )
     return LineagePlan(registry=registry, min_length=min_length)

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from stemma.operators.attach import match_references_substring
 from stemma.operators.history import new_versions
 from stemma.operators.ranking import global_row_index
+from stemma.operators.registry import CHAIN_FIELDS
+from stemma.plans.prepare import plan_lineage
 from stemma.plans.rebuild import HistoryPlan
 from stemma.sources.archives import _member_rows
+from stemma.sources.tables import read_table
 from stemma.streaming.ingest import archive_digest_rows
 
 
@@ -85,3 +88,10 @@ def test_repeated_rows_are_dropped_while_they_are_ranked(spark):
     rows = spark.range(100).select((F.col("id") % 40).alias("k"), F.lit("text").alias("wide"))
     ranked = global_row_index(rows, ["k"], "n", distinct=True)
     assert sorted((r["k"], r["n"]) for r in ranked.collect()) == [(k, k) for k in range(40)]
+
+
+def test_chains_are_made_without_the_other_registry_fields(spark, odd_dir):
+    rows = read_table(spark, odd_dir, "sheet_rows")
+    lean = plan_lineage(rows, chain_fields_only=True)
+    assert sorted(lean.registry.columns) == sorted(["id", "pos", *CHAIN_FIELDS])
+    assert sorted(map(repr, lean.chains.collect())) == sorted(map(repr, plan_lineage(rows).chains.collect()))

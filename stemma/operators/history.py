@@ -15,7 +15,7 @@ relational questions:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stemma.context import materialize
@@ -55,16 +55,19 @@ def first_chain_of_root(chains: DataFrame) -> DataFrame:
     return materialize(chains.groupBy("root").agg(F.min("chain_no").alias("first_chain_no")), "first-chains")
 
 
+def _place() -> Column:
+    """A row's chain number and step as one number, which Spark aggregates without sorting the rows."""
+    return F.shiftleft(F.col("chain_no").cast("bigint"), _STEP_BITS) + F.col("step")
+
+
 def new_versions(chains: DataFrame) -> DataFrame:
     """``root, chain_no, step, reference, pos``: first row of each ``(root, reference)``.
 
     Rows are ordered by ``(chain_no, step)`` within a root, so the first chain
     is kept whole and a later chain keeps only versions after it leaves the
-    earlier ones. Both numbers are compared as one, which Spark aggregates
-    without sorting the rows.
+    earlier ones.
     """
-    place = F.shiftleft(F.col("chain_no").cast("bigint"), _STEP_BITS) + F.col("step")
-    found = chains.groupBy("root", "reference").agg(F.min(place).alias("__at"), F.min_by("pos", place).alias("pos"))
+    found = chains.groupBy("root", "reference").agg(F.min(_place()).alias("__at"), F.min_by("pos", _place()).alias("pos"))
     return found.select(
         "root",
         F.shiftright("__at", _STEP_BITS).alias("chain_no"),
@@ -145,41 +148,50 @@ def new_versions_substring(chains: DataFrame) -> DataFrame:
     )
 
 
-def branch_points(chains: DataFrame, versions: DataFrame, first_chain: DataFrame | None = None) -> DataFrame:
-    """``root, chain_no, branch, fork_reference`` for each chain with a new version.
-
-    The first chain's branch is named after the root and grows from the
-    initial commit; a later chain's branch is named after its first new
-    version and forks at the version just before it.
-    """
-    first_new = versions.groupBy("root", "chain_no").agg(F.min("step").alias("__first"))
-    first_chain = first_chain or first_chain_of_root(chains)
-    opener = chains.select(
-        "chain_no", F.col("step").alias("__first"), F.col("reference").alias("__opener")
+def _chain_openings(chains: DataFrame, versions: DataFrame, first_chain: DataFrame) -> DataFrame:
+    """``root, chain_no, first_step, on_first_chain, branch, fork_reference`` for each chain with a new version."""
+    first_new = versions.groupBy("root", "chain_no").agg(
+        F.min("step").alias("first_step"), F.min_by("reference", "step").alias("__opener")
     )
     previous = chains.select(
-        "chain_no", (F.col("step") + 1).alias("__first"), F.col("reference").alias("__previous")
+        "chain_no", (F.col("step") + 1).alias("first_step"), F.col("reference").alias("__previous")
     )
     on_first = F.col("chain_no") == F.col("first_chain_no")
     return (
         first_new.join(first_chain, "root")
-        .join(opener, ["chain_no", "__first"])
-        .join(previous, ["chain_no", "__first"], "left")
+        .join(previous, ["chain_no", "first_step"], "left")
         .select(
             "root",
             "chain_no",
+            "first_step",
+            on_first.alias("on_first_chain"),
             F.when(on_first, F.col("root")).otherwise(F.col("__opener")).alias("branch"),
             F.when(on_first, F.lit(None).cast("string")).otherwise(F.col("__previous")).alias("fork_reference"),
         )
     )
 
 
-def version_fields(chains: DataFrame, versions: DataFrame, first_chain: DataFrame | None = None) -> DataFrame:
-    """New versions with the registry fields of their chain row and a first-chain flag."""
+def branch_points(chains: DataFrame, versions: DataFrame) -> DataFrame:
+    """``root, chain_no, branch, fork_reference`` for each chain with a new version.
+
+    The first chain's branch is named after the root and grows from the
+    initial commit; a later chain's branch is named after its first new
+    version and forks at the version just before it.
+    """
+    openings = _chain_openings(chains, versions, first_chain_of_root(chains))
+    return openings.select("root", "chain_no", "branch", "fork_reference")
+
+
+def _with_fields(chains: DataFrame, versions: DataFrame) -> DataFrame:
     fields = chains.select("chain_no", "step", "creation_date", "author", "comments")
+    return versions.join(fields, ["chain_no", "step"])
+
+
+def version_fields(chains: DataFrame, versions: DataFrame) -> DataFrame:
+    """New versions with the registry fields of their chain row and a first-chain flag."""
     return (
-        versions.join(fields, ["chain_no", "step"])
-        .join(first_chain or first_chain_of_root(chains), "root")
+        _with_fields(chains, versions)
+        .join(first_chain_of_root(chains), "root")
         .withColumn("on_first_chain", F.col("chain_no") == F.col("first_chain_no"))
         .drop("first_chain_no")
     )
@@ -244,35 +256,32 @@ def commit_graph(
     A version's parent is the previous new version of its chain, else the
     commit of its chain's fork version, else the initial commit.
     """
-    versions = new_versions(chains)
-    numbered = group_row_index(versions, ["root"], ["chain_no", "step"], "seq", start=1)
-    opens = numbered.groupBy("root", "chain_no").agg(F.min("seq").alias("__open"))
-    first_chain = first_chain_of_root(chains)
-    branches = branch_points(chains, numbered, first_chain)
-    commit_of = numbered.select("root", F.col("reference").alias("fork_reference"), F.col("seq").alias("__fork_seq"))
-    fields = commit_defaults(version_fields(chains, numbered, first_chain), normalize)
-    fields = with_author_email(fields, domain, normalize)
-    parent = (
-        F.when(F.col("seq") > F.col("__open"), F.col("seq") - 1)
-        .when(F.col("__fork_seq").isNotNull(), F.col("__fork_seq"))
-        .otherwise(F.lit(0).cast("bigint"))
-    )
-    versions_out = (
-        fields.join(opens, ["root", "chain_no"])
-        .join(branches, ["root", "chain_no"])
+    versions = new_versions(chains).drop("pos")
+    numbered = materialize(group_row_index(versions, ["root"], ["chain_no", "step"], "seq", start=1), "versions")
+    # a root's first version stands on its first chain
+    first_chain = numbered.where("seq = 1").select("root", F.col("chain_no").alias("first_chain_no"))
+    commit_of = numbered.select("root", F.col("reference").alias("fork_reference"), F.col("seq").alias("fork_seq"))
+    # what holds for a whole chain is found once for the chain, not for each of its versions
+    openings = materialize(
+        _chain_openings(chains, numbered, first_chain)
         .join(commit_of, ["root", "fork_reference"], "left")
-        .select(
-            "root",
-            F.col("seq").cast("bigint").alias("seq"),
-            parent.cast("bigint").alias("parent_seq"),
-            "chain_no",
-            "reference",
-            "branch",
-            commit_message("reference", "comment").alias("message"),
-            "author_name",
-            "author_email",
-            commit_time_of().alias("commit_time"),
-        )
+        .select("root", "chain_no", "first_step", "on_first_chain", "branch", F.coalesce("fork_seq", F.lit(0)).alias("fork_seq")),
+        "chain-openings",
+    )
+    fields = _with_fields(chains, numbered.join(openings, ["root", "chain_no"]))
+    fields = with_author_email(commit_defaults(fields, normalize), domain, normalize)
+    parent = F.when(F.col("step") > F.col("first_step"), F.col("seq") - 1).otherwise(F.col("fork_seq"))
+    versions_out = fields.select(
+        "root",
+        F.col("seq").cast("bigint").alias("seq"),
+        parent.cast("bigint").alias("parent_seq"),
+        "chain_no",
+        "reference",
+        "branch",
+        commit_message("reference", "comment").alias("message"),
+        "author_name",
+        "author_email",
+        commit_time_of().alias("commit_time"),
     )
     return initial_commits(chains, domain, first_chain).unionByName(versions_out)
 

@@ -8,7 +8,7 @@ import zipfile
 from pyspark.sql import functions as F
 
 from stemma.operators.attach import match_references_substring
-from stemma.operators.history import new_versions
+from stemma.operators.history import commit_graph, new_versions
 from stemma.operators.ranking import global_row_index
 from stemma.operators.registry import CHAIN_FIELDS
 from stemma.plans.prepare import plan_lineage
@@ -84,6 +84,24 @@ def test_first_versions_of_long_chains_in_late_numbers(spark):
     assert {tuple(r[c] for c in chains.columns) for r in kept.collect()} == {rows[0], rows[1], rows[3]}
 
 
+def _plan(table) -> str:
+    return table._jdf.queryExecution().optimizedPlan().toString()
+
+
+def _history(spark) -> HistoryPlan:
+    """Versions A, B and C of one family, where C forks from A and has no archive of its own."""
+    steps = [(1, 0, "A"), (1, 1, "B"), (2, 0, "A"), (2, 1, "C")]
+    chains = spark.createDataFrame(
+        [(no, step, "R-A", f"R-A/{no}", step, step, f"R-{name}", None, "41000", "Someone", None, "T") for no, step, name in steps],
+        "chain_no long, step long, root string, chain_label string, pos long, id long, reference string,"
+        " based_on string, creation_date string, author string, comments string, target string",
+    )
+    archives = spark.createDataFrame(
+        [("in/R-B.zip", None, 1, bytearray(_archive("a.c")))], "path string, modification_time timestamp, length long, content binary"
+    )
+    return HistoryPlan(chains=chains, archives=archives)
+
+
 def test_repeated_rows_are_dropped_while_they_are_ranked(spark):
     rows = spark.range(100).select((F.col("id") % 40).alias("k"), F.lit("text").alias("wide"))
     ranked = global_row_index(rows, ["k"], "n", distinct=True)
@@ -95,3 +113,10 @@ def test_chains_are_made_without_the_other_registry_fields(spark, odd_dir):
     lean = plan_lineage(rows, chain_fields_only=True)
     assert sorted(lean.registry.columns) == sorted(["id", "pos", *CHAIN_FIELDS])
     assert sorted(map(repr, lean.chains.collect())) == sorted(map(repr, plan_lineage(rows).chains.collect()))
+
+
+def test_commits_are_made_from_two_readings_of_the_chains(spark):
+    commits = commit_graph(_history(spark).chains)
+    assert _plan(commits).count("LogicalRDD") == 2
+    found = {(r["seq"], r["parent_seq"], r["reference"], r["branch"]) for r in commits.collect()}
+    assert found == {(0, None, None, None), (1, 0, "R-A", "R-A"), (2, 1, "R-B", "R-A"), (3, 1, "R-C", "R-C")}

@@ -110,8 +110,7 @@ def new_versions_substring(chains: DataFrame) -> DataFrame:
     lengths = sorted(
         r[0] for r in chains.select(F.length("reference").alias("n")).distinct().collect() if r[0]
     )
-    occ = F.struct("chain_no", "step")
-    firsts = chains.groupBy("root", "reference").agg(F.min(occ).alias("__eq"))
+    firsts = materialize(chains.groupBy("root", "reference").agg(F.min(_place()).alias("__eq")), "first-places")
     contained = (
         firsts.select("root", "reference", "__eq", F.explode(_substrings("reference", lengths)).alias("__sub"))
         .groupBy("root", "__sub")
@@ -124,7 +123,7 @@ def new_versions_substring(chains: DataFrame) -> DataFrame:
         .join(firsts, ["root", "reference"])
         .join(contained.withColumnRenamed("__sub", "reference"), ["root", "reference"], "left")
     )
-    here = F.struct("chain_no", "step")
+    here = _place()
     on_first = F.col("chain_no") == F.col("first_chain_no")
     skipped = F.when(on_first, F.col("__eq") < here).otherwise(F.col("__by.occ") < here)
     fork_if_skipped = F.when(F.col("__eq") < here, F.col("reference")).otherwise(F.col("__by.ref"))
@@ -132,6 +131,7 @@ def new_versions_substring(chains: DataFrame) -> DataFrame:
         "root", "chain_no", "step", "reference", "pos", on_first.alias("__on_first"),
         skipped.alias("__skipped"), fork_if_skipped.alias("__fork"),
     )
+    judged = materialize(judged, "judged-versions")  # read for the kept rows, their chains and their forks
     kept = judged.where(~F.col("__skipped"))
     opener = kept.where(~F.col("__on_first")).groupBy("root", "chain_no").agg(F.min("step").alias("__open"))
     before = judged.select(

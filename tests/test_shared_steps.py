@@ -8,7 +8,7 @@ import zipfile
 from pyspark.sql import functions as F
 
 from stemma.operators.attach import match_references_substring
-from stemma.operators.history import commit_graph, new_versions
+from stemma.operators.history import commit_graph, new_versions, new_versions_substring
 from stemma.operators.ranking import global_row_index
 from stemma.operators.registry import CHAIN_FIELDS
 from stemma.plans.prepare import plan_lineage
@@ -120,3 +120,9 @@ def test_commits_are_made_from_two_readings_of_the_chains(spark):
     assert _plan(commits).count("LogicalRDD") == 2
     found = {(r["seq"], r["parent_seq"], r["reference"], r["branch"]) for r in commits.collect()}
     assert found == {(0, None, None, None), (1, 0, "R-A", "R-A"), (2, 1, "R-B", "R-A"), (3, 1, "R-C", "R-C")}
+
+
+def test_versions_are_judged_once_for_contained_references(spark):
+    kept = new_versions_substring(_history(spark).chains)
+    assert "LogicalRDD" not in _plan(kept)
+    assert {(r["reference"], r["fork_reference"]) for r in kept.collect()} == {("R-A", None), ("R-B", None), ("R-C", "R-A")}

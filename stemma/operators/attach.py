@@ -193,13 +193,15 @@ def commit_changes(commits: DataFrame, filled: DataFrame, kept: DataFrame) -> Da
             ["root", "parent_seq"],
         )
         .where(F.col("__old") != F.col("__new"))
+        .select("root", "seq", "__old", "__new")
     )
+    pairs = materialize(pairs, "archive-pairs")  # read for the comparison and for its result
     diff = changed_paths(pairs.select("__old", "__new"), kept)
     change = (
         F.when(F.col("old_blob_id").isNull(), F.lit("A"))
         .when(F.col("new_blob_id").isNull(), F.lit("D"))
         .otherwise(F.lit("M"))
     )
-    return pairs.select("root", "seq", "__old", "__new").join(diff, ["__old", "__new"]).select(
+    return pairs.join(diff, ["__old", "__new"]).select(
         "root", "seq", "path", change.alias("change"), "old_blob_id", "new_blob_id"
     )

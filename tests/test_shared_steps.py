@@ -126,3 +126,9 @@ def test_versions_are_judged_once_for_contained_references(spark):
     kept = new_versions_substring(_history(spark).chains)
     assert "LogicalRDD" not in _plan(kept)
     assert {(r["reference"], r["fork_reference"]) for r in kept.collect()} == {("R-A", None), ("R-B", None), ("R-C", "R-A")}
+
+
+def test_changes_pair_commits_with_their_parents_once(spark):
+    changes = _history(spark).changes
+    assert "parent_seq" not in _plan(changes)
+    assert [(r["seq"], r["path"], r["change"]) for r in changes.collect()] == [(2, "a.c", "A"), (3, "a.c", "A")]

@@ -73,7 +73,7 @@ class HistoryPlan:
 
     @cached_property
     def snapshot(self) -> DataFrame:
-        return S.snapshot_paths(self.members, self.project_roots)
+        return materialize(S.snapshot_paths(self.members, self.project_roots).drop("content"), "snapshot")
 
     @cached_property
     def rules(self) -> DataFrame:

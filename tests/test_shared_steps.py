@@ -132,3 +132,9 @@ def test_changes_pair_commits_with_their_parents_once(spark):
     changes = _history(spark).changes
     assert "parent_seq" not in _plan(changes)
     assert [(r["seq"], r["path"], r["change"]) for r in changes.collect()] == [(2, "a.c", "A"), (3, "a.c", "A")]
+
+
+def test_snapshots_are_cut_to_their_project_folder_once(spark):
+    snapshot = _history(spark).snapshot
+    assert "project_root" not in _plan(snapshot)
+    assert [r["path"] for r in snapshot.collect()] == ["a.c"]

@@ -571,7 +571,7 @@ def file_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def largest_blobs_top_k(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """Each family's k largest file contents."""
-    return P.largest_blobs_top_k(_history(spark, source_dir).files, k)
+    return P.largest_blobs_top_k(_history(spark, source_dir).family_files, k)
 
 
 def author_activity(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -108,6 +108,11 @@ class HistoryPlan:
     def files(self) -> DataFrame:
         return A.commit_files(self.filled, self.kept)
 
+    @cached_property
+    def family_files(self) -> DataFrame:
+        """Like ``files``, but an archive that many commits of a family hold counts once."""
+        return A.commit_files(self.filled.dropDuplicates(["root", "archive"]), self.kept)
+
     @cached_property
     def changes(self) -> DataFrame:
         return A.commit_changes(self.graph, self.filled, self.kept)

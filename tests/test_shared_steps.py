@@ -138,3 +138,9 @@ def test_snapshots_are_cut_to_their_project_folder_once(spark):
     snapshot = _history(spark).snapshot
     assert "project_root" not in _plan(snapshot)
     assert [r["path"] for r in snapshot.collect()] == ["a.c"]
+
+
+def test_a_family_s_files_are_listed_once_for_each_archive(spark):
+    history = _history(spark)
+    assert history.files.count() == 2
+    assert [(r["root"], r["path"]) for r in history.family_files.collect()] == [("R-A", "a.c")]

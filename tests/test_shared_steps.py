@@ -14,7 +14,7 @@ from stemma.operators.registry import CHAIN_FIELDS
 from stemma.plans.prepare import plan_lineage
 from stemma.plans.rebuild import HistoryPlan
 from stemma.sources.archives import _member_rows
-from stemma.sources.tables import read_table
+from stemma.sources.sheets import REQUIRED_COMMON_HEADERS
 from stemma.streaming.ingest import archive_digest_rows
 
 
@@ -108,10 +108,18 @@ def test_repeated_rows_are_dropped_while_they_are_ranked(spark):
     assert sorted((r["k"], r["n"]) for r in ranked.collect()) == [(k, k) for k in range(40)]
 
 
-def test_chains_are_made_without_the_other_registry_fields(spark, odd_dir):
-    rows = read_table(spark, odd_dir, "sheet_rows")
+def test_chains_are_made_without_the_other_registry_fields(spark):
+    header = ["Software P/N", "Version", *REQUIRED_COMMON_HEADERS]
+    versions = [["P", v, "SD CT", based_on, "41000", "Someone", "", "", "", ""] for v, based_on in (("A", ""), ("B", "P-A"), ("C", "P-A"))]
+    cells = [header, *versions, versions[1]]
+    places = [5, 6, 7, 8, 7]  # one row was delivered twice
+    rows = spark.createDataFrame(
+        [("in/coded/a.xlsx", 0, "Registry", n, c) for n, c in zip(places, cells)],
+        "file string, sheet_no int, sheet string, row_no long, cells array<string>",
+    )
     lean = plan_lineage(rows, chain_fields_only=True)
     assert sorted(lean.registry.columns) == sorted(["id", "pos", *CHAIN_FIELDS])
+    assert sorted(r["reference"] for r in lean.chains.collect()) == ["P-A", "P-A", "P-B", "P-C"]
     assert sorted(map(repr, lean.chains.collect())) == sorted(map(repr, plan_lineage(rows).chains.collect()))
 
 

@@ -8,6 +8,7 @@ once for each pair of contents, however many commits have that pair.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -211,18 +212,20 @@ class FileLines:
 def follow_links(links: DataFrame, group: list[str]) -> DataFrame:
     """``group, seq, at``: where each row ends when ``at`` is followed to a row that names itself.
 
-    Every round follows twice as many links as the one before it.
+    Every round follows twice as many links as the one before it, and only for rows that
+    have not ended yet.
     """
-    state = materialize(links.select(*group, "seq", "at"), "links")
-    while True:
-        ahead = state.select(*group, F.col("seq").alias("at"), F.col("at").alias("__at"))
-        moved = state.join(ahead, [*group, "at"]).select(
-            *group, "seq", F.col("__at").alias("at"), (F.col("__at") != F.col("at")).alias("__moved")
+    first = materialize(links.select(*group, "seq", "at", (F.col("at") == F.col("seq")).alias("__ended")), "links")
+    ended, going = [first.where("__ended")], first.where("not __ended")
+    while going.limit(1).count():
+        ahead = reduce(DataFrame.unionByName, ended, going).toDF(*group, "at", "__at", "__ends")
+        moved = going.join(ahead, [*group, "at"]).select(
+            *group, "seq", F.col("__at").alias("at"), F.col("__ends").alias("__ended")
         )
         moved = materialize(moved, "links")
-        if not moved.where("__moved").limit(1).count():
-            return moved.drop("__moved")
-        state = moved.drop("__moved")
+        ended.append(moved.where("__ended"))
+        going = moved.where("not __ended")
+    return reduce(DataFrame.unionByName, ended).drop("__ended")
 
 
 def snapshot_commits(commits: DataFrame, filled: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import zipfile
 from pyspark.sql import functions as F
 
 from stemma.operators.attach import match_references_substring
+from stemma.operators import lines
 from stemma.operators.history import commit_graph, new_versions, new_versions_substring
 from stemma.operators.ranking import global_row_index
 from stemma.operators.registry import CHAIN_FIELDS
@@ -152,3 +153,12 @@ def test_a_family_s_files_are_listed_once_for_each_archive(spark):
     history = _history(spark)
     assert history.files.count() == 2
     assert [(r["root"], r["path"]) for r in history.family_files.collect()] == [("R-A", "a.c")]
+
+
+def test_only_rows_that_have_not_ended_are_followed_further(spark, monkeypatch):
+    stored, keep = [], lines.materialize
+    monkeypatch.setattr(lines, "materialize", lambda df, name: stored.append(keep(df, name)) or stored[-1])
+    links = spark.createDataFrame([("r", i, 0 if i < 90 else i - 1) for i in range(100)], "root string, seq long, at long")
+    assert {(r["seq"], r["at"]) for r in lines.follow_links(links, ["root"]).collect()} == {(i, 0) for i in range(100)}
+    counts = [table.count() for table in stored]
+    assert counts[:2] == [100, 99] and max(counts[2:]) < 11

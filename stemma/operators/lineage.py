@@ -178,6 +178,20 @@ def lineage_ends(edges: DataFrame, added: str | None = None) -> DataFrame:
     columns = ["pos", F.col("at").alias("root_pos"), F.col("steps").alias("depth")]
     return reduce(DataFrame.unionByName, ended).select(*columns, *([F.col("total").alias(added)] if added else []))
 
+def roots_of(rows: DataFrame, jumps: JumpTables) -> DataFrame:
+    """``pos, root_pos`` for every ``pos`` of ``rows``: the row where following its parents ends.
+
+    Each row takes the longest jump that its lineage still has, so every jump table is read
+    once. Rows on or leading into a cycle never end and are not returned.
+    """
+    at = rows.select("pos", F.col("pos").alias("root_pos")).join(jumps.cyclic, "pos", "left_anti")
+    for table in reversed(jumps.tables):
+        at = at.join(table.toDF("root_pos", "__anc"), "root_pos", "left").select(
+            "pos", F.coalesce("__anc", "root_pos").alias("root_pos")
+        )
+    return at
+
+
 
 def ancestor_walk(tips: DataFrame, jumps: JumpTables) -> DataFrame:
     """``tip_pos, pos, hop``: each tip (hop 0) and every row up to its root.

@@ -252,11 +252,12 @@ def repair_orphan_links(spark: SparkSession, source_dir: str) -> DataFrame:
     plan = LineagePlan(registry=registry.drop("delivered_based_on"))
     write_chains(plan.chains, f"{out}/chains")
     write_table(plan.rejects, f"{out}/rejects")
+    repaired = registry.where("delivered_based_on is not null")
     roots = registry.select(F.col("pos").alias("root_pos"), F.col("reference").alias("root"))
-    ends = L.lineage_ends(plan.edges).join(roots, "root_pos").select("pos", "root")
+    # the jumps that the chains were built with lead the few repaired rows to their roots
+    ends = L.roots_of(repaired.where("reference is not null"), plan.jumps).join(roots, "root_pos").select("pos", "root")
     return (
-        registry.where("delivered_based_on is not null")
-        .join(ends, "pos", "left")
+        repaired.join(ends, "pos", "left")
         .select(
             "id",
             "reference",

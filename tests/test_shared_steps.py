@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stemma.operators.attach import match_references_substring
 from stemma.operators import lines
 from stemma.operators.history import commit_graph, new_versions, new_versions_substring
+from stemma.operators.lineage import jump_tables, roots_of
 from stemma.operators.ranking import global_row_index
 from stemma.operators.registry import CHAIN_FIELDS
 from stemma.plans.prepare import plan_lineage
@@ -162,3 +163,10 @@ def test_only_rows_that_have_not_ended_are_followed_further(spark, monkeypatch):
     assert {(r["seq"], r["at"]) for r in lines.follow_links(links, ["root"]).collect()} == {(i, 0) for i in range(100)}
     counts = [table.count() for table in stored]
     assert counts[:2] == [100, 99] and max(counts[2:]) < 11
+
+
+def test_jumps_lead_rows_to_their_roots(spark):
+    parents = {i: i + 1 for i in range(20)} | {20: None, 30: 31, 31: 30, 32: 30}
+    jumps = jump_tables(spark.createDataFrame(list(parents.items()), "pos long, parent_pos long"))
+    asked = spark.createDataFrame([(0,), (7,), (20,), (32,)], "pos long")
+    assert {(r["pos"], r["root_pos"]) for r in roots_of(asked, jumps).collect()} == {(0, 20), (7, 20), (20, 20)}

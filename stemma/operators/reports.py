@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stemma.context import materialize
 from stemma.functions.dates import is_serial_number, parse_serial
 from stemma.functions.references import loose_reference
 
@@ -272,6 +273,28 @@ def unmatched_archives(readable: DataFrame, own: DataFrame) -> DataFrame:
     return readable.join(used, "path", "left_anti").select("path", "length")
 
 
+def _to_compare(child: DataFrame, files: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows of ``child`` (``root, seq, parent_seq``) whose files must be compared path by path.
+
+    Most commits change nothing, so they must hold exactly their parent's files. That is
+    told from one digest for each commit; those with changes or another digest than their
+    parent's are left.
+    """
+    digest = F.struct(
+        F.count("*").alias("n"),
+        F.sum(F.xxhash64("path", "blob_id").cast("decimal(20,0)")).alias("a"),
+        F.sum(F.xxhash64("blob_id", "path").cast("decimal(20,0)")).alias("b"),
+    )
+    held = materialize(files.groupBy("root", "seq").agg(digest.alias("__held")), "file-digests")
+    same = (
+        child.join(held, ["root", "seq"], "left")
+        .join(held.toDF("root", "parent_seq", "__parents"), ["root", "parent_seq"], "left")
+        .where(F.col("__held").eqNullSafe(F.col("__parents")))
+        .join(changes.select("root", "seq").distinct(), ["root", "seq"], "left_anti")
+    )
+    return materialize(child.join(same.select("root", "seq"), ["root", "seq"], "left_anti"), "compared-commits")
+
+
 def history_consistency_check(chains: DataFrame, commits: DataFrame, refs: DataFrame, files: DataFrame, changes: DataFrame) -> DataFrame:
     """``root, seq, path, check``: violations of the laws a rebuilt history keeps.
 
@@ -281,11 +304,11 @@ def history_consistency_check(chains: DataFrame, commits: DataFrame, refs: DataF
     ``replay``: a path where the parent's files with the commit's changes
     applied differ from the commit's files.
     """
-    prev = chains.select("chain_no", (F.col("step") + 1).alias("step"), F.col("reference").alias("__prev"))
+    in_order = Window.partitionBy("chain_no").orderBy("step")
     step_link = (
-        chains.where(F.col("step") > 0)
-        .join(prev, ["chain_no", "step"])
-        .where(~F.col("based_on").eqNullSafe(F.col("__prev")))
+        chains.select("root", "chain_no", "chain_label", "step", "reference", "based_on")
+        .withColumns({"__before": F.lag("step").over(in_order), "__prev": F.lag("reference").over(in_order)})
+        .where((F.col("__before") == F.col("step") - 1) & ~F.col("based_on").eqNullSafe(F.col("__prev")))
         .select("root", F.lit(None).cast("bigint").alias("seq"), F.col("chain_label").alias("path"), F.lit("step_link").alias("check"))
     )
     parent_order = commits.where(F.col("parent_seq") >= F.col("seq")).select(
@@ -300,7 +323,7 @@ def history_consistency_check(chains: DataFrame, commits: DataFrame, refs: DataF
         .where(F.coalesce("__tags", F.lit(0)) != 1)
         .select("root", "seq", F.col("reference").alias("path"), F.lit("tag_count").alias("check"))
     )
-    child = commits.where(F.col("parent_seq").isNotNull()).select("root", "seq", "parent_seq")
+    child = _to_compare(commits.where(F.col("parent_seq").isNotNull()).select("root", "seq", "parent_seq"), files, changes)
     inherited = child.join(
         files.select("root", F.col("seq").alias("parent_seq"), "path", F.col("blob_id").alias("__base")),
         ["root", "parent_seq"],

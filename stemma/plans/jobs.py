@@ -588,7 +588,8 @@ def commit_time_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
 def history_consistency_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Violations of the laws a rebuilt history keeps; empty for a correct build."""
     plan = _history(spark, source_dir)
-    return P.history_consistency_check(plan.chains, plan.graph, plan.refs, plan.files, plan.changes)
+    files = materialize(plan.files, "files")  # read for the digests and for both sides of the comparison
+    return P.history_consistency_check(plan.chains, plan.graph, plan.refs, files, plan.changes)
 
 
 # CSV exports and staged files ----------------------------------------------

@@ -13,6 +13,7 @@ from stemma.operators.history import commit_graph, new_versions, new_versions_su
 from stemma.operators.lineage import jump_tables, roots_of
 from stemma.operators.ranking import global_row_index
 from stemma.operators.registry import CHAIN_FIELDS
+from stemma.operators.reports import _to_compare
 from stemma.plans.prepare import plan_lineage
 from stemma.plans.rebuild import HistoryPlan
 from stemma.sources.archives import _member_rows
@@ -170,3 +171,12 @@ def test_jumps_lead_rows_to_their_roots(spark):
     jumps = jump_tables(spark.createDataFrame(list(parents.items()), "pos long, parent_pos long"))
     asked = spark.createDataFrame([(0,), (7,), (20,), (32,)], "pos long")
     assert {(r["pos"], r["root_pos"]) for r in roots_of(asked, jumps).collect()} == {(0, 20), (7, 20), (20, 20)}
+
+
+def test_commits_that_change_nothing_are_compared_by_digest(spark):
+    child = spark.createDataFrame([("r", i, i - 1) for i in (1, 2, 3, 4)], "root string, seq long, parent_seq long")
+    held = [("r", 1, "a", "x"), ("r", 2, "a", "x"), ("r", 3, "a", "y"), ("r", 4, "a", "y")]
+    files = spark.createDataFrame(held, "root string, seq long, path string, blob_id string")
+    changes = spark.createDataFrame([("r", 1), ("r", 4)], "root string, seq long")
+    # 2 has its parent's files and no changes; 3 differs without a change
+    assert {r["seq"] for r in _to_compare(child, files, changes).collect()} == {1, 3, 4}

@@ -75,11 +75,10 @@ def chain_tips(registry: DataFrame) -> DataFrame:
         .groupBy("based_on")
         .agg(F.min("pos").alias("__child"))
     )
-    named = registry.where(F.col("reference").isNotNull()).select("pos", "id", "reference")
+    columns = [c for c in ("pos", "id", "reference") if c in registry.columns]  # some registries have no id
+    named = registry.where(F.col("reference").isNotNull()).select(*columns)
     joined = named.join(first_child, named["reference"] == first_child["based_on"], "left")
-    return joined.where(F.col("__child").isNull() | (F.col("__child") >= F.col("pos"))).select(
-        "pos", "id", "reference"
-    )
+    return joined.where(F.col("__child").isNull() | (F.col("__child") >= F.col("pos"))).select(*columns)
 
 
 @dataclass
@@ -178,6 +177,7 @@ def lineage_ends(edges: DataFrame, added: str | None = None) -> DataFrame:
     columns = ["pos", F.col("at").alias("root_pos"), F.col("steps").alias("depth")]
     return reduce(DataFrame.unionByName, ended).select(*columns, *([F.col("total").alias(added)] if added else []))
 
+
 def roots_of(rows: DataFrame, jumps: JumpTables) -> DataFrame:
     """``pos, root_pos`` for every ``pos`` of ``rows``: the row where following its parents ends.
 
@@ -192,7 +192,6 @@ def roots_of(rows: DataFrame, jumps: JumpTables) -> DataFrame:
     return at
 
 
-
 def ancestor_walk(tips: DataFrame, jumps: JumpTables) -> DataFrame:
     """``tip_pos, pos, hop``: each tip (hop 0) and every row up to its root.
 
@@ -232,32 +231,19 @@ def chain_numbers(ends: DataFrame) -> DataFrame:
     )
 
 
-CHAIN_COLUMNS = [
-    "chain_no",
-    "step",
-    "root",
-    "chain_label",
-    "pos",
-    "id",
-    "reference",
-    "based_on",
-    "creation_date",
-    "author",
-    "comments",
-    "target",
-]
+REGISTRY_FIELDS = ["id", "reference", "based_on", "creation_date", "author", "comments", "target"]
+CHAIN_COLUMNS = ["chain_no", "step", "root", "chain_label", "pos", *REGISTRY_FIELDS]
 
 
 def assemble_chains(chain_rows: DataFrame, numbers: DataFrame, registry: DataFrame) -> DataFrame:
-    """Chains with their number, label and the registry fields of each step."""
-    payload = registry.select(
-        "pos", "id", "reference", "based_on", "creation_date", "author", "comments", "target"
-    )
+    """Chains with their number, label and the registry fields of each step (``id`` if the registry has it)."""
+    columns = [c for c in CHAIN_COLUMNS if c != "id" or c in registry.columns]
+    payload = registry.select("pos", *[c for c in columns if c in REGISTRY_FIELDS])
     return (
         chain_rows.join(numbers, "tip_pos")
         .join(payload, "pos")
         .withColumn("chain_label", chain_label("root", "chain_no"))
-        .select(*CHAIN_COLUMNS)
+        .select(*columns)
     )
 
 

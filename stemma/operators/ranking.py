@@ -37,13 +37,13 @@ def global_row_index(
     order: Sequence[str | Column],
     name: str,
     num_partitions: int | None = None,
-    distinct: bool = False,
+    distinct: bool | Sequence[str] = False,
 ) -> DataFrame:
     """Add ``name``: the 0-based position of each row in the total ``order``.
 
     ``order`` must be a total order (end it with a unique column); rows that
     tie get distinct, arbitrary positions, or with ``distinct`` only one of them is
-    kept. The result is a stored table, so later steps read only the columns they use.
+    kept; where ``order`` has sort directions, ``distinct`` names its columns. The result is a stored table, so later steps read only the columns they use.
     """
     spark = df.sparkSession
     n = num_partitions or default_partitions(spark)
@@ -51,7 +51,8 @@ def global_row_index(
     ranged = df.repartitionByRange(n, *cols)
     if distinct:
         # rows that tie share a range, so they are found there with the sort that follows anyway
-        tied = F.row_number().over(Window.partitionBy(*cols).orderBy(cols[-1]))
+        keys = cols if distinct is True else [F.col(c) for c in distinct]
+        tied = F.row_number().over(Window.partitionBy(*keys).orderBy(keys[-1]))
         ranged = ranged.withColumn("__tied", tied).where("__tied = 1").drop("__tied")
     ranged = ranged.sortWithinPartitions(*cols)
     tagged = materialize(ranged.withColumn("__mid", F.monotonically_increasing_id()), "ranked")

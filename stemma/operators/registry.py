@@ -31,6 +31,8 @@ DEFAULT_TARGET_PATTERN = "SD CT"
 ALL_KEY_PARTS = ["software_pn", "version", "prefix", "number"]
 # Registry fields that remain once the key parts are replaced by the reference.
 COMMON_FIELDS = [c for c in FIELD_COLUMNS if c not in ALL_KEY_PARTS]
+# Where a row stands in the delivered registries.
+SOURCE_ORDER = ["source_rank", "file", "row_no"]
 # Registry fields that chains and commits are made from.
 CHAIN_FIELDS = ["reference", "based_on", "creation_date", "target", "author", "comments"]
 
@@ -120,7 +122,7 @@ def assign_ids(df: DataFrame, distinct: bool = False) -> DataFrame:
 
     With ``distinct``, a row that was delivered twice is kept once.
     """
-    return global_row_index(df, ["source_rank", "file", "row_no"], "id", distinct=distinct)
+    return global_row_index(df, SOURCE_ORDER, "id", distinct=distinct)
 
 
 def recency_order(numeric: bool = False) -> list[Column]:
@@ -146,16 +148,23 @@ def build_registry(
     numeric_dates: bool = False,
     distinct: bool = False,
     chain_fields_only: bool = False,
+    with_ids: bool = True,
 ) -> DataFrame:
     """Filtered registry with ``id`` and ``pos`` from a sheet table (or CSV scan).
 
     ``distinct`` keeps a row that was delivered twice once. With ``chain_fields_only``,
-    the other fields are not carried through the two sorts.
+    the other fields are not carried through the two sorts. Without ``with_ids`` it takes
+    one sort, as rows of one date then follow each other by source order itself.
     """
     kept = target_filter(union_registries(table, keep_key_parts), pattern)
     if not chain_fields_only:
         return recency_sort(assign_ids(kept, distinct), numeric_dates)
-    numbered = assign_ids(kept.select("source_rank", "file", "row_no", *CHAIN_FIELDS), distinct)
+    kept = kept.select(*SOURCE_ORDER, *CHAIN_FIELDS)
+    if not with_ids:
+        order = [*recency_order(numeric_dates)[:-1], *SOURCE_ORDER]  # in place of the id, which follows it
+        copies = ["creation_date", *SOURCE_ORDER] if distinct else False
+        return global_row_index(kept, order, "pos", distinct=copies).select("pos", *CHAIN_FIELDS)
+    numbered = assign_ids(kept, distinct)
     return recency_sort(numbered.select("id", *CHAIN_FIELDS), numeric_dates)
 
 

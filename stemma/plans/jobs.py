@@ -47,8 +47,8 @@ def _lineage(spark: SparkSession, source_dir: str, **kw) -> LineagePlan:
     return plan_lineage(_sheet_rows(spark, source_dir), **kw)
 
 
-def _chains(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _lineage(spark, source_dir, chain_fields_only=True).chains
+def _chains(spark: SparkSession, source_dir: str, with_ids: bool = False) -> DataFrame:
+    return _lineage(spark, source_dir, chain_fields_only=True, with_ids=with_ids).chains
 
 
 def _history(spark: SparkSession, source_dir: str, **kw) -> HistoryPlan:
@@ -667,7 +667,7 @@ def chain_sink(spark: SparkSession, source_dir: str, out: str | None = None) ->
     """Chains stored grouped by root; all of them read back."""
     from stemma.sources.stores import write_chains
 
-    chains = _chains(spark, source_dir)
+    chains = _chains(spark, source_dir, with_ids=True)
     out = out or scratch_folder(spark, "chain_sink")
     _replace(spark, out, lambda folder: write_chains(chains, f"{folder}/chains"))
     return read_published(spark, out, "chains")
@@ -679,7 +679,7 @@ def chain_scan(spark: SparkSession, source_dir: str, text: str = HOT_ROOT) -> Da
     from stemma.sources.stores import write_chains
 
     out = scratch_folder(spark, "chain_scan")
-    write_chains(_chains(spark, source_dir), out)
+    write_chains(_chains(spark, source_dir, with_ids=True), out)
     return scan(spark, out, text)
 
 

@@ -108,12 +108,14 @@ def plan_lineage(
     With ``validate`` the job first fails on workbooks whose kind folder is
     unknown or whose header lacks a required name, and when the kinds
     disagree on their non-key column names. ``chain_fields_only`` is for callers that
-    read the chains and not the registry's other fields.
+    read the chains and not the registry's other fields; if they need no ``id`` either,
+    ``with_ids=False`` saves one of the two sorts.
     """
     headers = materialize(header_rows(sheet_rows), "header-rows")
     if validate:
         validate_workbooks(sheet_rows, headers)
     registry = build_registry(
+    with_ids: bool = True,
         sheet_table(sheet_rows, headers, distinct=False),
         pattern,
         keep_key_parts=keep_key_parts,
@@ -121,3 +123,4 @@ def plan_lineage(
         chain_fields_only=chain_fields_only,
     )
     return LineagePlan(registry=registry, min_length=min_length)
+        with_ids=with_ids,

@@ -180,3 +180,19 @@ def test_commits_that_change_nothing_are_compared_by_digest(spark):
     changes = spark.createDataFrame([("r", 1), ("r", 4)], "root string, seq long")
     # 2 has its parent's files and no changes; 3 differs without a change
     assert {r["seq"] for r in _to_compare(child, files, changes).collect()} == {1, 3, 4}
+
+
+def _registry(spark):
+    header = ["Software P/N", "Version", *REQUIRED_COMMON_HEADERS]
+    versions = [(p, v, based_on) for p in "PQ" for v, based_on in (("A", ""), ("B", f"{p}-A"), ("C", f"{p}-A"))]
+    cells = [header, *([p, v, "SD CT", based_on, "41000", "Someone", "", "", "", ""] for p, v, based_on in versions)]
+    rows = [("in/coded/a.xlsx", 0, "Registry", 5 + n, c) for n, c in enumerate([*cells, cells[-1]])]
+    rows[-1] = rows[-2]  # delivered twice
+    return spark.createDataFrame(rows, "file string, sheet_no int, sheet string, row_no long, cells array<string>")
+
+
+def test_chains_without_ids_are_ranked_alike(spark):
+    lean = plan_lineage(_registry(spark), chain_fields_only=True, with_ids=False)
+    assert sorted(lean.registry.columns) == sorted(["pos", *CHAIN_FIELDS])
+    want = plan_lineage(_registry(spark)).chains.drop("id")
+    assert sorted(map(repr, lean.chains.collect())) == sorted(map(repr, want.collect())) != []

@@ -541,8 +541,9 @@ def replay_family(spark: SparkSession, source_dir: str, selector: str = HOT_ROOT
     from stemma.sources.stores import write_history
 
     archives = _archives(spark, source_dir)
-    chains = select_chains(_chains(spark, source_dir), selector)
-    history = HistoryPlan(chains=chains, archives=archives, seed=seed)
+    lineage = _lineage(spark, source_dir, chain_fields_only=True, with_ids=False)
+    chains = lineage.chains_among(lambda chains: select_chains(chains, selector))
+    history = HistoryPlan(chains=chains, archives=archives, seed=seed, held_only=True)
     if seed is None:
         history.seed = history.readable.where(F.col("path").contains(selector)).agg(F.min("path")).first()[0]
     return write_history(history, scratch_folder(spark, "replay_family")).commits

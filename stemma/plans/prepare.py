@@ -7,12 +7,14 @@ many of its tables a caller reads.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from stemma.context import materialize
+from stemma.functions.commits import chain_label
 from stemma.operators import lineage as L
 from stemma.operators.registry import DEFAULT_TARGET_PATTERN, build_registry, validate_workbooks
 from stemma.sources.sheets import header_rows, sheet_table
@@ -76,6 +78,16 @@ class LineagePlan:
     def chains(self) -> DataFrame:
         return materialize(L.assemble_chains(self.chain_rows, self.chain_numbers, self.registry), "chains")
 
+    def chains_among(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Like ``chains``, but only those that ``choose`` keeps of ``tip_pos, root, chain_no, chain_label``.
+
+        The steps and registry fields of other chains are never put together.
+        """
+        labelled = self.chain_ends.join(self.chain_numbers, "tip_pos").withColumn("chain_label", chain_label("root", "chain_no"))
+        chosen = materialize(choose(labelled), "chosen-chains")
+        steps = L.root_first_chains(self.walk, chosen.select("tip_pos", "top", "root"))
+        return materialize(L.assemble_chains(steps, chosen.select("tip_pos", "chain_no"), self.registry), "chains")
+
     @cached_property
     def relation(self) -> DataFrame:
         return L.children_by_parent(self.registry)
@@ -102,6 +114,7 @@ def plan_lineage(
     keep_key_parts: bool = False,
     validate: bool = True,
     chain_fields_only: bool = False,
+    with_ids: bool = True,
 ) -> LineagePlan:
     """Registry and lineage of decoded workbook rows.
 
@@ -115,12 +128,11 @@ def plan_lineage(
     if validate:
         validate_workbooks(sheet_rows, headers)
     registry = build_registry(
-    with_ids: bool = True,
         sheet_table(sheet_rows, headers, distinct=False),
         pattern,
         keep_key_parts=keep_key_parts,
         distinct=True,
         chain_fields_only=chain_fields_only,
+        with_ids=with_ids,
     )
     return LineagePlan(registry=registry, min_length=min_length)
-        with_ids=with_ids,

@@ -33,6 +33,8 @@ class HistoryPlan:
     ``match`` is ``substring`` (a path containing the reference) or
     ``exact``; ``inherit`` is ``replay`` (last archive in replay order,
     across branches) or ``ancestor`` (nearest ancestor commit's archive).
+    With ``held_only``, snapshots are made only of archives that some commit
+    holds, for histories of a few families.
     """
 
     chains: DataFrame
@@ -42,6 +44,7 @@ class HistoryPlan:
     match: str = "substring"
     inherit: str = "replay"
     normalize: bool = False
+    held_only: bool = False
 
     @cached_property
     def versions(self) -> DataFrame:
@@ -57,7 +60,10 @@ class HistoryPlan:
 
     @cached_property
     def members(self) -> DataFrame:
-        return Z.members(self.expanded)
+        found = Z.members(self.expanded)
+        if self.held_only:
+            return found.join(self.filled.select("archive").distinct(), "archive", "left_semi")
+        return found
 
     @cached_property
     def readable(self) -> DataFrame:

@@ -15,7 +15,7 @@ from stemma.operators.ranking import global_row_index
 from stemma.operators.registry import CHAIN_FIELDS
 from stemma.operators.reports import _to_compare
 from stemma.plans.prepare import plan_lineage
-from stemma.plans.rebuild import HistoryPlan
+from stemma.plans.rebuild import HistoryPlan, select_chains
 from stemma.sources.archives import _member_rows
 from stemma.sources.sheets import REQUIRED_COMMON_HEADERS
 from stemma.streaming.ingest import archive_digest_rows
@@ -196,3 +196,17 @@ def test_chains_without_ids_are_ranked_alike(spark):
     assert sorted(lean.registry.columns) == sorted(["pos", *CHAIN_FIELDS])
     want = plan_lineage(_registry(spark)).chains.drop("id")
     assert sorted(map(repr, lean.chains.collect())) == sorted(map(repr, want.collect())) != []
+
+
+def test_only_chosen_chains_are_put_together(spark):
+    plan = plan_lineage(_registry(spark))
+    found = plan.chains_among(lambda chains: select_chains(chains, "Q-A"))
+    assert "chains" not in vars(plan)
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, select_chains(plan.chains, "Q-A").collect())) != []
+
+
+def test_snapshots_of_a_few_families_leave_other_archives_out(spark):
+    history = _history(spark)
+    files = history.archives.unionByName(history.archives.withColumn("path", F.lit("other.zip")))
+    found = HistoryPlan(chains=history.chains, archives=files, held_only=True)
+    assert {r["archive"] for r in found.snapshot.collect()} == {r["archive"] for r in history.snapshot.collect()}

@@ -11,6 +11,9 @@ relational questions:
 - the kept rows of one chain get consecutive ``seq`` values, so a commit's
   parent is ``seq - 1`` unless it opens its chain, in which case it forks
   from the commit of the version just before it in that chain.
+
+All but :func:`new_versions_substring` give the same result for whole chains and for
+their :attr:`~stemma.plans.prepare.LineagePlan.first_steps`.
 """
 
 from __future__ import annotations

@@ -179,15 +179,19 @@ def lineage_ends(edges: DataFrame, added: str | None = None) -> DataFrame:
 
 
 def roots_of(rows: DataFrame, jumps: JumpTables) -> DataFrame:
-    """``pos, root_pos`` for every ``pos`` of ``rows``: the row where following its parents ends.
+    """``pos, root_pos, depth`` for every ``pos`` of ``rows``: the row where following its parents
+    ends, and how many parents lead there.
 
     Each row takes the longest jump that its lineage still has, so every jump table is read
     once. Rows on or leading into a cycle never end and are not returned.
     """
-    at = rows.select("pos", F.col("pos").alias("root_pos")).join(jumps.cyclic, "pos", "left_anti")
-    for table in reversed(jumps.tables):
+    at = rows.select("pos", F.col("pos").alias("root_pos"), F.lit(0).cast("bigint").alias("depth"))
+    at = at.join(jumps.cyclic, "pos", "left_anti")
+    for k, table in reversed([*enumerate(jumps.tables)]):
         at = at.join(table.toDF("root_pos", "__anc"), "root_pos", "left").select(
-            "pos", F.coalesce("__anc", "root_pos").alias("root_pos")
+            "pos",
+            F.coalesce("__anc", "root_pos").alias("root_pos"),
+            (F.col("depth") + F.when(F.col("__anc").isNull(), 0).otherwise(1 << k)).alias("depth"),
         )
     return at
 
@@ -201,23 +205,46 @@ def ancestor_walk(tips: DataFrame, jumps: JumpTables) -> DataFrame:
     return expand_ancestors(starts, jumps, "tip_pos")
 
 
-def chain_ends(walk: DataFrame, registry: DataFrame, min_length: int = 2) -> DataFrame:
-    """``tip_pos, top, root``: the root of each walk of ``min_length`` rows or more, and its hop."""
-    per_tip = (
-        walk.groupBy("tip_pos")
-        .agg(F.max("hop").alias("__top"), F.max_by("pos", "hop").alias("__root_pos"))
-        .where(F.col("__top") + 1 >= min_length)
-    )
-    roots = registry.select(F.col("pos").alias("__root_pos"), F.col("reference").alias("root"))
-    return per_tip.join(roots, "__root_pos").select("tip_pos", F.col("__top").alias("top"), "root")
+def first_walks(tips: DataFrame, jumps: JumpTables) -> DataFrame:
+    """``tip_pos, pos, hop``: like :func:`ancestor_walk`, but a walk ends where it meets one of an earlier tip.
+
+    The row where they meet is still on both. Versions near a root are on the walks of
+    all tips above them, so whole walks together outgrow the registry. Here a round hands
+    each row only the first of the tips that reach it, so none writes more rows than the
+    registry has.
+    """
+    found = [materialize(tips.select(F.col("pos").alias("tip_pos"), "pos", F.lit(0).cast("bigint").alias("hop")), "first-walks")]
+
+    def first(walks: DataFrame, pos: str, further: int) -> DataFrame:
+        hop = F.min_by("hop", "tip_pos") + F.lit(further)
+        least = walks.groupBy(F.col(pos).alias("pos")).agg(F.min("tip_pos").alias("tip_pos"), hop.alias("hop"))
+        return least.select("tip_pos", "pos", "hop")
+
+    for k, table in enumerate(jumps.tables):
+        reached = reduce(DataFrame.unionByName, found).join(table, "pos").select("tip_pos", "anc", "hop")
+        found.append(materialize(first(reached, "anc", 1 << k), "first-walks"))
+    own = materialize(first(reduce(DataFrame.unionByName, found), "pos", 0), "first-walks")
+    if not jumps.tables:
+        return own
+    last = own.groupBy("tip_pos").agg(F.max_by("pos", "hop").alias("pos"), (F.max("hop") + 1).alias("hop"))
+    return own.unionByName(last.join(jumps.tables[0], "pos").select("tip_pos", F.col("anc").alias("pos"), "hop"))
+
+
+def chain_ends(tips: DataFrame, jumps: JumpTables, registry: DataFrame, min_length: int = 2) -> DataFrame:
+    """``tip_pos, top, root``: the root of each walk of ``min_length`` rows or more, and its hop.
+
+    Jumps lead there, so no walk has to be written out.
+    """
+    ends = roots_of(tips, jumps).where(F.col("depth") + 1 >= min_length)
+    roots = registry.select(F.col("pos").alias("root_pos"), F.col("reference").alias("root"))
+    return ends.join(roots, "root_pos").select(F.col("pos").alias("tip_pos"), F.col("depth").alias("top"), "root")
 
 
 def root_first_chains(walk: DataFrame, ends: DataFrame) -> DataFrame:
     """``tip_pos, step, pos, root``: walks reversed so the root has step 0.
 
-    Walks that are not among the :func:`chain_ends` are dropped. Those were aggregated
-    per tip (map-side) and are joined back, so one very long walk does not have to sit
-    in one window partition.
+    Walks that are not among the :func:`chain_ends` are dropped. Those are joined to the
+    walk, so one very long walk does not have to sit in one window partition.
     """
     return walk.join(ends, "tip_pos").select(
         "tip_pos", (F.col("top") - F.col("hop")).alias("step"), "pos", "root"
@@ -260,7 +287,10 @@ def children_by_parent(registry: DataFrame) -> DataFrame:
 
 
 def distinct_roots(chains: DataFrame) -> DataFrame:
-    """``root, first_chain_no``: each root once, with the first chain that starts from it."""
+    """``root, first_chain_no``: each root once, with the first chain that starts from it.
+
+    ``chains`` has ``root, chain_no``, for each chain or for each of its rows.
+    """
     return chains.groupBy("root").agg(F.min("chain_no").alias("first_chain_no"))
 
 

@@ -51,8 +51,13 @@ def _chains(spark: SparkSession, source_dir: str, with_ids: bool = False) -> Dat
     return _lineage(spark, source_dir, chain_fields_only=True, with_ids=with_ids).chains
 
 
-def _history(spark: SparkSession, source_dir: str, **kw) -> HistoryPlan:
-    return HistoryPlan(chains=_chains(spark, source_dir), archives=_archives(spark, source_dir), **kw)
+def _first_steps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _lineage(spark, source_dir, chain_fields_only=True, with_ids=False).first_steps
+
+
+def _history(spark: SparkSession, source_dir: str, chains: DataFrame | None = None, **kw) -> HistoryPlan:
+    """The history of all families, from whole ``chains`` if the caller has use for them."""
+    return HistoryPlan(chains=chains or _first_steps(spark, source_dir), archives=_archives(spark, source_dir), **kw)
 
 
 def _replace(spark: SparkSession, out: str, write: Callable[[str], object]) -> None:
@@ -312,7 +317,7 @@ def latest_version_per_product(spark: SparkSession, source_dir: str) -> DataFram
 
 def new_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Versions each family commits."""
-    return H.new_versions(_chains(spark, source_dir))
+    return H.new_versions(_first_steps(spark, source_dir))
 
 
 def new_versions_substring(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -321,7 +326,7 @@ def new_versions_substring(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _fields(spark: SparkSession, source_dir: str, normalize: bool = False) -> DataFrame:
-    chains = _chains(spark, source_dir)
+    chains = _first_steps(spark, source_dir)
     return H.commit_defaults(H.version_fields(chains, H.new_versions(chains)), normalize)
 
 
@@ -350,25 +355,25 @@ def author_email_job(spark: SparkSession, source_dir: str, domain: str = DEFAULT
 
 def branch_points(spark: SparkSession, source_dir: str) -> DataFrame:
     """Branch name and fork version of every chain with a new version."""
-    chains = _chains(spark, source_dir)
+    chains = _first_steps(spark, source_dir)
     return H.branch_points(chains, H.new_versions(chains))
 
 
 def initial_commit(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 'First init' commit of every family."""
-    return H.initial_commits(_chains(spark, source_dir)).select(
+    return H.initial_commits(_first_steps(spark, source_dir)).select(
         "root", "seq", "parent_seq", "message", "author_name", "author_email", "commit_time"
     )
 
 
 def commit_graph(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every family's commits."""
-    return H.commit_graph(_chains(spark, source_dir))
+    return H.commit_graph(_first_steps(spark, source_dir))
 
 
 def history_refs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tags, heads and default branch of every family."""
-    return H.history_refs(H.commit_graph(_chains(spark, source_dir)))
+    return H.history_refs(H.commit_graph(_first_steps(spark, source_dir)))
 
 
 # Archives -----------------------------------------------------------------
@@ -488,7 +493,7 @@ def shared_family_contents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def branch_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each branch parts from its family's first branch, and the versions each has alone."""
-    return C.branch_divergence(materialize(H.commit_graph(_chains(spark, source_dir)), "commits"))
+    return C.branch_divergence(materialize(H.commit_graph(_first_steps(spark, source_dir)), "commits"))
 
 
 def line_changes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -551,7 +556,7 @@ def replay_family(spark: SparkSession, source_dir: str, selector: str = HOT_ROOT
 
 def family_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Chains, versions, branches, depth, time span and archive coverage per family."""
-    plan = _history(spark, source_dir)
+    plan = _history(spark, source_dir, _chains(spark, source_dir))
     return P.family_summary(plan.chains, plan.graph, plan.own_archive)
 
 
@@ -578,17 +583,17 @@ def largest_blobs_top_k(spark: SparkSession, source_dir: str, k: int = 10) -> Da
 
 def author_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Commits, families and time span of every author email."""
-    return P.author_activity(H.commit_graph(_chains(spark, source_dir)))
+    return P.author_activity(H.commit_graph(_first_steps(spark, source_dir)))
 
 
 def commit_time_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Commits dated before their parent commit."""
-    return P.commit_time_anomalies(H.commit_graph(_chains(spark, source_dir)))
+    return P.commit_time_anomalies(H.commit_graph(_first_steps(spark, source_dir)))
 
 
 def history_consistency_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Violations of the laws a rebuilt history keeps; empty for a correct build."""
-    plan = _history(spark, source_dir)
+    plan = _history(spark, source_dir, _chains(spark, source_dir))
     files = materialize(plan.files, "files")  # read for the digests and for both sides of the comparison
     return P.history_consistency_check(plan.chains, plan.graph, plan.refs, files, plan.changes)
 

@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stemma.context import materialize
 from stemma.functions.commits import chain_label
@@ -64,11 +65,14 @@ class LineagePlan:
 
     @cached_property
     def chain_ends(self) -> DataFrame:
-        return materialize(L.chain_ends(self.walk, self.registry, self.min_length), "chain-ends")
+        return materialize(L.chain_ends(self.tips, self.jumps, self.registry, self.min_length), "chain-ends")
+
+    def _steps(self, ends: DataFrame, walk: Callable[[DataFrame, L.JumpTables], DataFrame] = L.ancestor_walk) -> DataFrame:
+        return L.root_first_chains(walk(ends.select(F.col("tip_pos").alias("pos")), self.jumps), ends)
 
     @cached_property
     def chain_rows(self) -> DataFrame:
-        return L.root_first_chains(self.walk, self.chain_ends)
+        return self._steps(self.chain_ends)
 
     @cached_property
     def chain_numbers(self) -> DataFrame:
@@ -78,6 +82,16 @@ class LineagePlan:
     def chains(self) -> DataFrame:
         return materialize(L.assemble_chains(self.chain_rows, self.chain_numbers, self.registry), "chains")
 
+    @cached_property
+    def first_steps(self) -> DataFrame:
+        """Those rows of ``chains`` that histories are made from: each chain from where it leaves earlier ones.
+
+        A version is committed on the first chain that holds it and may fork from the step
+        before it. Whole chains repeat the versions near a root once for every tip.
+        """
+        steps = self._steps(self.chain_ends, L.first_walks)
+        return materialize(L.assemble_chains(steps, self.chain_numbers, self.registry), "first-steps")
+
     def chains_among(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Like ``chains``, but only those that ``choose`` keeps of ``tip_pos, root, chain_no, chain_label``.
 
@@ -85,7 +99,7 @@ class LineagePlan:
         """
         labelled = self.chain_ends.join(self.chain_numbers, "tip_pos").withColumn("chain_label", chain_label("root", "chain_no"))
         chosen = materialize(choose(labelled), "chosen-chains")
-        steps = L.root_first_chains(self.walk, chosen.select("tip_pos", "top", "root"))
+        steps = self._steps(chosen.select("tip_pos", "top", "root"))
         return materialize(L.assemble_chains(steps, chosen.select("tip_pos", "chain_no"), self.registry), "chains")
 
     @cached_property

@@ -14,7 +14,7 @@ from stemma.operators.lineage import jump_tables, roots_of
 from stemma.operators.ranking import global_row_index
 from stemma.operators.registry import CHAIN_FIELDS
 from stemma.operators.reports import _to_compare
-from stemma.plans.prepare import plan_lineage
+from stemma.plans.prepare import LineagePlan, plan_lineage
 from stemma.plans.rebuild import HistoryPlan, select_chains
 from stemma.sources.archives import _member_rows
 from stemma.sources.sheets import REQUIRED_COMMON_HEADERS
@@ -210,3 +210,20 @@ def test_snapshots_of_a_few_families_leave_other_archives_out(spark):
     files = history.archives.unionByName(history.archives.withColumn("path", F.lit("other.zip")))
     found = HistoryPlan(chains=history.chains, archives=files, held_only=True)
     assert {r["archive"] for r in found.snapshot.collect()} == {r["archive"] for r in history.snapshot.collect()}
+
+
+def test_histories_need_each_chain_only_from_where_it_leaves_earlier_ones(spark):
+    # a long trunk whose versions are each the root of a branch, so that all chains together repeat the trunk
+    trunk = [(2 * i, f"T-{i}", f"T-{i - 1}" if i else None) for i in range(40)]
+    branches = [(2 * i + 1, f"B-{i}", f"T-{i}") for i in range(40)]
+    again = [(100, "T-3", "T-1"), (101, "X-1", "X-2"), (102, "X-2", "X-1"), (103, "Y", None), (104, None, "T-1")]
+    rows = [(200 - n, r, b, "41000", "Someone", r, "T") for n, r, b in trunk + branches + again]
+    registry = spark.createDataFrame(
+        rows, "pos long, reference string, based_on string, creation_date string, author string, comments string, target string"
+    )
+    plan = LineagePlan(registry=registry)
+    found = sorted(map(repr, commit_graph(plan.first_steps).collect()))
+    assert "chains" not in vars(plan) and "walk" not in vars(plan)
+    assert plan.first_steps.count() <= registry.count() + plan.chain_ends.count() < plan.chains.count() / 4
+    assert plan.first_steps.exceptAll(plan.chains).isEmpty()
+    assert found == sorted(map(repr, commit_graph(plan.chains).collect())) != []

@@ -119,9 +119,10 @@ def build_all(
     inherit, domain, normalize).
     """
     build = Build(out, new_run_id())
-    lineage = write_lineage(plan_lineage(sheet_rows), build.folder)
+    lineage = plan_lineage(sheet_rows)
+    write_lineage(lineage, build.folder)
     if archives is not None:
-        history = HistoryPlan(chains=lineage.chains, archives=archives, **history_options)
+        history = HistoryPlan(chains=lineage.first_steps, archives=archives, **history_options)
         write_history(history, build.folder)
     publish(spark, out, build.run_id)
     return build

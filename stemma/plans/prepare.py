@@ -108,7 +108,7 @@ class LineagePlan:
 
     @cached_property
     def roots(self) -> DataFrame:
-        return L.distinct_roots(self.chains)
+        return L.distinct_roots(self.chain_ends.join(self.chain_numbers, "tip_pos"))
 
     @cached_property
     def rejects(self) -> DataFrame:

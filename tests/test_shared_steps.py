@@ -8,7 +8,7 @@ import zipfile
 from pyspark.sql import functions as F
 
 from stemma.operators.attach import match_references_substring
-from stemma.operators import lines
+from stemma.operators import lineage, lines
 from stemma.operators.history import commit_graph, new_versions, new_versions_substring
 from stemma.operators.lineage import jump_tables, roots_of
 from stemma.operators.ranking import global_row_index
@@ -227,3 +227,13 @@ def test_histories_need_each_chain_only_from_where_it_leaves_earlier_ones(spark)
     assert plan.first_steps.count() <= registry.count() + plan.chain_ends.count() < plan.chains.count() / 4
     assert plan.first_steps.exceptAll(plan.chains).isEmpty()
     assert found == sorted(map(repr, commit_graph(plan.chains).collect())) != []
+
+
+def test_a_few_chains_and_the_roots_are_found_without_walking_all(spark, monkeypatch):
+    walked, keep = [], lineage.materialize
+    monkeypatch.setattr(lineage, "materialize", lambda df, name: walked.append(name) or keep(df, name))
+    plan = plan_lineage(_registry(spark))
+    assert {(r["root"], r["first_chain_no"]) for r in plan.roots.collect()} == {("P-A", 1), ("Q-A", 3)}
+    assert "walk" not in walked and "chains" not in vars(plan)
+    assert plan.chains_among(lambda chains: chains.where("chain_no = 3")).count() == 2
+    assert "walk" in walked and "walk" not in vars(plan)
